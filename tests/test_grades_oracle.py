@@ -1,0 +1,12 @@
+"""Grades against their DuckDB statements on the scale and odd tables."""
+
+import pytest
+
+from markbook.plans import grading, reference_sql
+from tests.compare import same_rows
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_final_grades_match_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    same_rows(grading.final_grades(spark, folder), folder, reference_sql("final_grades"))

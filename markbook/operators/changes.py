@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.ids import max_id, sequence_ids
 from markbook.functions.text import ci, contains_ci
-from markbook.operators.checks import HUNDRED, union_all, violations
+from markbook.operators.checks import hundred, union_all, violations
 from markbook.sources.book import Book, unique_scores
 from markbook.sources.schema import DEFAULT_MAX_POINTS, SCHEMAS
 
@@ -56,7 +56,7 @@ def _present(name: str) -> Column:
 
 
 def _in_range(c: str) -> Column:
-    return (F.col(c) >= 0) & (F.col(c) <= HUNDRED)
+    return (F.col(c) >= 0) & (F.col(c) <= hundred())
 
 
 # ---------------------------------------------------------------------------
@@ -67,7 +67,7 @@ def _in_range(c: str) -> Column:
 def parse_iso_date(text: Column) -> Column:
     """The date written by ``text`` after trimming blanks when it is a valid yyyy-mm-dd date, else null."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(ISO_DATE), F.try_to_date(trimmed, F.lit("yyyy-MM-dd")))
+    return F.when(trimmed.rlike(ISO_DATE), F.try_to_date(trimmed, "yyyy-MM-dd"))
 
 
 def conform_new_assignments(requests: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def course_gate(categories: DataFrame) -> DataFrame:
     """Per course of ``categories``: the exact-100 gate status (``ok`` or ``weights_not_100``)."""
     totals = categories.groupBy("course_id").agg(F.sum("weight_percentage").alias("_total"))
     return totals.select(
-        "course_id", F.when(F.col("_total") == HUNDRED, "ok").otherwise("weights_not_100").alias("_gate")
+        "course_id", F.when(F.col("_total") == hundred(), "ok").otherwise("weights_not_100").alias("_gate")
     )
 
 
@@ -212,7 +212,7 @@ def append_category_requests(book: Book, requests: DataFrame) -> Change:
     stored = book.categories.groupBy("course_id").agg(F.sum("weight_percentage").alias("_stored"))
     over = (
         requested.join(stored, "course_id", "left")
-        .where(F.coalesce("_stored", F.lit(0)) + F.col("_requested") > HUNDRED)
+        .where(F.coalesce("_stored", F.lit(0)) + F.col("_requested") > hundred())
         .select("course_id", F.lit("weights_exceed_100").alias("rule"))
     )
     course_rules = row_rules.unionByName(over).dropDuplicates()
@@ -500,7 +500,7 @@ def apply_weight_changes(categories: DataFrame, changes: DataFrame) -> Change:
     no_categories = changes.select("course_id").dropDuplicates().join(
         categories.select("course_id"), "course_id", "left_anti"
     ).select("course_id", F.lit("no_categories").alias("rule"))
-    not_100 = _total_rule(proposed, F.col("_total") != HUNDRED, "weights_not_100")
+    not_100 = _total_rule(proposed, F.col("_total") != hundred(), "weights_not_100")
     rules = union_all([repeated, _set_rules(changes), no_categories, not_100])
     return _weight_change(categories, changes, proposed, rules)
 
@@ -523,7 +523,7 @@ def remap_weights_by_name(categories: DataFrame, changes: DataFrame) -> Change:
     proposed = scope.join(per_category, "category_id", "left").withColumn(
         "_new", F.when(F.col("_matches").isNotNull(), F.col("_w")).otherwise(F.col("old_weight"))
     )
-    over = _total_rule(proposed, F.col("_total") > HUNDRED, "weights_exceed_100")
+    over = _total_rule(proposed, F.col("_total") > hundred(), "weights_exceed_100")
     rules = union_all([_set_rules(changes), twice, over])
     return _weight_change(categories, changes, proposed.drop("_name"), rules)
 
@@ -544,6 +544,6 @@ def update_weights(categories: DataFrame, changes: DataFrame) -> Change:
     proposed = _in_scope(categories, changes).join(latest, ["course_id", "category_id"], "left").withColumn(
         "_new", F.when(F.col("_w").isNotNull(), F.col("_w")).otherwise(F.col("old_weight"))
     )
-    over = _total_rule(proposed, F.col("_total") > HUNDRED, "weights_exceed_100")
+    over = _total_rule(proposed, F.col("_total") > hundred(), "weights_exceed_100")
     rules = union_all([moved, _set_rules(changes), over])
     return _weight_change(categories, changes, proposed, rules)

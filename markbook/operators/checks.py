@@ -21,7 +21,9 @@ from markbook.sources.book import Book
 from markbook.sources.schema import BOOK_TABLES, PRIMARY_KEY, TEXT_LIMITS, UNIQUE_KEYS, required_columns
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "detail"]
-HUNDRED = F.lit(100).cast("decimal(5,2)")
+def hundred() -> Column:
+    """The weight total a gated course must reach, as a decimal(5,2) literal."""
+    return F.lit(100).cast("decimal(5,2)")
 
 
 class IntegrityError(ValueError):
@@ -184,7 +186,7 @@ def _range_rules(book: Book) -> list[DataFrame]:
     zero = F.lit(0)
     return [
         violations(
-            book.categories.where(_outside("weight_percentage", zero, HUNDRED)),
+            book.categories.where(_outside("weight_percentage", zero, hundred())),
             "categories", "chk_category_weight", "category_id", F.concat(F.lit("weight "), _text("weight_percentage")),
         ),
         violations(
@@ -202,7 +204,7 @@ def _range_rules(book: Book) -> list[DataFrame]:
 def staged_weight_range(changes: DataFrame) -> DataFrame:
     """Staged new weights outside 0-100."""
     return violations(
-        changes.where(_outside("new_weight_percentage", F.lit(0), HUNDRED)),
+        changes.where(_outside("new_weight_percentage", F.lit(0), hundred())),
         "weight_changes", "chk_task8_weight", "change_id", F.concat(F.lit("new weight "), _text("new_weight_percentage")),
     )
 
@@ -284,7 +286,7 @@ def weight_totals(book: Book) -> DataFrame:
         "course_id",
         count.alias("category_count"),
         total.alias("total_weight"),
-        F.when(count == 0, "no_categories").when(total != HUNDRED, "weights_not_100").otherwise("ok").alias("status"),
+        F.when(count == 0, "no_categories").when(total != hundred(), "weights_not_100").otherwise("ok").alias("status"),
     )
 
 
@@ -308,7 +310,7 @@ def require_weights_100(book: Book, course_ids: DataFrame | None = None, sample:
 def course_totals_above_100(categories: DataFrame) -> DataFrame:
     """Courses of ``categories`` whose weights total above 100.00."""
     over = categories.groupBy("course_id").agg(F.sum("weight_percentage").alias("total")).where(
-        F.col("total") > HUNDRED
+        F.col("total") > hundred()
     )
     return violations(over, "categories", "weights_exceed_100", "course_id", F.concat(F.lit("total "), _text("total")))
 
@@ -321,7 +323,7 @@ def check_weight_insert(categories: DataFrame, requests: DataFrame) -> DataFrame
         "projected", F.coalesce("stored", F.lit(0)) + F.coalesce("requested", F.lit(0))
     )
     return violations(
-        projected.where(F.col("projected") > HUNDRED),
+        projected.where(F.col("projected") > hundred()),
         "category_requests", "weights_exceed_100", "course_id", F.concat(F.lit("projected "), _text("projected")),
     )
 
@@ -346,7 +348,7 @@ def check_weight_update(categories: DataFrame, changes: DataFrame) -> DataFrame:
         F.sum(F.coalesce("new_weight_percentage", "weight_percentage")).alias("projected")
     )
     return violations(
-        projected.where(F.col("projected") > HUNDRED),
+        projected.where(F.col("projected") > hundred()),
         "weight_changes", "weights_exceed_100", "course_id", F.concat(F.lit("projected "), _text("projected")),
     )
 

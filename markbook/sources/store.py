@@ -35,15 +35,19 @@ def load_saved_book(spark: SparkSession, folder: str) -> Book:
     return read_book(spark, folder)
 
 
-def multiset_equal(left: DataFrame, right: DataFrame) -> DataFrame:
-    """A one-row DataFrame ``same``: both sides hold the same rows with the same multiplicities.
+def compare_multisets(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row: ``left_rows``, ``right_rows`` and ``same`` (equal rows with equal multiplicities).
 
     Rows are counted per distinct value on each side (one aggregation each)
-    and compared with a full outer join, so no side is collected.
+    and compared with a null-safe full outer join, so no side is collected.
     """
     cols = left.columns
     lc = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
+    rc = right.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
     joined = lc.join(rc, [lc[c].eqNullSafe(rc[c]) for c in cols], "full")
     differing = F.count(F.when(~F.col("_l").eqNullSafe(F.col("_r")), 1))
-    return joined.agg((differing == 0).alias("same"))
+    return joined.agg(
+        F.coalesce(F.sum("_l"), F.lit(0)).cast("bigint").alias("left_rows"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("right_rows"),
+        (differing == 0).alias("same"),
+    )

@@ -43,7 +43,7 @@ def _rules(*checks: tuple[Column, str]) -> Column:
 def _refusals(df: DataFrame, table: str, key: str) -> DataFrame:
     """Violation rows for each rule in the ``rules`` array column of ``df``."""
     exploded = df.select(F.col(key), F.explode("rules").alias("rule"))
-    return violations(exploded, table, F.col("rule"), key, F.lit("refused"))
+    return violations(exploded, table, F.col("rule"), key)
 
 
 def _flag(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
@@ -221,7 +221,7 @@ def append_category_requests(book: Book, requests: DataFrame) -> Change:
     accepted = sequence_ids(winners, ["course_id", "request_id"], start, "category_id")
     rows = accepted.select("category_id", "request_id", "course_id", "category_name", "weight_percentage")
     table = book.categories.unionByName(rows.drop("request_id"))
-    refused = violations(course_rules, "category_requests", F.col("rule"), "course_id", F.lit("course refused"))
+    refused = violations(course_rules, "category_requests", F.col("rule"), "course_id")
     return Change(rows, table, refused)
 
 
@@ -419,8 +419,7 @@ def apply_point_adjustments(book: Book, adjustments: DataFrame) -> Change:
     )
     table = merged.select(*[F.col("_new").alias("score") if c == "score" else F.col(c) for c in SCHEMAS["scores"].names])
     unknown = adjustments.join(book.assignments.select("assignment_id"), "assignment_id", "left_anti")
-    refused = violations(unknown, "point_adjustments", "unknown_assignment", "adjustment_id",
-                         F.concat(F.lit("assignment "), F.col("assignment_id").cast("string")))
+    refused = violations(unknown, "point_adjustments", "unknown_assignment", "adjustment_id")
     return Change(rows, table, refused)
 
 
@@ -464,7 +463,7 @@ def _weight_change(
         "category_id", "course_id", "category_name",
         F.coalesce("_w", "weight_percentage").cast("decimal(5,2)").alias("weight_percentage"),
     )
-    refused = violations(course_rules, "weight_changes", F.col("rule"), "course_id", F.lit("change set refused"))
+    refused = violations(course_rules, "weight_changes", F.col("rule"), "course_id")
     return Change(rows, table, refused)
 
 

@@ -34,15 +34,46 @@ class IntegrityError(ValueError):
         self.sample = sample
 
 
-def violations(df: DataFrame, table: str, rule: str | Column, key: str | Column, detail: Column) -> DataFrame:
+# Fixed description of each rule, used as the ``detail`` of its violations. Rules
+# named by family (nn_, type_, pk_, uq_, fk_, chk_) share the family's text.
+RULE_FAMILY_DETAILS: dict[str, str] = {
+    "nn": "required value is null",
+    "type": "text longer than its declared limit",
+    "pk": "id occurs in more than one row",
+    "uq": "unique key shared with another row",
+    "fk": "referenced row does not exist",
+    "chk": "value outside its declared range",
+}
+RULE_DETAILS: dict[str, str] = {
+    "no_categories": "course has no category",
+    "weights_not_100": "course weights do not total 100",
+    "weights_exceed_100": "course weights would total above 100",
+    "category_moved": "category would move to another course",
+    "score_course_mismatch": "assignment is not in the score's course",
+    "score_above_max": "score above the assignment's max_points",
+    "unknown_assignment": "assignment does not exist",
+    "invalid_due_date": "due date is not a valid yyyy-mm-dd date",
+}
+
+
+def detail_of(rule: Column) -> Column:
+    """The fixed description of a rule name column."""
+    out = F.lit(None).cast("string")
+    for family, text in RULE_FAMILY_DETAILS.items():
+        out = F.when(rule.startswith(f"{family}_"), F.lit(text)).otherwise(out)
+    for name, text in RULE_DETAILS.items():
+        out = F.when(rule == name, F.lit(text)).otherwise(out)
+    return F.coalesce(out, rule)
+
+
+def violations(df: DataFrame, table: str, rule: str | Column, key: str | Column) -> DataFrame:
     """Violation rows of ``df``: one per row, keyed by ``key`` rendered as text."""
     rule_col = F.lit(rule) if isinstance(rule, str) else rule
     return df.select(
         F.lit(table).alias("table_name"),
         rule_col.alias("rule"),
         id_text(key).alias("row_key"),
-        detail.cast("string").alias("detail"),
-    )
+    ).withColumn("detail", detail_of(F.col("rule")))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,16 +85,12 @@ def distinct_violations(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["table_name", "rule", "row_key"])
 
 
-def _text(c: str) -> Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit("null"))
-
-
 def _not_null_one(df: DataFrame, table: str) -> DataFrame:
     """One pass over a table: the names of the null required columns of each row, exploded."""
     key = df.columns[0]
     flags = F.array(*[F.when(F.col(c).isNull(), F.lit(f"nn_{table}_{c}")) for c in required_columns(table)])
     hits = df.select(F.col(key), F.explode(F.filter(flags, lambda r: r.isNotNull())).alias("rule"))
-    return violations(hits, table, F.col("rule"), key, F.concat(F.lit("null in "), F.substring_index("rule", "_", -1)))
+    return violations(hits, table, F.col("rule"), key)
 
 
 def check_not_null(book: Book) -> DataFrame:
@@ -81,7 +108,7 @@ def check_types(book: Book) -> DataFrame:
             *[F.when(F.char_length(c) > n, F.lit(f"type_{table}_{c}")) for c, n in limits.items()]
         )
         hits = df.select(F.col(key), F.explode(F.filter(flags, lambda r: r.isNotNull())).alias("rule"))
-        frames.append(violations(hits, table, F.col("rule"), key, F.lit("text longer than its limit")))
+        frames.append(violations(hits, table, F.col("rule"), key))
     return distinct_violations(union_all(frames))
 
 
@@ -92,7 +119,7 @@ def check_primary_keys(book: Book) -> DataFrame:
         key = PRIMARY_KEY[table]
         repeated = book.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         frames.append(
-            violations(repeated, table, f"pk_{table}", key, F.concat(F.lit("rows: "), F.col("n").cast("string")))
+            violations(repeated, table, f"pk_{table}", key)
         )
     return union_all(frames)
 
@@ -124,7 +151,7 @@ def check_unique_keys(book: Book) -> DataFrame:
             .select(*columns)
         )
         hits = keyed.join(shared, list(columns), "left_semi").select(key).dropDuplicates()
-        frames.append(violations(hits, table, rule, key, F.lit(f"shares ({', '.join(columns)}) with another row")))
+        frames.append(violations(hits, table, rule, key))
     return union_all(frames)
 
 
@@ -145,7 +172,7 @@ def check_foreign_keys(book: Book) -> DataFrame:
     for table, rule, parent, column in rules:
         child = book.table(table)
         hits = _orphans(child.select(child.columns[0], column), parent, [column])
-        frames.append(violations(hits, table, rule, child.columns[0], F.concat(F.lit(f"{column} "), _text(column))))
+        frames.append(violations(hits, table, rule, child.columns[0]))
     return distinct_violations(union_all(frames))
 
 
@@ -157,17 +184,14 @@ def check_composite_keys(book: Book) -> DataFrame:
         violations(
             _orphans(a, book.categories, ["course_id", "category_id"]),
             "assignments", "fk_assignment_course_category", "assignment_id",
-            F.concat(F.lit("category "), _text("category_id"), F.lit(" not in course "), _text("course_id")),
         ),
         violations(
             _orphans(s, book.enrollments, ["student_id", "course_id"]),
             "scores", "fk_score_enrollment", "score_id",
-            F.concat(F.lit("student "), _text("student_id"), F.lit(" not enrolled in "), _text("course_id")),
         ),
         violations(
             _orphans(s, book.assignments, ["assignment_id", "course_id"]),
             "scores", "fk_score_assignment_course", "score_id",
-            F.concat(F.lit("assignment "), _text("assignment_id"), F.lit(" not in course "), _text("course_id")),
         ),
     ]
     return distinct_violations(union_all(frames))
@@ -187,16 +211,15 @@ def _range_rules(book: Book) -> list[DataFrame]:
     return [
         violations(
             book.categories.where(_outside("weight_percentage", zero, hundred())),
-            "categories", "chk_category_weight", "category_id", F.concat(F.lit("weight "), _text("weight_percentage")),
+            "categories", "chk_category_weight", "category_id",
         ),
         violations(
             book.assignments.where(F.col("max_points").isNotNull() & (F.col("max_points") <= 0)),
             "assignments", "chk_assignment_max_points", "assignment_id",
-            F.concat(F.lit("max_points "), _text("max_points")),
         ),
         violations(
             book.scores.where(_outside("score", zero, None)),
-            "scores", "chk_score_nonnegative", "score_id", F.concat(F.lit("score "), _text("score")),
+            "scores", "chk_score_nonnegative", "score_id",
         ),
     ]
 
@@ -205,7 +228,7 @@ def staged_weight_range(changes: DataFrame) -> DataFrame:
     """Staged new weights outside 0-100."""
     return violations(
         changes.where(_outside("new_weight_percentage", F.lit(0), hundred())),
-        "weight_changes", "chk_task8_weight", "change_id", F.concat(F.lit("new weight "), _text("new_weight_percentage")),
+        "weight_changes", "chk_task8_weight", "change_id",
     )
 
 
@@ -233,7 +256,6 @@ def check_score_course(book: Book) -> DataFrame:
     return distinct_violations(
         violations(
             hits, "scores", "score_course_mismatch", "score_id",
-            F.concat(F.lit("assignment "), _text("assignment_id"), F.lit(" not in course "), _text("course_id")),
         )
     )
 
@@ -244,7 +266,6 @@ def check_score_cap(book: Book) -> DataFrame:
     return distinct_violations(
         violations(
             joined, "scores", "score_above_max", "score_id",
-            F.concat(F.lit("score "), _text("score"), F.lit(" above "), _text("max_points")),
         )
     )
 
@@ -256,19 +277,19 @@ def check_fixed_scale(book: Book) -> DataFrame:
     frames = [
         violations(
             book.assignments.where(_outside("max_points", None, hundred) | (F.col("max_points") <= 0)),
-            "assignments", "chk_fixed_max_points", "assignment_id", F.concat(F.lit("max_points "), _text("max_points")),
+            "assignments", "chk_fixed_max_points", "assignment_id",
         ),
         violations(
             s.where(_outside("score", F.lit(0), hundred)),
-            "scores", "chk_fixed_score", "score_id", F.concat(F.lit("score "), _text("score")),
+            "scores", "chk_fixed_score", "score_id",
         ),
         violations(
             _orphans(s, book.students, ["student_id"]),
-            "scores", "fk_score_student", "score_id", F.concat(F.lit("student "), _text("student_id")),
+            "scores", "fk_score_student", "score_id",
         ),
         violations(
             _orphans(s, book.assignments, ["assignment_id"]),
-            "scores", "fk_score_assignment", "score_id", F.concat(F.lit("assignment "), _text("assignment_id")),
+            "scores", "fk_score_assignment", "score_id",
         ),
     ]
     return distinct_violations(union_all(frames))
@@ -312,7 +333,7 @@ def course_totals_above_100(categories: DataFrame) -> DataFrame:
     over = categories.groupBy("course_id").agg(F.sum("weight_percentage").alias("total")).where(
         F.col("total") > hundred()
     )
-    return violations(over, "categories", "weights_exceed_100", "course_id", F.concat(F.lit("total "), _text("total")))
+    return violations(over, "categories", "weights_exceed_100", "course_id")
 
 
 def check_weight_insert(categories: DataFrame, requests: DataFrame) -> DataFrame:
@@ -324,7 +345,7 @@ def check_weight_insert(categories: DataFrame, requests: DataFrame) -> DataFrame
     )
     return violations(
         projected.where(F.col("projected") > hundred()),
-        "category_requests", "weights_exceed_100", "course_id", F.concat(F.lit("projected "), _text("projected")),
+        "category_requests", "weights_exceed_100", "course_id",
     )
 
 
@@ -349,7 +370,7 @@ def check_weight_update(categories: DataFrame, changes: DataFrame) -> DataFrame:
     )
     return violations(
         projected.where(F.col("projected") > hundred()),
-        "weight_changes", "weights_exceed_100", "course_id", F.concat(F.lit("projected "), _text("projected")),
+        "weight_changes", "weights_exceed_100", "course_id",
     )
 
 
@@ -362,7 +383,6 @@ def check_category_moves(categories: DataFrame, changes: DataFrame) -> DataFrame
     return distinct_violations(
         violations(
             moved, "weight_changes", "category_moved", "change_id",
-            F.concat(F.lit("category "), _text("category_id"), F.lit(" belongs to course "), _text("owner")),
         )
     )
 
@@ -374,11 +394,10 @@ def stage_weight_changes(changes: DataFrame) -> DataFrame:
         violations(
             changes.join(repeated.select("course_id", "category_id"), ["course_id", "category_id"], "left_semi"),
             "weight_changes", "pk_weight_changes", "change_id",
-            F.concat(F.lit("category "), _text("category_id"), F.lit(" listed twice")),
         ),
         violations(
             changes.where(F.col("new_weight_percentage").isNull()),
-            "weight_changes", "nn_weight_changes_new_weight_percentage", "change_id", F.lit("new weight is null"),
+            "weight_changes", "nn_weight_changes_new_weight_percentage", "change_id",
         ),
         staged_weight_range(changes),
     ]

@@ -148,7 +148,7 @@ def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loa
 
 def quarantine_rows(table: str, refused: DataFrame) -> DataFrame:
     """Refused rows of a table as violation rows keyed by the row's id."""
-    return violations(refused, table, F.col("rule"), PRIMARY_KEY[table], F.lit("refused at load"))
+    return violations(refused, table, F.col("rule"), PRIMARY_KEY[table])
 
 
 def load_summary(table: str, raw: DataFrame, loaded: DataFrame, refused: DataFrame) -> DataFrame:

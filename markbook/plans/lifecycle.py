@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from markbook.operators.loading import load_summary, load_table, quarantine_rows
 from markbook.plans.output import output_folder, persist
 from markbook.sources.book import Book, empty_book, read_book, read_table, table_path
 from markbook.sources.schema import BOOK_TABLES, SCHEMAS
+from markbook.sources.paths import exists
 from markbook.sources.store import compare_multisets, write_table
 
 
@@ -46,7 +45,7 @@ def save_book(spark: SparkSession, folder: str, out: str | None = None, empty: b
     """
     target = output_folder(spark, out, "save_book")
     source: Book = empty_book(spark) if empty else read_book(spark, folder)
-    if os.path.exists(target):
+    if exists(spark, target):
         raise FileExistsError(f"{target} already exists")
     frames = []
     for name in BOOK_TABLES:

@@ -6,12 +6,11 @@ delete the input before reading it), so every write goes to a new folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.sources.book import Book, read_book, table_path
+from markbook.sources.paths import exists
 from markbook.sources.schema import BOOK_TABLES, SCHEMAS
 
 
@@ -24,7 +23,7 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexist
 
 def save_book(book: Book, folder: str) -> None:
     """Persist the six tables of a book under a new folder (an empty book is the reset)."""
-    if os.path.exists(folder):
+    if exists(book.students.sparkSession, folder):
         raise FileExistsError(f"{folder} already exists; a book is saved to a new folder")
     for name in BOOK_TABLES:
         write_table(book.table(name).select(*SCHEMAS[name].names), folder, name)

@@ -15,6 +15,7 @@ override newer ones and batches can be combined in any order.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from markbook.operators.changes import check_submissions
 from markbook.plans.output import output_folder, persist
 from markbook.sources.book import Book, read_book, read_table, table_path, unique_scores
 from markbook.sources.schema import SCHEMAS
+from markbook.sources.paths import child_dirs, committed, is_file
 from markbook.sources.store import write_table
 
 PAIR = ["student_id", "assignment_id"]
@@ -41,31 +43,68 @@ def submission_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     reader = spark.readStream.schema(SCHEMAS["score_submissions"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
-def _batch_path(root: str, part: str, batch_id: int) -> str:
+def _batch_root(root: str, part: str, batch_id: int) -> str:
     return os.path.join(root, part, f"batch={batch_id}")
 
 
+def _committed_attempt(spark: SparkSession, root: str, part: str, batch_id: int) -> str | None:
+    """The first finished write of a batch, or None when no attempt finished."""
+    for attempt in child_dirs(spark, _batch_root(root, part, batch_id)):
+        if committed(spark, attempt):
+            return attempt
+    return None
+
+
 def _write_batch(df: DataFrame, root: str, part: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_path(root, part, batch_id))
+    """Write one micro-batch's output once: a replayed batch whose write finished is skipped.
+
+    Each attempt writes to its own ``attempt=<uuid>`` folder, so an attempt cut
+    short by a failure is never overwritten or read; readers take the first
+    finished attempt of every batch, and a batch's content is the same in every
+    attempt because it is computed from the same checkpointed offsets.
+    """
+    spark = df.sparkSession
+    if _committed_attempt(spark, root, part, batch_id) is not None:
+        return
+    df.write.parquet(os.path.join(_batch_root(root, part, batch_id), f"attempt={uuid.uuid4().hex}"))
+
+
+def _finished_batches(spark: SparkSession, root: str, part: str) -> list[str]:
+    paths = []
+    for batch in child_dirs(spark, os.path.join(root, part)):
+        attempt = next((a for a in child_dirs(spark, batch) if committed(spark, a)), None)
+        if attempt is not None:
+            paths.append(attempt)
+    return paths
 
 
 def _read_parts(spark: SparkSession, root: str, part: str, schema) -> DataFrame:
-    """All batches written under ``root/part``, without the ``batch`` column."""
-    path = os.path.join(root, part)
-    if not os.path.exists(path):
+    """Every finished batch written under ``root/part``."""
+    paths = _finished_batches(spark, root, part)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _read_versions(spark: SparkSession, root: str, part: str) -> DataFrame:
-    """All batches written under ``root/part`` with their batch id as ``version``."""
-    path = os.path.join(root, part)
-    return spark.read.option("basePath", path).parquet(path).withColumnRenamed("batch", "version")
+    """Every finished batch written under ``root/part``, with its batch id as ``version``."""
+    paths = _finished_batches(spark, root, part)
+    base = os.path.join(root, part)
+    return (
+        spark.read.option("basePath", base).parquet(*paths)
+        .withColumnRenamed("batch", "version")
+        .drop("attempt")
+    )
+
+
+def _run_folder(root: str) -> str:
+    """A new folder for the tables one run of a job writes after its stream."""
+    return os.path.join(root, "runs", uuid.uuid4().hex)
 
 
 def batch_winners(valid: DataFrame) -> DataFrame:
@@ -158,12 +197,13 @@ def merge_score_submissions(spark: SparkSession, folder: str, out: str | None =
     _merge_stream(spark, folder, root)
     book = read_book(spark, folder)
     winners = winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS))
-    write_table(merged_scores(book.scores, winners), root, "scores")
+    run = _run_folder(root)
+    write_table(merged_scores(book.scores, winners), run, "scores")
     stored = unique_scores(book.scores).groupBy(*PAIR).agg(F.min("score_id").alias("score_id"))
     result = winners.join(stored, PAIR, "left").select(
         *PAIR, "course_id", "score", "submission_id", "score_id"
     )
-    return persist(spark, result, root, "merge_result")
+    return persist(spark, result, run, "merge_result")
 
 
 def _versioned_latest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -181,12 +221,10 @@ def _live_table(spark: SparkSession, folder: str, out: str | None, label: str, c
     """
     root = output_folder(spark, out, label)
     book = read_book(spark, folder)
-    initial = os.path.join(root, "table", "batch=-1")
-    if not os.path.exists(initial):
-        compute(book).write.parquet(initial)
+    _write_batch(compute(book), root, "table", -1)
 
     def refresh(batch_id: int) -> None:
-        batch = spark.read.schema(_WINNER_PARTS).parquet(_batch_path(root, "winners", batch_id))
+        batch = spark.read.schema(_WINNER_PARTS).parquet(_committed_attempt(spark, root, "winners", batch_id))
         everything = winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS))
         merged = merged_scores(book.scores, everything, numbered=False)
         scope = touched(winners_of(batch), book)
@@ -263,4 +301,4 @@ def daily_submission_counts(spark: SparkSession, folder: str, out: str | None =
         F.sum(F.size("ids")).cast("bigint").alias("submissions"),
         F.count(F.lit(1)).cast("bigint").alias("students"),
     )
-    return persist(spark, counts, root, "daily_counts")
+    return persist(spark, counts, _run_folder(root), "daily_counts")

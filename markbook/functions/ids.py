@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.session import shared_dir
+from markbook.sources.store import stage
 
 
 def max_id(df: DataFrame, column: str) -> int:
@@ -24,18 +24,17 @@ def sequence_ids(df: DataFrame, order_by: Sequence[str], start: int, name: str)
     and sorted within partitions; each partition then counts its rows, and only
     that table of per-partition counts, whose size is bounded by the number of
     partitions, is combined and broadcast back. The partitioned rows are
-    checkpointed to the shared folder first, so both uses see the same rows and
+    written to the shared folder first, so both uses see the same rows and
     a lost executor cannot renumber them. The ids do not depend on how the input
     was partitioned.
     """
-    shared_dir(df.sparkSession)
     keys = [F.col(c) for c in order_by]
-    tagged = (
+    tagged = stage(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "ids",
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

@@ -1,12 +1,20 @@
 """Admit raw rows into a book under every standing rule.
 
 Tables load parents first (students, courses, enrollments, categories,
-assignments, scores) and, within a table, by ascending id. Because every rule
-that depends on other rows of the same table only looks at earlier rows that
-were themselves admitted, the sequential semantics reduce to set operations:
-row-level rules and references to already loaded parents first, then the first
-id per primary key and per unique key among the survivors, then the
-table-wide weight rules. Each step is a join or an aggregation.
+assignments, scores) and, within a table, in ascending order of the row (id
+first, then the other columns). A row is admitted when it passes its row rules
+and references, and no earlier admitted row has its id or its unique key.
+
+Row rules and references need only the loaded parents, so they are one pass of
+broadcast or shuffle joins. The id and unique-key rules are the
+lexicographically first independent set of the rows that conflict through a
+key, and are computed in rounds: a row that comes first in every key group of
+the undecided rows is admitted (all earlier rows of its groups were refused),
+and every undecided row sharing a key with an admitted row is refused. Each
+round is a few aggregations and joins on the keys and decides at least the
+first undecided row; when every id is unique one round decides the whole
+table. Each round's rows are written to the shared folder, so the plan does not
+grow with the rounds and no step is recomputed.
 """
 
 from __future__ import annotations
@@ -19,6 +27,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.text import ci
 from markbook.operators.checks import hundred, union_all, violations
+from markbook.sources.store import stage
 from markbook.sources.schema import PRIMARY_KEY, SCHEMAS, TEXT_LIMITS, UNIQUE_KEYS, required_columns
 
 
@@ -88,61 +97,107 @@ def _with_references(table: str, df: DataFrame, parents: dict[str, DataFrame]) -
     return df, checks
 
 
-def _first_per(df: DataFrame, keys: list[Column], key_names: list[str], order: Column) -> DataFrame:
-    """Ids of the first row (smallest ``order``) for every key value; a null key part never matches."""
-    keyed = df.select(order.alias("_order"), *[k.alias(n) for k, n in zip(keys, key_names)])
-    present = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in key_names])
-    first = keyed.where(present).groupBy(*key_names).agg(F.min("_order").alias("_first"))
-    nulls = keyed.where(~present).select("_order")
-    return first.select(F.col("_first").alias("_order")).unionByName(nulls)
+def _first_rule(checks: list[tuple[Column, str]]) -> Column:
+    """The name of the first failing check, or null when every check passes."""
+    return F.get(_rules(*checks), 0) if checks else F.lit(None).cast("string")
+
+
+def _key_columns(table: str, raw: DataFrame) -> list[tuple[str, list[tuple[str, Column]]]]:
+    """The keys no two loaded rows may share: the id, then the declared unique keys (text ignoring case and accents)."""
+    dtypes = dict(raw.dtypes)
+    keys = [(f"pk_{table}", [("_pk", F.col(PRIMARY_KEY[table]))])]
+    for rule, (owner, columns) in UNIQUE_KEYS.items():
+        if owner == table:
+            parts = [(f"_u{len(keys)}_{i}", ci(c) if dtypes[c] == "string" else F.col(c)) for i, c in enumerate(columns)]
+            keys.append((rule, parts))
+    return keys
+
+
+def _all_present(names: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
+
+
+def _admit_round(open_rows: DataFrame, keys: list[tuple[str, list[str]]], with_keys) -> DataFrame:
+    """One round over the undecided rows: ``rule`` null for admitted rows, a key rule for refused ones, or
+    ``_open`` for rows a later round decides.
+
+    A row is admitted when it is first (smallest ``_order``) in each of its key groups; a null key part never
+    matches, so such a key does not constrain the row. The group minima come from partial aggregations, so a hot
+    key is reduced before it is shuffled. The flagged rows are written once (``with_keys`` adds the key columns
+    back), since the admitted rows are joined back to them. A row that is not admitted is refused by the first key
+    it shares with an admitted row; admitted rows are unique per key, so these joins add no rows.
+    """
+    key_names = [n for _, names in keys for n in names]
+    cand = open_rows
+    wins = []
+    for i, (_, names) in enumerate(keys):
+        firsts = (
+            open_rows.where(_all_present(names)).groupBy(*names).agg(F.min("_order").alias(f"_m{i}"))
+        )
+        cand = cand.join(firsts, names, "left")
+        wins.append(F.col(f"_m{i}").isNull() | (F.col(f"_m{i}") == F.col("_order")))
+    cand = cand.withColumn("_win", reduce(lambda a, b: a & b, wins)).drop(*[f"_m{i}" for i in range(len(keys))])
+    cand = with_keys(stage(cand.drop(*key_names), "load-round"))
+    winners = cand.where("_win")
+    blocked = []
+    for i, (rule, names) in enumerate(keys):
+        taken = winners.where(_all_present(names)).select(*names, F.lit(True).alias(f"_b{i}"))
+        cand = cand.join(taken, names, "left")
+        blocked.append((F.col(f"_b{i}").isNotNull() & ~F.col("_win"), rule))
+    refused_by = reduce(lambda acc, b: acc.when(b[0], F.lit(b[1])), blocked[1:], F.when(*blocked[0]))
+    decided = F.when(F.col("_win"), F.lit(None).cast("string")).otherwise(F.coalesce(refused_by, F.lit("_open")))
+    return cand.withColumn("rule", decided).drop("_win", *[f"_b{i}" for i in range(len(keys))])
 
 
 def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loaded:
-    """Admit the rows of one raw table given its already loaded parent tables."""
+    """Admit the rows of one raw table given its already loaded parent tables.
+
+    Exact copies collapse to one row first. The returned frames read tables
+    written to the shared folder, so writing both computes each row once.
+    """
     cols = SCHEMAS[table].names
     pk = PRIMARY_KEY[table]
+    key_specs = _key_columns(table, raw)
+    key_cols = [c for _, parts in key_specs for c in parts]
+    keys = [(rule, [name for name, _ in parts]) for rule, parts in key_specs]
+    key_names = [name for name, _ in key_cols]
+
     rows = raw.select(*cols).dropDuplicates()
     rows = rows.withColumn("_order", F.struct(F.col(pk), *[F.col(c) for c in cols if c != pk]))
     rows, ref_checks = _with_references(table, rows, parents)
-    rows = rows.withColumn("rules", _rules(*_row_checks(table), *ref_checks))
-
-    passing = rows.where(F.size("rules") == 0)
-    first_by_id = _first_per(passing, [F.col(pk)], [pk], F.col("_order"))
-    flagged = passing.join(first_by_id.withColumn("_first_id", F.lit(True)), "_order", "left")
-    flagged = flagged.withColumn(
-        "rules", F.when(F.col("_first_id").isNull(), F.array(F.lit(f"pk_{table}"))).otherwise(F.col("rules"))
-    ).drop("_first_id")
-
-    for rule, (owner, columns) in UNIQUE_KEYS.items():
-        if owner != table:
-            continue
-        dtypes = dict(raw.dtypes)
-        keys = [ci(c) if dtypes[c] == "string" else F.col(c) for c in columns]
-        alive = flagged.where(F.size("rules") == 0)
-        first = _first_per(alive, keys, [f"_k{i}" for i in range(len(keys))], F.col("_order"))
-        flagged = flagged.join(first.withColumn("_first_key", F.lit(True)), "_order", "left").withColumn(
-            "rules",
-            F.when((F.size("rules") == 0) & F.col("_first_key").isNull(), F.array(F.lit(rule))).otherwise(
-                F.col("rules")
-            ),
-        ).drop("_first_key")
+    staged = stage(rows.select(*cols, "_order", _first_rule(_row_checks(table) + ref_checks).alias("rule")),
+                   f"load-{table}")
+
+    def with_keys(df: DataFrame) -> DataFrame:
+        return df.select("*", *[expr.alias(name) for name, expr in key_cols])
+
+    decided = [staged.where(F.col("rule").isNotNull())]
+    open_rows = with_keys(staged.where(F.col("rule").isNull()))
+    while True:
+        step = stage(_admit_round(open_rows, keys, with_keys).drop(*key_names), f"load-{table}")
+        decided.append(step.where(F.col("rule").isNull() | (F.col("rule") != "_open")))
+        open_rows = with_keys(step.where(F.col("rule") == "_open").withColumn("rule", F.lit(None).cast("string")))
+        if open_rows.isEmpty():
+            break
+    result = union_all(decided)
 
     if table == "categories":
-        alive = flagged.where(F.size("rules") == 0)
-        over = alive.groupBy("course_id").agg(F.sum("weight_percentage").alias("_sum")).where(
-            F.col("_sum") > hundred()
-        ).select("course_id", F.lit(True).alias("_over"))
-        flagged = flagged.join(over, "course_id", "left").withColumn(
-            "rules",
-            F.when((F.size("rules") == 0) & F.col("_over").isNotNull(), F.array(F.lit("weights_exceed_100"))).otherwise(
-                F.col("rules")
+        over = (
+            result.where(F.col("rule").isNull())
+            .groupBy("course_id")
+            .agg(F.sum("weight_percentage").alias("_sum"))
+            .where(F.col("_sum") > hundred())
+            .select("course_id", F.lit(True).alias("_over"))
+        )
+        result = result.join(over, "course_id", "left").withColumn(
+            "rule",
+            F.when(F.col("rule").isNull() & F.col("_over").isNotNull(), F.lit("weights_exceed_100")).otherwise(
+                F.col("rule")
             ),
-        ).drop("_over")
+        )
 
-    failed_rows = rows.where(F.size("rules") > 0).select(*cols, "rules")
-    failed_later = flagged.where(F.size("rules") > 0).select(*cols, "rules")
-    refused = failed_rows.unionByName(failed_later).select(*cols, F.col("rules")[0].alias("rule"))
-    loaded = flagged.where(F.size("rules") == 0).select(*cols)
+    loaded = result.where(F.col("rule").isNull()).select(*cols)
+    refused = result.where(F.col("rule").isNotNull()).select(*cols, "rule")
     return Loaded(loaded, refused)
 
 
@@ -151,6 +206,10 @@ def quarantine_rows(table: str, refused: DataFrame) -> DataFrame:
     return violations(refused, table, F.col("rule"), PRIMARY_KEY[table])
 
 
+def _total(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+
 def load_summary(table: str, raw: DataFrame, loaded: DataFrame, refused: DataFrame) -> DataFrame:
     """One row: rows read (copies included), loaded and refused (distinct rows) for a table."""
     parts = union_all(
@@ -159,9 +218,8 @@ def load_summary(table: str, raw: DataFrame, loaded: DataFrame, refused: DataFra
             loaded.select(F.lit(0).alias("_r"), F.lit(1).alias("_l"), F.lit(0).alias("_x")),
             refused.select(F.lit(0).alias("_r"), F.lit(0).alias("_l"), F.lit(1).alias("_x")),
         ]
-    ).withColumn("table_name", F.lit(table))
-    return parts.groupBy("table_name").agg(
-        F.sum("_r").cast("bigint").alias("rows_read"),
-        F.sum("_l").cast("bigint").alias("rows_loaded"),
-        F.sum("_x").cast("bigint").alias("rows_rejected"),
     )
+    counts = parts.agg(
+        _total("_r").alias("rows_read"), _total("_l").alias("rows_loaded"), _total("_x").alias("rows_rejected")
+    )
+    return counts.select(F.lit(table).alias("table_name"), "*")

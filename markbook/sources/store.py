@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.session import new_folder
 from markbook.sources.book import Book, read_book, table_path
 from markbook.sources.paths import exists
 from markbook.sources.schema import BOOK_TABLES, SCHEMAS
@@ -50,3 +51,17 @@ def compare_multisets(left: DataFrame, right: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("right_rows"),
         (differing == 0).alias("same"),
     )
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a table in a new folder under the shared folder and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, and a lost executor
+    cannot change rows already written. Unlike a checkpoint, which computes the
+    rows once for its count and again for its files, the rows are computed
+    once, and later reads prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = table_path(new_folder(spark, label), "rows")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

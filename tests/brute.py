@@ -132,10 +132,13 @@ def load_book(folder: str) -> tuple[dict[str, tuple[int, int, int]], dict[str, s
     summary, ids = {}, {}
     for table in ORDER:
         raw = rows(folder, table)
-        cols = list(raw[0].keys()) if raw else []
+        if not raw:
+            loaded[table], summary[table], ids[table] = [], (0, 0, 0), set()
+            continue
+        cols = list(raw[0].keys())
         distinct = {tuple(r[c] for c in cols): r for r in raw}
         pk = cols[0]
-        ordered = sorted(distinct.values(), key=lambda r: (r[pk], tuple(str(r[c]) for c in cols)))
+        ordered = sorted(distinct.values(), key=lambda r: tuple((r[c] is not None, r[c]) for c in [pk] + cols[1:]))
         seen_ids, seen_keys, admitted = set(), set(), []
         par = {t: loaded[t] for t in loaded}
         course_ids = {c["course_id"] for c in par.get("courses", [])}

@@ -7,6 +7,7 @@ import pytest
 from markbook.plans import lifecycle
 from markbook.session import new_folder
 from markbook.sources.book import read_book
+from markbook.sources.schema import BOOK_TABLES, SCHEMAS
 from tests import brute
 
 
@@ -32,3 +33,34 @@ def test_save_book_round_trip_and_reset(spark, sf0001):
         assert r.same and r.rows_written == r.rows_read_back == read_book(spark, sf0001).table(name).count()
     reset = lifecycle.save_book(spark, sf0001, empty=True).collect()
     assert all(r.same and r.rows_written == 0 and r.rows_read_back == 0 for r in reset)
+
+
+def test_load_book_frees_an_id_whose_first_row_is_refused(spark):
+    """A refused row holds neither its id nor its key, so later rows with that id or key can still load.
+
+    The emails are made up for the test. Ana loads; Bo's first row repeats Ana's email (ignoring case) and is
+    refused, so Bo's second row takes id 2. Cy loads as id 5; the first id-6 row repeats Cy's email and is refused,
+    so the second id-6 row loads with the email ``q``, and Di's row is refused for it in a second admission round.
+    """
+    students = [
+        (1, "Ana", "Ng", "k@example.edu"),
+        (2, "Bo", "Li", "K@example.edu"),
+        (2, "Bo", "Li", "m@example.edu"),
+        (5, "Cy", "Wu", "p@example.edu"),
+        (6, "Cy", "Wu", "P@example.edu"),
+        (6, "Cy", "Wu", "q@example.edu"),
+        (7, "Di", "Xu", "q@example.edu"),
+        (7, "Di", "Xu", "q@example.edu"),
+    ]
+    folder = new_folder(spark, "test-chain-book")
+    for table in BOOK_TABLES:
+        rows = students if table == "students" else []
+        spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+    out = new_folder(spark, "test-chain-load")
+    summary = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected)
+               for r in lifecycle.load_book(spark, folder, out).collect()}
+    assert summary["students"] == (8, 4, 3)
+    loaded = sorted((r.student_id, r.email) for r in read_book(spark, out).students.collect())
+    assert loaded == [(1, "k@example.edu"), (2, "m@example.edu"), (5, "p@example.edu"), (6, "q@example.edu")]
+    want, _ = brute.load_book(folder)
+    assert summary == want

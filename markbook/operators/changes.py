@@ -21,6 +21,7 @@ from markbook.functions.text import ci, contains_ci
 from markbook.operators.checks import hundred, union_all, violations
 from markbook.sources.book import Book, unique_scores
 from markbook.sources.schema import DEFAULT_MAX_POINTS, SCHEMAS
+from markbook.sources.store import stage
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -266,7 +267,10 @@ def validate_submissions(submissions: DataFrame, assignments: DataFrame, enrollm
 
 
 def add_scores(book: Book, submissions: DataFrame) -> Change:
-    """Append scores for valid submissions of pairs that have no score yet; the earliest submission wins."""
+    """Append scores for valid submissions of pairs that have no score yet; the earliest submission wins.
+
+    The checked submissions are written once, since the new rows and the refusals both read them.
+    """
     checked = check_submissions(submissions.dropDuplicates(["submission_id"]), book.assignments, book.enrollments)
     pair = ["student_id", "assignment_id"]
     checked = checked.join(_flag(book.scores, pair, "_recorded"), pair, "left").withColumn(
@@ -274,6 +278,7 @@ def add_scores(book: Book, submissions: DataFrame) -> Change:
             F.col("rules")
         )
     )
+    checked = stage(checked, "add-scores")
     candidates = checked.where(F.size("rules") == 0)
     first = candidates.groupBy(*pair).agg(F.min(F.struct("submitted_at", "submission_id")).alias("_first"))
     winner_ids = first.select(F.col("_first.submission_id").alias("submission_id"))

@@ -110,38 +110,48 @@ def ranked_scores(book: Book) -> DataFrame:
     )
 
 
-def _weighted(book: Book, average: Column, name: str) -> DataFrame:
-    """Roll category averages up to one grade per (course, student) of a gated course."""
+def _weighted(book: Book, averages: dict[str, Column]) -> DataFrame:
+    """Roll category averages up to grades per (course, student) of a gated course, one column per average.
+
+    All grades share one category aggregation and one roll-up, so asking for
+    several costs one pass over the scores.
+    """
     stats = _category_stats(book).join(weight_gate(book), "course_id", "left_semi")
     weights = book.categories.select("category_id", "weight_percentage")
-    terms = stats.select("course_id", "student_id", "category_id", average.alias("avg")).join(
-        weights, "category_id", "left"
-    )
+    terms = stats.select(
+        "course_id", "student_id", "category_id", *[avg.alias(f"_avg_{name}") for name, avg in averages.items()]
+    ).join(weights, "category_id", "left")
     grade = terms.groupBy("course_id", "student_id").agg(
-        F.sum(F.col("avg") * F.col("weight_percentage") / F.lit(100)).alias("raw")
+        *[
+            F.sum(F.col(f"_avg_{name}") * F.col("weight_percentage") / F.lit(100)).alias(f"_raw_{name}")
+            for name in averages
+        ]
     )
     students = book.students.select("student_id", "first_name", "last_name")
     return grade.join(students, "student_id").select(
-        "course_id", "student_id", "first_name", "last_name", round_half_up("raw").cast(GRADE).alias(name)
+        "course_id", "student_id", "first_name", "last_name",
+        *[round_half_up(f"_raw_{name}").cast(GRADE).alias(name) for name in averages],
     )
 
 
 def final_grades(book: Book) -> DataFrame:
     """Weighted final grade of every student in every course passing the exact-100 weight gate."""
-    return _weighted(book, _average(), "final_grade")
+    return _weighted(book, {"final_grade": _average()})
 
 
 def final_grades_drop_lowest(book: Book) -> DataFrame:
     """Weighted final grade after dropping each category's lowest score."""
-    return _weighted(book, _average_after_drop(), "final_grade_with_drop")
+    return _weighted(book, {"final_grade_with_drop": _average_after_drop()})
+
+
+def both_grades(book: Book) -> DataFrame:
+    """The plain and the drop-lowest grade of every gated (course, student), from one pass over the scores."""
+    return _weighted(book, {"final_grade": _average(), "final_grade_with_drop": _average_after_drop()})
 
 
 def grade_comparison(book: Book) -> DataFrame:
     """Both grades side by side per gated (course, student), with the gain from dropping."""
-    plain = final_grades(book).select("course_id", "student_id", "final_grade")
-    dropped = final_grades_drop_lowest(book).select("course_id", "student_id", "final_grade_with_drop")
-    both = plain.join(dropped, ["course_id", "student_id"], "full")
-    return both.select(
+    return both_grades(book).select(
         "course_id",
         "student_id",
         "final_grade",

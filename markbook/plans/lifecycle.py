@@ -89,16 +89,4 @@ def term_grade_run(spark: SparkSession, folder: str, out: str | None = None) ->
     write_table(bonus.refused, target, "quarantine_point_adjustments")
     book = book.with_tables(scores=persist(spark, bonus.table, target, "scores"))
 
-    plain = grades.final_grades(book)
-    dropped = grades.final_grades_drop_lowest(book).select("course_id", "student_id", "final_grade_with_drop",
-                                                           F.col("first_name").alias("_f"),
-                                                           F.col("last_name").alias("_l"))
-    both = plain.join(dropped, ["course_id", "student_id"], "full")
-    return both.select(
-        "course_id",
-        "student_id",
-        F.coalesce("first_name", "_f").alias("first_name"),
-        F.coalesce("last_name", "_l").alias("last_name"),
-        "final_grade",
-        "final_grade_with_drop",
-    )
+    return grades.both_grades(book)

@@ -130,6 +130,16 @@ _WINNER_PARTS = (
 )
 
 
+def stored_ids(scores: DataFrame) -> DataFrame:
+    """The smallest stored score_id of every (student, assignment) pair.
+
+    Copies of a score_id are equal rows, so the minimum (like the maximum id)
+    is taken over the stored rows as they are: a partial aggregation with no
+    de-duplication shuffle first.
+    """
+    return scores.groupBy(*PAIR).agg(F.min("score_id").alias("score_id"))
+
+
 def merged_scores(scores: DataFrame, winners: DataFrame, numbered: bool = True) -> DataFrame:
     """Stored scores with every pair that has a winner replaced by one row carrying the winner.
 
@@ -137,14 +147,12 @@ def merged_scores(scores: DataFrame, winners: DataFrame, numbered: bool = True)
     id above the stored maximum in submission_id order (``numbered``), or
     ``-submission_id`` as a unique stand-in where only grades are needed.
     """
-    base = unique_scores(scores)
-    stored = base.groupBy(*PAIR).agg(F.min("score_id").alias("score_id"))
-    placed = winners.select(*PAIR, "course_id", "score", "submission_id").join(stored, PAIR, "left")
-    kept = base.join(winners.select(*PAIR), PAIR, "left_anti")
+    placed = winners.select(*PAIR, "course_id", "score", "submission_id").join(stored_ids(scores), PAIR, "left")
+    kept = unique_scores(scores.join(winners.select(*PAIR), PAIR, "left_anti"))
     replaced = placed.where(F.col("score_id").isNotNull())
     fresh = placed.where(F.col("score_id").isNull()).drop("score_id")
     if numbered:
-        fresh = sequence_ids(fresh, ["submission_id"], max_id(base, "score_id"), "score_id")
+        fresh = sequence_ids(fresh, ["submission_id"], max_id(scores, "score_id"), "score_id")
     else:
         fresh = fresh.withColumn("score_id", -F.col("submission_id"))
     cols = SCHEMAS["scores"].names
@@ -199,8 +207,7 @@ def merge_score_submissions(spark: SparkSession, folder: str, out: str | None =
     winners = winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS))
     run = _run_folder(root)
     write_table(merged_scores(book.scores, winners), run, "scores")
-    stored = unique_scores(book.scores).groupBy(*PAIR).agg(F.min("score_id").alias("score_id"))
-    result = winners.join(stored, PAIR, "left").select(
+    result = winners.join(stored_ids(book.scores), PAIR, "left").select(
         *PAIR, "course_id", "score", "submission_id", "score_id"
     )
     return persist(spark, result, run, "merge_result")

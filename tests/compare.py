@@ -42,10 +42,6 @@ def _norm(v):
     return v
 
 
-def _decimal_text(v):
-    return v
-
-
 def rows_of(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.text import ci, id_text
 from markbook.sources.book import Book
-from markbook.sources.schema import BOOK_TABLES, PRIMARY_KEY, TEXT_LIMITS, UNIQUE_KEYS, required_columns
+from markbook.sources.schema import BOOK_TABLES, PRIMARY_KEY, SCHEMAS, TEXT_LIMITS, UNIQUE_KEYS, required_columns
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "detail"]
 def hundred() -> Column:
@@ -176,15 +176,19 @@ def check_foreign_keys(book: Book) -> DataFrame:
     return distinct_violations(union_all(frames))
 
 
+def _category_orphans(book: Book) -> DataFrame:
+    a = book.assignments.select("assignment_id", "course_id", "category_id")
+    return violations(
+        _orphans(a, book.categories, ["course_id", "category_id"]),
+        "assignments", "fk_assignment_course_category", "assignment_id",
+    )
+
+
 def check_composite_keys(book: Book) -> DataFrame:
     """Assignment's category in its course; score's student enrolled; score's assignment in its course."""
-    a = book.assignments.select("assignment_id", "course_id", "category_id")
     s = book.scores.select("score_id", "assignment_id", "student_id", "course_id")
     frames = [
-        violations(
-            _orphans(a, book.categories, ["course_id", "category_id"]),
-            "assignments", "fk_assignment_course_category", "assignment_id",
-        ),
+        _category_orphans(book),
         violations(
             _orphans(s, book.enrollments, ["student_id", "course_id"]),
             "scores", "fk_score_enrollment", "score_id",
@@ -206,9 +210,9 @@ def _outside(c: str, low: Column | None, high: Column | None) -> Column:
     return F.col(c).isNotNull() & cond
 
 
-def _range_rules(book: Book) -> list[DataFrame]:
+def _range_rules(book: Book, scores: bool = True) -> list[DataFrame]:
     zero = F.lit(0)
-    return [
+    frames = [
         violations(
             book.categories.where(_outside("weight_percentage", zero, hundred())),
             "categories", "chk_category_weight", "category_id",
@@ -217,11 +221,12 @@ def _range_rules(book: Book) -> list[DataFrame]:
             book.assignments.where(F.col("max_points").isNotNull() & (F.col("max_points") <= 0)),
             "assignments", "chk_assignment_max_points", "assignment_id",
         ),
-        violations(
-            book.scores.where(_outside("score", zero, None)),
-            "scores", "chk_score_nonnegative", "score_id",
-        ),
     ]
+    if scores:
+        frames.append(
+            violations(book.scores.where(_outside("score", zero, None)), "scores", "chk_score_nonnegative", "score_id")
+        )
+    return frames
 
 
 def staged_weight_range(changes: DataFrame) -> DataFrame:
@@ -404,17 +409,61 @@ def stage_weight_changes(changes: DataFrame) -> DataFrame:
     return distinct_violations(union_all(frames))
 
 
+def _present(*columns: str) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+
+
+def score_row_rules(book: Book) -> DataFrame:
+    """The rules of each score row in one pass over scores.
+
+    Required values, the range, enrollment, the assignment in the score's
+    course, and the cap. Scores meet two small keyed tables: assignments by
+    (assignment_id, course_id) with the smallest max_points, since a score breaks
+    the cap when it exceeds any matching maximum, and the distinct enrolled
+    pairs. Each table is one row per key, so the joins add no rows, and the
+    largest table is shuffled twice at most instead of once per rule.
+    """
+    s = book.scores.select(*SCHEMAS["scores"].names)
+    targets = (
+        book.assignments.where(_present("assignment_id", "course_id"))
+        .groupBy("assignment_id", "course_id")
+        .agg(F.min("max_points").alias("_cap"))
+        .withColumn("_target", F.lit(True))
+    )
+    enrolled = (
+        book.enrollments.where(_present("student_id", "course_id"))
+        .select("student_id", "course_id")
+        .dropDuplicates()
+        .withColumn("_enrolled", F.lit(True))
+    )
+    joined = s.join(targets, ["assignment_id", "course_id"], "left").join(enrolled, ["student_id", "course_id"], "left")
+    no_target = F.col("_target").isNull()
+    checks = [(F.col(c).isNull(), f"nn_scores_{c}") for c in required_columns("scores")] + [
+        (_outside("score", F.lit(0), None), "chk_score_nonnegative"),
+        (_present("student_id", "course_id") & F.col("_enrolled").isNull(), "fk_score_enrollment"),
+        (_present("assignment_id", "course_id") & no_target, "fk_score_assignment_course"),
+        (no_target, "score_course_mismatch"),
+        (F.col("score") > F.col("_cap"), "score_above_max"),
+    ]
+    flags = F.array(*[F.when(failed, F.lit(rule)) for failed, rule in checks])
+    hits = joined.select("score_id", F.explode(F.filter(flags, lambda r: r.isNotNull())).alias("rule"))
+    return violations(hits, "scores", F.col("rule"), "score_id")
+
+
 def audit(book: Book) -> DataFrame:
-    """Every standing rule of the book in one violation report; a clean book gives no row."""
+    """Every standing rule of the book in one violation report; a clean book gives no row.
+
+    The row rules of scores, the largest table, are checked in one pass
+    (:func:`score_row_rules`); the other tables are small and checked rule by rule.
+    """
     frames = [
-        check_not_null(book),
+        *[_not_null_one(book.table(t), t) for t in BOOK_TABLES if t != "scores"],
+        score_row_rules(book),
         check_primary_keys(book),
         check_unique_keys(book),
         check_foreign_keys(book),
-        check_composite_keys(book),
-        *_range_rules(book),
-        check_score_course(book),
-        check_score_cap(book),
+        _category_orphans(book),
+        *_range_rules(book, scores=False),
         course_totals_above_100(book.categories),
     ]
     return distinct_violations(union_all(frames))

@@ -85,7 +85,7 @@ def bonus_preview(spark: SparkSession, folder: str, points: str = "2.00") -> Dat
 def student_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """Every student's graded courses with both final grades, in term order."""
     book = read_book(spark, folder)
-    return reports.student_transcripts(book, grades.final_grades(book), grades.final_grades_drop_lowest(book))
+    return reports.student_transcripts(book, grades.both_grades(book))
 
 
 def missing_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from markbook.llm.byte_bpe import decode_ids, encode_texts
 from markbook.llm.near_duplicates import near_duplicates
+from markbook.llm.quality_rules import judge
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def _sha256(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and digests of every document's byte-pair encoding and of the text decoded from it."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ids = F.col("ids")
+    return encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        _sha256(F.concat_ws(",", ids.cast("array<string>"))).alias("ids_sha256"),
+        _sha256(decode_ids(ids, ranks)).alias("decoded_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality counts and whether the rules keep it; see :func:`judge`."""
+    judged = judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"), keep=["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its near-duplicate group; see :func:`near_duplicates`."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_duplicates(_table(spark, folder, "documents"))

@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm.byte_bpe import decode_ids, encode_texts
+from markbook.llm.mixing import plan_copies
 from markbook.llm.near_duplicates import near_duplicates
 from markbook.llm.quality_rules import judge
+from markbook.llm.sharding import shuffle_into_shards
+from markbook.llm.token_files import read_token_files, write_token_files
+from markbook.session import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +45,31 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its near-duplicate group; see :func:`near_duplicates`."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle over 16 shards of equal row counts."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def tokenized_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place, length and checksum in new token files, read back from them."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = new_folder(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), path, tokenizer)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources follow target weights."""
+    planned = plan_copies(_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

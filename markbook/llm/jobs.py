@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from markbook.llm.byte_bpe import decode_ids, encode_texts
 from markbook.llm.mixing import plan_copies
 from markbook.llm.near_duplicates import near_duplicates
-from markbook.llm.quality_rules import judge
+from markbook.llm.quality_rules import certified_cutoffs, judge, measure
 from markbook.llm.sharding import shuffle_into_shards
 from markbook.llm.token_files import read_token_files, write_token_files
 from markbook.session import new_folder
+from markbook.sources.store import stage
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,8 +39,9 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality counts and whether the rules keep it; see :func:`judge`."""
-    judged = judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"), keep=["doc_id"])
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    counts = stage(measure(_table(spark, folder, "documents"), keep=["doc_id", "lang"]), "quality-counts")
+    cutoffs = certified_cutoffs(counts, _table(spark, folder, "labels"))
+    return judge(counts, cutoffs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,27 +84,25 @@ def _repeated(hashes: np.ndarray) -> int:
 
 
 def certified_cutoffs(
-    docs: DataFrame,
+    measured: DataFrame,
     labels: DataFrame,
     stratum_col: str = "lang",
     id_col: str = "doc_id",
-    text_col: str = "text",
     most_rejected: float = 0.05,
     doubt: float = 0.05,
 ) -> DataFrame:
-    """One row ``stratum, <rule>...`` for each stratum: the cutoff of each rule, in steps of 0.01.
-
-    ``labels`` has ``id_col`` and ``quality`` (1 good, 0 bad; null: not labelled). An id
-    labelled both ways counts as good. With a probability of ``1 - doubt``, in all strata at once, the rules together
-    reject at most ``most_rejected`` of a stratum's good documents. Each rule gets an equal
-    part of both, and ``doubt`` is also shared among the strata. Cutoffs are tested from the
-    mildest down with the exact binomial test, and a rule stops at the first that fails, so testing many costs nothing.
-    Among those that pass, the one that best parts bad from good is taken, and of equals the mildest. A stratum with too
-    few good documents to prove anything gets cutoffs of 1, which reject nothing.
+    """One row ``stratum, <rule>...`` for each stratum: the cutoff of each rule, in hundredths.
+
+    ``measured`` comes from :func:`measure`, best without the texts. ``labels`` has ``id_col`` and ``quality``
+    (1 good, 0 bad; null: not labelled). An id labelled both ways counts as good. With a probability of
+    ``1 - doubt``, in all strata at once, the rules together reject at most ``most_rejected`` of a stratum's good
+    documents. Each rule gets an equal part of both, and ``doubt`` is also shared among the strata. Cutoffs are
+    tested from the mildest down with the exact binomial test, and a rule stops at the first that fails, so testing
+    many costs nothing. Among those that pass, the one that best parts bad from good is taken, and of equals the
+    mildest. A stratum with too few good documents to prove anything gets cutoffs of 100, which reject nothing.
     """
     marked = labels.where("quality is not null").groupBy(id_col).agg(F.max("quality").alias("_good"))
-    plain = docs.select(F.col(id_col), F.col(stratum_col).alias("stratum"), F.col(text_col).alias("_text"))
-    held = measure(plain.join(marked, id_col), "_text", keep=["stratum", "_good"])
+    held = measured.select(id_col, F.col(stratum_col).alias("stratum"), *COUNTS).join(marked, id_col)
     bins = F.array(*(F.struct(F.lit(name).alias("rule"), _share(name).alias("share")) for name in RULES))
     shares = held.where("n_words > 0").select("stratum", "_good", F.inline(bins))
     counts = stage(
@@ -122,7 +120,8 @@ def certified_cutoffs(
         return pd.DataFrame({"stratum": group["stratum"].iloc[:1], "rule": group["rule"].iloc[:1], "cutoff": [cutoff]})
 
     chosen = counts.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff long")
-    return chosen.groupBy("stratum").agg(*(F.max(F.when(F.col("rule") == name, F.col("cutoff"))).alias(name) for name in RULES))
+    by_rule = (F.max(F.when(F.col("rule") == name, F.col("cutoff"))).alias(name) for name in RULES)
+    return stage(chosen.groupBy("stratum").agg(*by_rule), "cutoffs")
 
 
 def _share(rule: str) -> Column:
@@ -153,22 +152,18 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, math.fsum(map(math.exp, logs)))
 
 
-def judge(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with :data:`COUNTS`, ``base_failed`` and ``kept``; columns of these names are replaced.
+def judge(measured: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang") -> DataFrame:
+    """``measured`` (from :func:`measure`) with ``base_failed`` and ``kept``; columns of these names are replaced.
 
     ``base_failed``: fewer than ten words, or over a fifth of the words in repeated windows. Such documents are not
     kept. Others are kept unless a share is above its cutoff from :func:`certified_cutoffs`; a stratum
-    without labelled documents has no cutoffs. Every row of ``docs`` is returned once.
+    without labelled documents has no cutoffs. Every row is returned once.
     """
-    cutoffs = certified_cutoffs(docs, labels, stratum_col, id_col, text_col)
-    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), *(F.col(name).alias(f"_{name}") for name in RULES))
-    read = None if keep is None else list(dict.fromkeys([*keep, stratum_col]))
-    measured = measure(docs, text_col, read).drop("base_failed", "kept")
-    columns = [name for name in measured.columns if keep is None or name in keep or name in COUNTS]
+    limits = cutoffs.select(F.col("stratum").alias("_stratum"), *(F.col(name).alias(f"_{name}") for name in RULES))
+    rows = measured.drop("base_failed", "kept")
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    above = [F.coalesce(_share(name) > F.col(f"_{name}"), F.lit(False)) for name in RULES]
     rejected = base
-    for rule in above:
-        rejected = rejected | rule
-    joined = measured.join(cutoffs, F.col(stratum_col).eqNullSafe(F.col("_stratum")), "left")
-    return joined.select(*columns, base.alias("base_failed"), (~rejected).alias("kept"))
+    for name in RULES:
+        rejected = rejected | F.coalesce(_share(name) > F.col(f"_{name}"), F.lit(False))
+    joined = rows.join(limits, F.col(stratum_col).eqNullSafe(F.col("_stratum")), "left")
+    return joined.select(*rows.columns, base.alias("base_failed"), (~rejected).alias("kept"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from markbook.llm.byte_bpe import decode_ids, encode_texts
 from markbook.llm.mixing import plan_copies
 from markbook.llm.near_duplicates import near_duplicates
+from markbook.llm.personal_data import KINDS, find_personal_data
 from markbook.llm.quality_rules import certified_cutoffs, judge, measure
 from markbook.llm.sharding import shuffle_into_shards
 from markbook.llm.token_files import read_token_files, write_token_files
@@ -49,6 +50,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document; see :func:`find_personal_data`."""
+    names = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: str) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", names[span["kind"]], span["start"], span["end"]))
+        return F.array_join(texts, ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    return find_personal_data(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)),
+        _sha256(listed("base")).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document in a reproducible shuffle over 16 shards of equal row counts."""
     text = F.coalesce("text", F.lit("")).cast("binary")

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm.byte_bpe import decode_ids, encode_texts
+from markbook.llm.byte_bpe import encode_texts
 from markbook.llm.mixing import plan_copies
 from markbook.llm.near_duplicates import near_duplicates
+from markbook.llm.neighbours import nearest
 from markbook.llm.personal_data import KINDS, find_personal_data
 from markbook.llm.quality_rules import certified_cutoffs, judge, measure
 from markbook.llm.sharding import shuffle_into_shards
@@ -30,11 +31,12 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     """Token count and digests of every document's byte-pair encoding and of the text decoded from it."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ids = F.col("ids")
-    return encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return encode_texts(docs, ranks, decoded_col="decoded").select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(",", ids.cast("array<string>"))).alias("ids_sha256"),
-        _sha256(decode_ids(ids, ranks)).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
 
 
@@ -95,3 +97,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix takes whose sources follow target weights."""
     planned = plan_copies(_table(spark, folder, "documents").select("doc_id", "text", "source"))
     return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all vectors for every twentieth one; see :func:`nearest`."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))

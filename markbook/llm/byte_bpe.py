@@ -27,9 +27,9 @@ from markbook.llm.rows import add_columns
 #: Contractions, words, numbers and other signs, each with the blank before it, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The pattern always starts a new match at a blank before one of these signs.
-_CUT = re.compile(" (?=[!-~¡-ɏ])")
+_CUT = re.compile("(?= [!-~¡-ɏ])")
 #: Entries that each of a worker's memories holds before it starts anew, and the longest text remembered.
-REMEMBERED, LONGEST = 600_000, 48
+REMEMBERED, LONGEST = 300_000, 48
 
 
 class BytePairCoder:
@@ -41,7 +41,8 @@ class BytePairCoder:
         self._split = regex.compile(pattern)
         self._cut = _CUT if pattern == PATTERN else None
         self._fits: dict[tuple[int, int], bool] = {}
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
+        self._packed = {rank: np.int32(rank).tobytes() for rank in ranks.values()}
         #: The two tokens whose union a token was last, none for a single byte.
         self._halves: dict[int, tuple[int, int] | None] = {}
         for token, rank in ranks.items():
@@ -53,36 +54,56 @@ class BytePairCoder:
         # makes, not even from their own bytes, stand only for a whole piece and are left out here.
         self._tokens = ahocorasick.Automaton()
         self._shorter: dict[int, int | None] = {}
-        for rank in self._halves:
-            token = self._bytes[rank]
-            starts = (ranks.get(token[:n]) for n in range(len(token) - 1, 0, -1))
-            self._tokens.add_word(token.decode("latin-1"), rank)
-            self._shorter[rank] = next((start for start in starts if start in self._halves), None)
-        self._tokens.make_automaton()
+        #: The longest token that each path in the automaton has passed.
+        self._passed: dict[str, int] = {}
+        for rank in sorted(self._halves, key=lambda rank: len(self._bytes[rank])):
+            text, longest = self._bytes[rank].decode("latin-1"), None
+            for n in range(1, len(text)):
+                longest = self._passed.setdefault(text[:n], longest)
+            self._shorter[rank], self._passed[text] = longest, rank
+            self._tokens.add_word(text, rank)
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._reach = max(map(len, ranks))
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``; each match of the pattern is encoded on its own."""
+        return self.encode_batch([text])[0].tolist()
+
+    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. Parts between blanks that the texts share are encoded once."""
+        parts = [self._parts(text) for text in texts]
+        known = self._known
+        if len(known) > REMEMBERED:  # what this batch uses outlives the change of generations
+            wanted = set().union(*parts)
+            known = self._known = {part: ids for part, ids in known.items() if part in wanted}
+        long = []
+        for own in parts:
+            for part in own:
+                if part not in known:
+                    known[part] = self._coded(part)
+                    if len(part) > LONGEST:
+                        long.append(part)
+        rows = [np.frombuffer(b"".join([known[part] for part in own]), np.int32) for own in parts]
+        for part in set(long):
+            del known[part]
+        return rows
+
+    def _coded(self, part: str) -> bytes:
+        """The ids of a part as 32-bit integers; its matches are remembered too where it has several."""
+        if part[1:].isalpha() and part[0] == " ":
+            return b"".join(map(self._packed.__getitem__, self._piece(part.encode())))
         known, ids = self._known, []
-        parts = self._cut.split(text) if self._cut else [text]
-        for place, part in enumerate(parts):
-            key = " " + part if place else part
-            found = known.get(key)
-            if found is None:
-                found = []
-                for piece in self._split.findall(key):
-                    found += known.get(piece) or self._remember(piece, self._piece(piece.encode()))
-                self._remember(key, found)
-            ids += found
-        return ids
-
-    def _remember(self, text: str, ids: list[int]) -> list[int]:
-        if len(text) <= LONGEST:
-            if len(self._known) >= REMEMBERED:
-                self._known.clear()
-            self._known[text] = ids
-        return ids
+        for piece in self._split.findall(part):
+            if (found := known.get(piece)) is None:
+                found = b"".join(map(self._packed.__getitem__, self._piece(piece.encode())))
+                if len(piece) <= LONGEST:
+                    known[piece] = found
+            ids.append(found)
+        return b"".join(ids)
+
+    def _parts(self, text: str) -> list[str]:
+        """``text`` cut before blanks, where a match always starts."""
+        return self._cut.split(text) if self._cut else [text]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -94,22 +115,27 @@ class BytePairCoder:
             return [self._ranks[piece]]
         text, size = piece.decode("latin-1"), len(piece)
         dead = bytearray(size + 1)
-        longest, lengths, shorter, fits, beside = self._tokens.iter_long, self._lengths, self._shorter, self._fits, self._beside
+        longest, passed, lengths, shorter, fits, beside = self._tokens.longest_prefix, self._passed, self._lengths, self._shorter, self._fits, self._beside
         reach = self._reach  # the automaton reads all that it is given
         found: list[int] = []
         last = None
         at = 0
-        token: int | None = next(longest(text[:reach]))[1]
+        token: int | None = passed[text[: longest(text[:reach])]]
         while at < size:
             while token is not None:
                 end = at + lengths[token]
-                if not dead[end] and (last is None or (fits[last, token] if (last, token) in fits else beside(last, token))):
-                    break
+                if not dead[end]:
+                    if last is None:
+                        break
+                    if (fit := fits.get((last, token))) is None:
+                        fit = beside(last, token)
+                    if fit:
+                        break
                 token = shorter[token]
             if token is not None:
                 found.append(token)
                 last, at = token, end
-                token = next(longest(text[at : at + reach]))[1] if at < size else None
+                token = passed[text[at : at + longest(text[at : at + reach])]] if at < size else None
             else:
                 dead[at] = 1
                 back = found.pop()
@@ -118,7 +144,7 @@ class BytePairCoder:
         return found
 
     def _beside(self, left: int, right: int) -> bool:
-        if len(self._fits) >= 4 * REMEMBERED:
+        if len(self._fits) >= 2 * REMEMBERED:
             self._fits.clear()
         known = self._fits[left, right] = self._apart(left, right)
         return known
@@ -170,19 +196,25 @@ def _token_bytes(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
-def encode_texts(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(
+    df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """``df`` with the token ids of each whole text in ``ids_col``, an array of int; a null text has none.
 
-    A column named like ``ids_col`` is replaced. ``ranks_path`` must be readable in
+    With ``decoded_col``, the bytes that the ids decode to are added in the same pass, as
+    a proof of the round trip. Columns of the new names are replaced. ``ranks_path`` must be readable in
     every worker. Memory does not grow with the table: what a worker remembers is bounded.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encode = coder(ranks_path).encode
-        rows = [np.array(encode(text or ""), np.int32) for text in texts.to_pylist()]
-        return [_lists(rows, pa.int32())]
+        rows = coder(ranks_path).encode_batch([text or "" for text in texts.to_pylist()])
+        offsets = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+        ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rows)))
+        decode = coder(ranks_path).decode
+        return [ids, pa.array([decode(row.tolist()) for row in rows], pa.binary())] if decoded_col else [ids]
 
-    return add_columns(df, text_col, compute, f"`{ids_col}` array<int>")
+    fields = f"`{ids_col}` array<int>" + (f", `{decoded_col}` binary" if decoded_col else "")
+    return add_columns(df, text_col, compute, fields, slice_bytes=1 << 20)
 
 
 def decode_ids(ids: Column, ranks_path: str) -> Column:
@@ -191,11 +223,7 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
         token = _token_bytes(ranks_path).__getitem__
-        return pa.array([None if row is None else b"".join(map(token, row)) for row in column.to_pylist()], pa.binary())
+        rows = (row.values for row in column)  # one at a time: numbers take much more room as Python objects
+        return pa.array([None if row is None else b"".join(map(token, row.to_pylist())) for row in rows], pa.binary())
 
     return decoded(ids)
-
-
-def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)]), kind))

@@ -24,7 +24,18 @@ def pct_ratio(score: Column | str, max_points: Column | str) -> Column:
 def round_half_up(c: Column | str, scale: int = 2) -> Column:
     """Round half up to ``scale`` places.
 
-    The value is first cast to six places (half up), which absorbs the error of
+    The value is first cast to twelve places (half up), which absorbs the error of
     a truncated repeating fraction just below a tie, then rounded.
     """
-    return F.round(_col(c).cast("decimal(38,6)"), scale)
+    return F.round(_col(c).cast("decimal(38,12)"), scale)
+
+
+def mean_half_up(values: Column | str) -> Column:
+    """The mean of an amount with two places over a group, rounded half up (away from zero) once; null without values.
+
+    The sum in cents and the count are whole numbers, so no digit is lost however many rows a group has.
+    """
+    cents = (F.sum(_col(values)) * F.lit(100)).cast("decimal(20,0)")
+    count = F.count(_col(values)).cast("decimal(19,0)")
+    halves = F.floor((F.abs(cents) * F.lit(2) + count) / F.when(count > 0, count * F.lit(2)))
+    return (F.when(cents < 0, -halves).otherwise(halves) / F.lit(100)).cast("decimal(38,2)")

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.text import ci, id_text
-from markbook.sources.book import Book
+from markbook.session import new_folder
+from markbook.sources.book import Book, table_path
 from markbook.sources.schema import BOOK_TABLES, PRIMARY_KEY, SCHEMAS, TEXT_LIMITS, UNIQUE_KEYS, required_columns
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "detail"]
@@ -316,8 +317,17 @@ def weight_totals(book: Book) -> DataFrame:
     )
 
 
-def require_weights_100(book: Book, course_ids: DataFrame | None = None, sample: int = 20) -> None:
-    """Raise, naming the failing courses, when any course in scope fails the exact-100 gate.
+def refused_courses(book: Book) -> DataFrame:
+    """``course_id`` and ``rule`` of every course that the exact-100 gate refuses."""
+    return weight_totals(book).where("status <> 'ok'").select("course_id", F.col("status").alias("rule"))
+
+
+#: Failing courses that an error names itself; a longer list is written as a table that the error names.
+NAMED_COURSES = 1000
+
+
+def require_weights_100(book: Book, course_ids: DataFrame | None = None) -> None:
+    """Raise, naming every failing course, when any course in scope fails the exact-100 gate.
 
     ``course_ids`` (a one-column DataFrame) limits the scope; an id unknown to
     ``courses`` counts as having no categories.
@@ -328,9 +338,15 @@ def require_weights_100(book: Book, course_ids: DataFrame | None = None, sample:
         totals = scope.join(totals, "course_id", "left").select(
             "course_id", F.coalesce("status", F.lit("no_categories")).alias("status")
         )
-    failing = totals.where(F.col("status") != "ok").limit(sample).collect()
-    if failing:
-        raise IntegrityError("courses fail the exact-100 weight gate", [tuple(r) for r in failing])
+    failing = totals.where(F.col("status") != "ok").select("course_id", "status")
+    named = failing.limit(NAMED_COURSES + 1).collect()
+    if len(named) > NAMED_COURSES:
+        path = table_path(new_folder(failing.sparkSession, "refused-courses"), "refused_courses")
+        failing.write.parquet(path)
+        count = failing.sparkSession.read.parquet(path).count()
+        raise IntegrityError(f"{count} courses fail the exact-100 weight gate; all are listed in {path}", [])
+    if named:
+        raise IntegrityError("courses fail the exact-100 weight gate", [tuple(r) for r in named])
 
 
 def course_totals_above_100(categories: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.numeric import pct_ratio, round_half_up
+from markbook.functions.numeric import mean_half_up, pct_ratio, round_half_up
 from markbook.sources.book import Book, unique_scores
 
 GRADE = "decimal(10,2)"
@@ -178,7 +178,7 @@ def course_grade_summary(book: Book) -> DataFrame:
     grades = final_grades(book)
     return grades.groupBy("course_id").agg(
         F.count(F.lit(1)).alias("graded_students"),
-        round_half_up(F.avg("final_grade")).cast(GRADE).alias("mean_grade"),
+        mean_half_up("final_grade").cast(GRADE).alias("mean_grade"),
         F.min("final_grade").alias("min_grade"),
         F.max("final_grade").alias("max_grade"),
     )

@@ -68,9 +68,12 @@ def require_valid_book(spark: SparkSession, folder: str, sample: int = 20) -> No
     checks.require_valid(read_book(spark, folder), sample)
 
 
-def weight_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per course: category count, weight total and gate status."""
-    return checks.weight_totals(read_book(spark, folder))
+def weight_totals(spark: SparkSession, folder: str, required: bool = False) -> DataFrame:
+    """Per course: category count, weight total and gate status; with ``required``, raise if any course fails, naming all."""
+    book = read_book(spark, folder)
+    if required:
+        checks.require_weights_100(book)
+    return checks.weight_totals(book)
 
 
 def check_weight_insert(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.operators import grades
+from markbook.operators import checks, grades
+from markbook.plans.output import output_folder
 from markbook.sources.book import read_book
+from markbook.sources.store import write_table
 
 
-def final_grades(spark: SparkSession, folder: str) -> DataFrame:
+def final_grades(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Weighted final grade per (course, student) of every course passing the weight gate.
 
-    Courses refused by the gate are reported by :func:`markbook.plans.checking.weight_totals`.
+    Writes ``refused_courses`` (each refused course with its rule) under ``out``.
     """
-    return grades.final_grades(read_book(spark, folder))
+    book = read_book(spark, folder)
+    write_table(checks.refused_courses(book), output_folder(spark, out, "final_grades"), "refused_courses")
+    return grades.final_grades(book)
 
 
-def final_grades_drop_lowest(spark: SparkSession, folder: str) -> DataFrame:
-    """Weighted final grade after dropping the lowest score of each category."""
-    return grades.final_grades_drop_lowest(read_book(spark, folder))
+def final_grades_drop_lowest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Weighted final grade after dropping the lowest score of each category; refused courses as in :func:`final_grades`."""
+    book = read_book(spark, folder)
+    write_table(checks.refused_courses(book), output_folder(spark, out, "final_grades_drop_lowest"), "refused_courses")
+    return grades.final_grades_drop_lowest(book)
 
 
 def category_averages(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,8 +36,8 @@ t AS (
 ),
 fg AS (
     SELECT t.course_id, t.student_id, st.first_name, st.last_name,
-           round(raw::DECIMAL(18, 6), 2)::DECIMAL(10, 2) AS final_grade,
-           round(raw_drop::DECIMAL(18, 6), 2)::DECIMAL(10, 2) AS final_grade_with_drop
+           round(raw::DECIMAL(28, 10), 2)::DECIMAL(10, 2) AS final_grade,
+           round(raw_drop::DECIMAL(28, 10), 2)::DECIMAL(10, 2) AS final_grade_with_drop
     FROM t JOIN students AS st USING (student_id)
 )
 SELECT course_id, student_id, category_id, avg_pct AS category_average FROM c

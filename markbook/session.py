@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,21 +34,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, streaming checkpoints and outputs
-    under it. When it is unset and Spark runs in local mode (one machine), a new
-    folder is made and set; on a cluster an unset folder is an error, since a
-    machine-local folder is not visible to every executor.
+    under it. Where it is unset, a new folder under the session's warehouse is
+    set, since every executor sees the warehouse, whatever the master.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="markbook-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not configured:
+        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"_work-{uuid.uuid4().hex}")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -15,17 +15,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def child_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of the sub-folders of ``path`` (empty when it does not exist)."""
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything in ``path`` (none when it does not exist)."""
     fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isDirectory())
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Make a folder, with those above it; one step, seen by all readers or none."""
+    fs, jpath = _fs(spark, path)
+    if not fs.mkdirs(jpath):
+        raise OSError(f"cannot make {path}")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -2,9 +2,9 @@
 
 The feed is read with ``readStream`` and its declared schema. Each micro-batch
 is validated against the static assignments and enrollments inside
-``foreachBatch`` and written to ``batch=<id>`` folders with overwrite, so a
-batch replayed after a restart replaces its own output: together with the
-checkpointed offsets nothing is lost or applied twice.
+``foreachBatch`` and written once, with a record of its own when the write has
+finished. A batch replayed after a restart is skipped if it has one: together with
+the checkpointed offsets nothing is lost or applied twice.
 
 The winner of a (student, assignment) pair is the valid submission with the
 latest ``submitted_at`` (then the larger ``submission_id``): a maximum of a
@@ -26,7 +26,7 @@ from markbook.operators.changes import check_submissions
 from markbook.plans.output import output_folder, persist
 from markbook.sources.book import Book, read_book, read_table, table_path, unique_scores
 from markbook.sources.schema import SCHEMAS
-from markbook.sources.paths import child_dirs, committed, is_file
+from markbook.sources.paths import child_names, is_file, make_dir
 from markbook.sources.store import write_table
 
 PAIR = ["student_id", "assignment_id"]
@@ -48,44 +48,46 @@ def submission_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _batch_root(root: str, part: str, batch_id: int) -> str:
-    return os.path.join(root, part, f"batch={batch_id}")
+def _records(root: str, part: str) -> str:
+    return os.path.join(root, "_finished", part)
 
 
-def _committed_attempt(spark: SparkSession, root: str, part: str, batch_id: int) -> str | None:
-    """The first finished write of a batch, or None when no attempt finished."""
-    for attempt in child_dirs(spark, _batch_root(root, part, batch_id)):
-        if committed(spark, attempt):
-            return attempt
-    return None
+def _attempts(spark: SparkSession, root: str, part: str) -> dict[int, str]:
+    """The folder of every finished batch, by batch id, as its record names it."""
+    found = {}
+    for record in child_names(spark, _records(root, part)):
+        batch_id, attempt = record.split("_")
+        found.setdefault(int(batch_id), os.path.join(root, part, f"batch={batch_id}", f"attempt={attempt}"))
+    return found
 
 
 def _write_batch(df: DataFrame, root: str, part: str, batch_id: int) -> None:
     """Write one micro-batch's output once: a replayed batch whose write finished is skipped.
 
-    Each attempt writes to its own ``attempt=<uuid>`` folder, so an attempt cut
-    short by a failure is never overwritten or read; readers take the first
-    finished attempt of every batch, and a batch's content is the same in every
-    attempt because it is computed from the same checkpointed offsets.
+    Each attempt writes to its own ``attempt=<uuid>`` folder and leaves a record named after batch and attempt when it has
+    finished. An attempt cut short by a failure has no record, so it is never read or overwritten; a
+    batch's content is the same in every attempt because it is computed from the same
+    checkpointed offsets. Nothing depends on the markers that Hadoop's committers may or may not leave.
     """
     spark = df.sparkSession
-    if _committed_attempt(spark, root, part, batch_id) is not None:
+    if batch_id in _attempts(spark, root, part):
         return
-    df.write.parquet(os.path.join(_batch_root(root, part, batch_id), f"attempt={uuid.uuid4().hex}"))
+    attempt = uuid.uuid4().hex
+    df.write.parquet(os.path.join(root, part, f"batch={batch_id}", f"attempt={attempt}"))
+    make_dir(spark, os.path.join(_records(root, part), f"{batch_id}_{attempt}"))
 
 
-def _finished_batches(spark: SparkSession, root: str, part: str) -> list[str]:
-    paths = []
-    for batch in child_dirs(spark, os.path.join(root, part)):
-        attempt = next((a for a in child_dirs(spark, batch) if committed(spark, a)), None)
-        if attempt is not None:
-            paths.append(attempt)
-    return paths
+def _require_finished(spark: SparkSession, root: str, query: str, parts: tuple[str, ...]) -> None:
+    """Raise when the stream's checkpoint has passed a batch whose output has no record."""
+    passed = {int(name) for name in child_names(spark, os.path.join(root, "_checkpoints", query, "commits")) if name.isdigit()}
+    for part in parts:
+        if missing := passed - set(_attempts(spark, root, part)):
+            raise RuntimeError(f"{part} of batches {sorted(missing)} under {root} were never finished, but the stream has passed them")
 
 
 def _read_parts(spark: SparkSession, root: str, part: str, schema) -> DataFrame:
     """Every finished batch written under ``root/part``."""
-    paths = _finished_batches(spark, root, part)
+    paths = list(_attempts(spark, root, part).values())
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -93,7 +95,7 @@ def _read_parts(spark: SparkSession, root: str, part: str, schema) -> DataFrame:
 
 def _read_versions(spark: SparkSession, root: str, part: str) -> DataFrame:
     """Every finished batch written under ``root/part``, with its batch id as ``version``."""
-    paths = _finished_batches(spark, root, part)
+    paths = list(_attempts(spark, root, part).values())
     base = os.path.join(root, part)
     return (
         spark.read.option("basePath", base).parquet(*paths)
@@ -165,10 +167,9 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _start(stream: DataFrame, root: str, name: str, handler, output_mode: str = "append"):
+def _start(stream: DataFrame, root: str, name: str, handler):
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", os.path.join(root, "_checkpoints", name))
+        stream.writeStream.option("checkpointLocation", os.path.join(root, "_checkpoints", name))
         .foreachBatch(handler)
         .trigger(availableNow=True)
         .start()
@@ -192,6 +193,7 @@ def _merge_stream(spark: SparkSession, folder: str, root: str, on_batch=None) ->
             on_batch(batch_id)
 
     _run(_start(submission_stream(spark, folder), root, "merge", handle))
+    _require_finished(spark, root, "merge", ("winners", "quarantine"))
 
 
 def merge_score_submissions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -219,44 +221,31 @@ def _versioned_latest(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(latest, [*keys, "version"], "left_semi").drop("version")
 
 
-def _live_table(spark: SparkSession, folder: str, out: str | None, label: str, compute, keys: list[str],
-                touched) -> DataFrame:
+def _live_table(spark: SparkSession, folder: str, out: str | None, label: str, compute, keys: list[str], reach: str) -> DataFrame:
     """Keep a table current over the stream: a full version first, then one version per batch for touched keys.
 
-    ``compute(book)`` builds the table from a book; ``touched(winners)`` gives
-    the key filter (a DataFrame of key columns) a batch can change.
+    ``compute(book)`` builds the table from a book. A batch can change the rows of ``keys`` that its winners
+    touch, and those depend on all scores of the same ``reach`` (a column of scores): only these are merged.
     """
     root = output_folder(spark, out, label)
     book = read_book(spark, folder)
     _write_batch(compute(book), root, "table", -1)
+    courses = book.assignments.select("assignment_id", "course_id").dropDuplicates(["assignment_id"])
 
     def refresh(batch_id: int) -> None:
-        batch = spark.read.schema(_WINNER_PARTS).parquet(_committed_attempt(spark, root, "winners", batch_id))
-        everything = winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS))
-        merged = merged_scores(book.scores, everything, numbered=False)
-        scope = touched(winners_of(batch), book)
-        changed = compute(book.with_tables(scores=merged), scope)
-        _write_batch(changed, root, "table", batch_id)
+        batch = spark.read.schema(_WINNER_PARTS).parquet(_attempts(spark, root, "winners")[batch_id])
+        touched = batch.select(*PAIR).join(courses, "assignment_id").select(*keys).distinct()
+        within = touched.select(reach).distinct()
+        parts = _read_parts(spark, root, "winners", _WINNER_PARTS).join(within, reach, "left_semi")
+        stored = book.scores.join(within, reach, "left_semi")
+        merged = merged_scores(stored, winners_of(parts), numbered=False)
+        _write_batch(compute(book.with_tables(scores=merged)).join(touched, keys, "left_semi"), root, "table", batch_id)
 
     _merge_stream(spark, folder, root, on_batch=refresh)
+    _require_finished(spark, root, "merge", ("table",))
     return _versioned_latest(_read_versions(spark, root, "table"), keys)
 
 
-def _grades_scope(winners: DataFrame, book: Book) -> DataFrame:
-    courses = book.assignments.select("assignment_id", "course_id").dropDuplicates(["assignment_id"])
-    return winners.select("student_id", "assignment_id").join(courses, "assignment_id").select(
-        "course_id", "student_id"
-    ).dropDuplicates()
-
-
-def _grades(book: Book, scope: DataFrame | None = None) -> DataFrame:
-    if scope is not None:
-        book = book.with_tables(scores=book.scores.join(scope.select("student_id").dropDuplicates(), "student_id",
-                                                        "left_semi"))
-        return grades.final_grades(book).join(scope, ["course_id", "student_id"], "left_semi")
-    return grades.final_grades(book)
-
-
 def live_final_grades(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Weighted final grades kept current while submissions stream in.
 
@@ -266,46 +255,36 @@ def live_final_grades(spark: SparkSession, folder: str, out: str | None = None)
     version of every pair, which after the stream equals a full regrade of the
     merged book.
     """
-    return _live_table(spark, folder, out, "live_final_grades", _grades, ["course_id", "student_id"], _grades_scope)
-
-
-def _stats_scope(winners: DataFrame, book: Book) -> DataFrame:
-    return winners.select("assignment_id").dropDuplicates()
-
-
-def _stats(book: Book, scope: DataFrame | None = None) -> DataFrame:
-    if scope is not None:
-        book = book.with_tables(scores=book.scores.join(scope, "assignment_id", "left_semi"))
-    return reports.assignment_stats(book)
+    return _live_table(spark, folder, out, "live_final_grades", grades.final_grades, ["course_id", "student_id"], "student_id")
 
 
 def rolling_assignment_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Assignment statistics kept current over the submission stream (regrading touched assignments)."""
-    return _live_table(spark, folder, out, "rolling_assignment_stats", _stats, ["assignment_id"], _stats_scope)
+    return _live_table(spark, folder, out, "rolling_assignment_stats", reports.assignment_stats, ["assignment_id"], "assignment_id")
 
 
 def daily_submission_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Submissions and distinct students per course per UTC day of submission, late rows included.
 
-    A stateful streaming aggregation keeps, per (course, day, student), the set
-    of that student's submission ids (bounded by one student's submissions in
-    one course on one day), so resent copies count once. No watermark drops
-    state: a row arriving weeks late still counts in its day. Updated keys are
-    written per batch; the table is the latest row of every key.
+    Each batch writes its distinct submissions, and copies and students are counted once when the
+    table is made, so the stream keeps no state and a row that arrives weeks late still counts in its day.
     """
     root = output_folder(spark, out, "daily_submission_counts")
-    stream = submission_stream(spark, folder)
-    per_student = stream.groupBy(
-        "course_id", F.window("submitted_at", "1 day").start.alias("window_start"), "student_id"
-    ).agg(F.collect_set("submission_id").alias("ids"))
+    day = F.window("submitted_at", "1 day").start.alias("window_start")
+    received = submission_stream(spark, folder).select("course_id", day, "student_id", "submission_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, root, "state", batch_id)
-
-    _run(_start(per_student, root, "daily", handle, output_mode="update"))
-    state = _versioned_latest(_read_versions(spark, root, "state"), ["course_id", "window_start", "student_id"])
-    counts = state.groupBy("course_id", "window_start").agg(
-        F.sum(F.size("ids")).cast("bigint").alias("submissions"),
+        _write_batch(batch.distinct(), root, "received", batch_id)
+
+    _run(_start(received, root, "daily", handle))
+    _require_finished(spark, root, "daily", ("received",))
+    once = _read_parts(spark, root, "received", _RECEIVED).distinct()
+    per_student = once.groupBy("course_id", "window_start", "student_id").agg(F.count("submission_id").alias("n"))
+    counts = per_student.groupBy("course_id", "window_start").agg(
+        F.sum("n").cast("bigint").alias("submissions"),
         F.count(F.lit(1)).cast("bigint").alias("students"),
     )
     return persist(spark, counts, _run_folder(root), "daily_counts")
+
+
+_RECEIVED = "course_id bigint, window_start timestamp, student_id bigint, submission_id bigint"

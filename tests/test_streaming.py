@@ -58,3 +58,38 @@ def test_restart_equals_one_pass(spark, sf0001, name):
         shutil.copy(os.path.join(sf0001, f"{name_}.parquet"), flat)
     shutil.copy(os.path.join(sf0001, "score_submissions.parquet"), flat)
     same_rows(resumed, flat, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_markers_of_committers_do_not_matter(spark, sf0001, name):
+    """Hadoop may be set to leave no ``_SUCCESS`` files."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        same_rows(JOBS[name](spark, sf0001, out=new_folder(spark, "test-unmarked")), sf0001, reference_sql(name))
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_stop_within_a_batch_loses_and_repeats_nothing(spark, sf0001, monkeypatch):
+    """The first run stops after a batch's winners are written and before its quarantine is."""
+    out = new_folder(spark, "test-stopped")
+    write = submissions._write_batch
+
+    def stopping(df, root, part, batch_id):
+        if part == "quarantine":
+            raise RuntimeError("stopped by the test")
+        write(df, root, part, batch_id)
+
+    monkeypatch.setattr(submissions, "_write_batch", stopping)
+    with pytest.raises(Exception, match="stopped by the test"):
+        submissions.merge_score_submissions(spark, sf0001, out=out)
+    monkeypatch.undo()
+    same_rows(submissions.merge_score_submissions(spark, sf0001, out=out), sf0001, reference_sql("merge_score_submissions"))
+
+
+def test_missing_record_of_a_passed_batch_is_an_error(spark, sf0001, monkeypatch):
+    out = new_folder(spark, "test-unrecorded")
+    monkeypatch.setattr(submissions, "make_dir", lambda *_: None)
+    with pytest.raises(RuntimeError, match="never finished"):
+        submissions.merge_score_submissions(spark, sf0001, out=out)

@@ -150,6 +150,39 @@ def append_new_assignments(book: Book, requests: DataFrame) -> Change:
     return Change(rows, table, refused)
 
 
+# ---------------------------------------------------------------------------
+# Students
+# ---------------------------------------------------------------------------
+
+
+def append_students(students: DataFrame, requests: DataFrame) -> Change:
+    """Validated append of students (``request_id``, names and email), taken in ``request_id`` order.
+
+    Names and email must be present and within their limits, and the email, ignoring case and accents, be that of
+    no stored student and no earlier accepted request.
+    """
+    limits = {"first_name": 50, "last_name": 50, "email": 100}
+    stored = students.select(ci("email").alias("_email"))
+    checked = requests.dropDuplicates(["request_id"]).withColumn("_email", ci("email"))
+    checked = checked.join(_flag(stored, ["_email"], "_used"), "_email", "left").withColumn(
+        "rules",
+        _rules(
+            *((F.col(c).isNull(), f"nn_students_{c}") for c in limits),
+            *((F.char_length(c) > most, f"type_students_{c}") for c, most in limits.items()),
+            (_present("_used"), "uq_student_email"),
+        ),
+    )
+    candidates = checked.where(F.size("rules") == 0)
+    first = candidates.groupBy("_email").agg(F.min("request_id").alias("request_id")).select("request_id")
+    repeats = candidates.join(first, "request_id", "left_anti").withColumn("rules", F.array(F.lit("uq_student_email")))
+    accepted = candidates.join(first, "request_id", "left_semi").select("request_id", *limits)
+    rows = sequence_ids(accepted, ["request_id"], max_id(students, "student_id"), "student_id").select(
+        "student_id", "request_id", *limits
+    )
+    refused = checked.where(F.size("rules") > 0).select("request_id", "rules").unionByName(repeats.select("request_id", "rules"))
+    return Change(rows, students.unionByName(rows.drop("request_id")), _refusals(refused, "students", "request_id"))
+
+
 # ---------------------------------------------------------------------------
 # Enrollment and category requests
 # ---------------------------------------------------------------------------
@@ -301,6 +334,37 @@ def add_scores(book: Book, submissions: DataFrame) -> Change:
 # ---------------------------------------------------------------------------
 
 
+def update_scores(scores: DataFrame, assignments: DataFrame, submissions: DataFrame) -> Change:
+    """Set recorded scores from submissions; no score row is added or removed.
+
+    A submission hits the scores of its student, assignment and course. Of those not refused, the latest
+    by (submitted_at, submission_id) stands. Refusals are reported only for submissions that hit a row.
+    """
+    target = ["student_id", "assignment_id", "course_id"]
+    caps = assignments.groupBy("assignment_id", "course_id").agg(F.max("max_points").alias("_cap"))
+    hitting = submissions.dropDuplicates(["submission_id"]).join(scores.select(*target).distinct(), target, "left_semi")
+    checked = hitting.join(caps.withColumn("_known", F.lit(True)), ["assignment_id", "course_id"], "left").withColumn(
+        "rules",
+        _rules(
+            (~_present("_known"), "score_course_mismatch"),
+            (F.col("score").isNull(), "nn_scores_score"),
+            (F.col("score") < 0, "chk_score_nonnegative"),
+            (F.col("score") > F.col("_cap"), "score_above_max"),
+        ),
+    )
+    last = F.max(F.struct("submitted_at", "submission_id", "score")).alias("_last")
+    standing = checked.where(F.size("rules") == 0).groupBy(*target).agg(last).select(
+        *target, F.col("_last.score").alias("new_score"), F.col("_last.submission_id").alias("submission_id")
+    )
+    changed = scores.join(standing, target, "left")
+    rows = unique_scores(changed.where(F.col("submission_id").isNotNull())).select(
+        "score_id", "assignment_id", "student_id", "course_id", F.col("score").alias("old_score"), "new_score", "submission_id"
+    )
+    table = changed.withColumn("score", F.when(F.col("submission_id").isNull(), F.col("score")).otherwise(F.col("new_score")))
+    refused = _refusals(checked.where(F.size("rules") > 0), "score_submissions", "submission_id")
+    return Change(rows, table.select(*SCHEMAS["scores"].names), refused)
+
+
 def _points(value: str | float) -> Column:
     return F.lit(str(value)).cast("decimal(7,2)")
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.numeric import mean_half_up, pct_ratio, round_half_up
-from markbook.sources.book import Book, unique_scores
+from markbook.sources.book import Book, unique_scores, within
 
 GRADE = "decimal(10,2)"
 
@@ -160,6 +160,45 @@ def grade_comparison(book: Book) -> DataFrame:
     )
 
 
+def grade_statement(book: Book) -> DataFrame:
+    """What each category adds to each final grade: one row per graded (course, student) and category.
+
+    Lists every category of the course, scored or not, and any other category that the student's scores in the
+    course belong to. The contributions of a pair add up to its final grade.
+    """
+    keys = ["course_id", "student_id", "category_id"]
+    rows = scored_rows(book).join(weight_gate(book), "course_id", "left_semi").join(
+        book.students.select("student_id"), "student_id", "left_semi"
+    )
+    stats = rows.groupBy(*keys).agg(
+        F.count_distinct(F.when(F.col("pct").isNotNull(), F.col("assignment_id"))).alias("scored_assignments"),
+        _mean(F.sum("pct"), F.count("pct")).alias("_average"),
+    )
+    pairs = stats.select("course_id", "student_id").distinct()
+    of_course = pairs.join(book.categories.select("course_id", "category_id"), "course_id").select(*keys)
+    named = book.categories.select("category_id", "category_name", "weight_percentage")
+    listed = of_course.unionByName(stats.select(*keys)).distinct().join(named, "category_id")
+    part = F.col("_average") * F.col("weight_percentage") / F.lit(100)
+    return listed.join(stats, keys, "left").select(
+        *keys,
+        "category_name",
+        "weight_percentage",
+        F.coalesce("scored_assignments", F.lit(0)).cast("bigint").alias("scored_assignments"),
+        F.col("_average").cast("double").alias("category_average"),
+        F.coalesce(part.cast("double"), F.lit(0.0)).alias("contribution"),
+    )
+
+
+def reweighting_impact(book: Book, new_categories: DataFrame, courses: DataFrame) -> DataFrame:
+    """Final grades of ``courses`` before and after their categories get the weights of ``new_categories``."""
+    pair = ["course_id", "student_id"]
+    scope = within(book, courses=courses)
+    before = final_grades(scope).select(*pair, F.col("final_grade").alias("grade_before"))
+    after = final_grades(scope.with_tables(categories=new_categories)).select(*pair, F.col("final_grade").alias("grade_after"))
+    change = (F.col("grade_after") - F.col("grade_before")).cast(GRADE)
+    return after.join(before, pair, "left").select(*pair, "grade_before", "grade_after", change.alias("grade_change"))
+
+
 def graded_weight_share(book: Book) -> DataFrame:
     """Per graded (course, student), the weight share carrying a score: the ceiling of the grade."""
     stats = _category_stats(book).join(weight_gate(book), "course_id", "left_semi")

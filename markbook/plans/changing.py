@@ -109,3 +109,15 @@ def update_weights(spark: SparkSession, folder: str, out: str | None = None) ->
     change = changes.update_weights(read_table(spark, folder, "categories"),
                                     read_table(spark, folder, "weight_changes"))
     return commit_change(spark, change, out, "update_weights", "categories", "quarantine_weight_changes")
+
+
+def append_students(spark: SparkSession, students: DataFrame, requests: DataFrame, out: str | None = None) -> DataFrame:
+    """Validated append of requested students to the stored ones."""
+    change = changes.append_students(students, requests)
+    return commit_change(spark, change, out, "append_students", "students", "quarantine_students")
+
+
+def update_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Set recorded scores from the score submissions, creating no rows."""
+    tables = (read_table(spark, folder, name) for name in ("scores", "assignments", "score_submissions"))
+    return commit_change(spark, changes.update_scores(*tables), out, "update_scores", "scores", "quarantine_score_submissions")

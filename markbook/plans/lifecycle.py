@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.functions.ids import max_id, sequence_ids
+from markbook.functions.text import ci
 from markbook.operators import changes, checks, grades
 from markbook.operators.loading import load_summary, load_table, quarantine_rows
 from markbook.plans.output import output_folder, persist
@@ -90,3 +92,61 @@ def term_grade_run(spark: SparkSession, folder: str, out: str | None = None) ->
     book = book.with_tables(scores=persist(spark, bonus.table, target, "scores"))
 
     return grades.both_grades(book)
+
+
+def term_grade_run_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    """The new assignments and weight change sets that a term run refuses, with every rule each breaks.
+
+    The weight total of a change set is judged only if its rows are sound.
+    """
+    book = read_book(spark, folder)
+    added = changes.append_new_assignments(book, read_table(spark, folder, "new_assignments")).refused
+    weights = changes.apply_weight_changes(book.categories, read_table(spark, folder, "weight_changes")).refused
+    columns = ["table_name", "row_key", "rule"]
+    due_date = F.when(F.col("rule") == "invalid_due_date", "type_assignments_due_date").otherwise(F.col("rule"))
+    total = F.col("rule").isin("no_categories", "weights_not_100")
+    unsound = weights.where(~total).select("row_key").distinct()
+    judged = weights.where(~total).unionByName(weights.where(total).join(unsound, "row_key", "left_anti").select(*weights.columns))
+    return added.withColumn("rule", due_date).select(*columns).unionByName(judged.select(*columns)).distinct()
+
+
+def course_rollover(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Open next year's offering of every valid course, with its categories and assignments under new ids.
+
+    Writes ``courses``, ``categories`` and ``assignments`` (the admitted rows and the copies) and ``not_offered``, the courses whose
+    next offering exists. Returns one row per copied assignment.
+    """
+    target = output_folder(spark, out, "course_rollover")
+    raw = {name: read_table(spark, folder, name) for name in ("courses", "categories", "assignments")}
+    source: dict[str, DataFrame] = {}
+    for name, rows in raw.items():
+        source[name] = load_table(name, rows, source).table
+
+    offering = [ci("department").alias("_d"), ci("course_number").alias("_n"), ci("semester").alias("_s")]
+    existing = source["courses"].select(*offering, F.col("year").alias("_year"))
+    coming = source["courses"].withColumn("year", (F.col("year") + 1).cast("int")).select("*", *offering, F.col("year").alias("_year"))
+    key = ["_d", "_n", "_s", "_year"]
+    write_table(coming.join(existing, key, "left_semi").select("course_id", F.lit("uq_course_offering").alias("rule")), target, "not_offered")
+
+    def copied(name: str, rows: DataFrame, id_col: str) -> DataFrame:
+        """The rows under new ids, which also stay known as ``_<id_col>``."""
+        old = rows.withColumn(f"_{id_col}", F.col(id_col)).drop(id_col)
+        made = sequence_ids(old, [f"_{id_col}"], max_id(raw[name], id_col), id_col)
+        return persist(spark, made.select(*SCHEMAS[name].names, f"_{id_col}"), target, f"new_{name}")
+
+    courses = copied("courses", coming.join(existing, key, "left_anti").drop(*key), "course_id")
+    new_course = courses.select(F.col("_course_id").alias("course_id"), F.col("course_id").alias("_new_course"))
+
+    def moved(rows: DataFrame) -> DataFrame:
+        return rows.join(new_course, "course_id").withColumn("course_id", F.col("_new_course")).drop("_new_course")
+
+    categories = copied("categories", moved(source["categories"]), "category_id")
+    new_category = categories.select(F.col("_category_id").alias("category_id"), F.col("category_id").alias("_new_category"))
+    works = moved(source["assignments"]).join(new_category, "category_id").withColumn("category_id", F.col("_new_category"))
+    undated = works.drop("_new_category").withColumn("due_date", F.lit(None).cast("date"))
+    assignments = copied("assignments", undated, "assignment_id")
+    for name, new in (("courses", courses), ("categories", categories), ("assignments", assignments)):
+        write_table(source[name].unionByName(new.select(*SCHEMAS[name].names)), target, name)
+    return assignments.select(
+        "assignment_id", F.col("_assignment_id").alias("source_assignment_id"), "course_id", "category_id", "assignment_name", "max_points"
+    )

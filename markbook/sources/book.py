@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markbook.sources.schema import BOOK_TABLES, SCHEMAS
 
@@ -46,6 +48,37 @@ def read_book(spark: SparkSession, folder: str) -> Book:
     return Book(**{name: read_table(spark, folder, name) for name in BOOK_TABLES})
 
 
+Ids = Sequence[int] | DataFrame
+
+
+def _among(df: DataFrame, column: str, ids: Ids | None) -> DataFrame:
+    if ids is None:
+        return df
+    if isinstance(ids, DataFrame):
+        return df.join(ids.select(column).distinct(), column, "left_semi")
+    return df.where(F.col(column).isin(list(ids)))
+
+
+def within(book: Book, courses: Ids | None = None, students: Ids | None = None, assignments: Ids | None = None) -> Book:
+    """The part of a book that a report on the chosen courses, students and assignments needs; None means all.
+
+    Each choice is a list of ids or a table with the id column. Scores are cut down before any report
+    de-duplicates them, and belong to their assignment's course. Categories stay whole: a score may
+    belong to a category of another course.
+    """
+    wanted = _among(_among(book.assignments, "course_id", courses), "assignment_id", assignments)
+    scores = _among(book.scores, "student_id", students)
+    if courses is not None or assignments is not None:
+        scores = _among(scores, "assignment_id", wanted)
+    return book.with_tables(
+        courses=_among(book.courses, "course_id", courses),
+        students=_among(book.students, "student_id", students),
+        enrollments=_among(_among(book.enrollments, "course_id", courses), "student_id", students),
+        assignments=wanted,
+        scores=scores,
+    )
+
+
 def empty_book(spark: SparkSession) -> Book:
     """A book of six empty tables with the declared schemas (the reset state)."""
     return Book(**{name: spark.createDataFrame([], SCHEMAS[name]) for name in BOOK_TABLES})

@@ -17,12 +17,14 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.ids import max_id, sequence_ids
+from markbook.functions.numeric import round_half_up
 from markbook.operators import grades, reports
 from markbook.operators.changes import check_submissions
+from markbook.plans.lifecycle import load_book
 from markbook.plans.output import output_folder, persist
 from markbook.sources.book import Book, read_book, read_table, table_path, unique_scores
 from markbook.sources.schema import SCHEMAS
@@ -176,10 +178,13 @@ def _start(stream: DataFrame, root: str, name: str, handler):
     )
 
 
-def _merge_stream(spark: SparkSession, folder: str, root: str, on_batch=None) -> None:
-    """Run the submission stream to the end of the available data, writing winners and quarantine per batch."""
-    assignments = read_table(spark, folder, "assignments")
-    enrollments = read_table(spark, folder, "enrollments")
+def _merge_stream(spark: SparkSession, folder: str, root: str, on_batch=None, book_folder: str | None = None) -> None:
+    """Run the submission stream to the end of the available data, writing winners and quarantine per batch.
+
+    Submissions are checked against the book in ``book_folder``, by default ``folder`` itself.
+    """
+    assignments = read_table(spark, book_folder or folder, "assignments")
+    enrollments = read_table(spark, book_folder or folder, "enrollments")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = check_submissions(batch.dropDuplicates(["submission_id"]), assignments, enrollments)
@@ -263,6 +268,64 @@ def rolling_assignment_stats(spark: SparkSession, folder: str, out: str | None =
     return _live_table(spark, folder, out, "rolling_assignment_stats", reports.assignment_stats, ["assignment_id"], "assignment_id")
 
 
+def score_drift(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per assignment, how the mean score ratio moves when the submission stream is merged into the stored scores."""
+    root = output_folder(spark, out, "score_drift")
+    _merge_stream(spark, folder, root)
+    book = read_book(spark, folder)
+    merged = merged_scores(book.scores, winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS)), numbered=False)
+
+    def means(scores: DataFrame, name: str) -> DataFrame:
+        rows = grades.scored_rows(book.with_tables(scores=scores)).groupBy("assignment_id")
+        mean = F.when(F.count("pct") > 0, F.sum("pct") / F.count("pct"))
+        return rows.agg(round_half_up(mean).cast("decimal(12,2)").alias(name))
+
+    joined = means(merged, "merged_mean").join(means(book.scores, "stored_mean"), "assignment_id", "left")
+    drift = (F.col("merged_mean") - F.col("stored_mean")).cast("decimal(12,2)").alias("drift")
+    return joined.select("assignment_id", "stored_mean", "merged_mean", drift)
+
+
+def score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value a student's score on an assignment has had, with the period in which it held.
+
+    Version 0 is the stored score, if there is one; valid submissions follow by the time they were submitted.
+    """
+    book = read_book(spark, folder)
+    feed = read_table(spark, folder, "score_submissions").dropDuplicates(["submission_id"])
+    valid = check_submissions(feed, book.assignments, book.enrollments).where(F.size("rules") == 0)
+    order = Window.partitionBy(*PAIR).orderBy("submitted_at", "submission_id")
+    submitted = valid.select(
+        *PAIR, F.row_number().over(order).cast("bigint").alias("version"), "score", "submission_id", F.col("submitted_at").alias("valid_from")
+    )
+    first = book.scores.groupBy(*PAIR).agg(F.min(F.struct("score_id", "score")).alias("_first"))
+    stored = first.select(
+        *PAIR, F.lit(0).cast("bigint").alias("version"), F.col("_first.score").alias("score"),
+        F.lit(None).cast("bigint").alias("submission_id"), F.lit(None).cast("timestamp").alias("valid_from"),
+    )
+    until = F.lead("valid_from").over(Window.partitionBy(*PAIR).orderBy("version"))
+    return stored.unionByName(submitted).withColumn("valid_to", until)
+
+
+def nightly_grade_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """From raw tables and the submission feed to grades fit to publish.
+
+    Admits the valid rows of the six tables, merges the submissions that are valid against them, and computes both final
+    grades. Writes the loaded book with its quarantine, the stream's winners and quarantine, ``merged/scores`` and
+    ``merged/grades`` under ``out``; the input folder is only read.
+    """
+    root = output_folder(spark, out, "nightly_grade_run")
+    admitted = os.path.join(root, "book")
+    load_book(spark, folder, out=admitted)
+    _merge_stream(spark, folder, root, book_folder=admitted)
+    book = read_book(spark, admitted)
+    winners = winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS))
+    merged = os.path.join(root, "merged")
+    book = book.with_tables(scores=persist(spark, merged_scores(book.scores, winners), merged, "scores"))
+    pair = ["course_id", "student_id"]
+    counted = grades.scored_rows(book).groupBy(*pair).agg(F.count(F.lit(1)).alias("scores_counted"))
+    return persist(spark, grades.both_grades(book).join(counted, pair), merged, "grades")
+
+
 def daily_submission_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Submissions and distinct students per course per UTC day of submission, late rows included.
 

@@ -4,6 +4,8 @@ from markbook.plans import changing, checking, grading, lifecycle, reporting
 from markbook.streaming import submissions
 
 JOBS = {
+    "update_scores": changing.update_scores,
+    "score_history": submissions.score_history,
     "final_grades": grading.final_grades,
     "final_grades_drop_lowest": grading.final_grades_drop_lowest,
     "category_averages": grading.category_averages,

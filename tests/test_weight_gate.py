@@ -32,10 +32,10 @@ def test_every_failing_course_is_named(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("job", [grading.final_grades, grading.final_grades_drop_lowest])
-def test_grading_reports_refused_courses(spark, sf0001, job):
+def test_grading_reports_refused_courses(spark, sf001, job):
     out = new_folder(spark, "test-grades")
-    graded = {row.course_id for row in job(spark, sf0001, out=out).select("course_id").distinct().collect()}
+    graded = {row.course_id for row in job(spark, sf001, out=out).select("course_id").distinct().collect()}
     refused = {row.course_id: row.rule for row in spark.read.parquet(os.path.join(out, "refused_courses.parquet")).collect()}
     assert refused and not graded & set(refused)
-    totals = checks.weight_totals(read_book(spark, sf0001)).where("status <> 'ok'").collect()
+    totals = checks.weight_totals(read_book(spark, sf001)).where("status <> 'ok'").collect()
     assert refused == {row.course_id: row.status for row in totals}

@@ -20,7 +20,7 @@ from markbook.functions.ids import max_id, sequence_ids
 from markbook.functions.text import ci, contains_ci
 from markbook.operators.checks import hundred, union_all, violations
 from markbook.sources.book import Book, unique_scores
-from markbook.sources.schema import DEFAULT_MAX_POINTS, SCHEMAS
+from markbook.sources.schema import DEFAULT_MAX_POINTS, PRIMARY_KEY, SCHEMAS, TEXT_LIMITS
 from markbook.sources.store import stage
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -71,6 +71,24 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(trimmed.rlike(ISO_DATE), F.try_to_date(trimmed, "yyyy-MM-dd"))
 
 
+def conform_table(texts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """A book table read as text, in its declared types, and the values that do not fit them.
+
+    The report has ``table_name``, ``rule``, ``row_key`` and ``raw_value``, once for repeated rows.
+    """
+    typed, misfits = [], []
+    for field in SCHEMAS[table].fields:
+        text, kind = F.col(field.name), field.dataType.simpleString()
+        value = parse_iso_date(text) if kind == "date" else text.try_cast(field.dataType)
+        limit = TEXT_LIMITS.get(table, {}).get(field.name)
+        wrong = F.char_length(text) > limit if limit else text.isNotNull() & value.isNull()
+        typed.append(value.alias(field.name))
+        misfits.append(F.when(wrong, F.struct(F.lit(f"type_{table}_{field.name}").alias("rule"), text.alias("raw_value"))))
+    found = F.filter(F.array(*misfits), lambda misfit: misfit.isNotNull())
+    report = texts.select(F.col(PRIMARY_KEY[table]).alias("row_key"), F.inline(found))
+    return texts.select(*typed), report.select(F.lit(table).alias("table_name"), "rule", "row_key", "raw_value").distinct()
+
+
 def conform_new_assignments(requests: DataFrame) -> DataFrame:
     """Give requested assignments the declared types: parsed due date, default 100 points, date flag."""
     parsed = parse_iso_date(F.col("due_date"))

@@ -21,14 +21,17 @@ from markbook.sources.book import Book, unique_scores, within
 GRADE = "decimal(10,2)"
 
 
-def scored_rows(book: Book) -> DataFrame:
+def scored_rows(book: Book, assignments: DataFrame | None = None) -> DataFrame:
     """Unique score rows with the course, category and maximum of their assignment.
 
+    ``assignments`` limits the assignments, or adds columns to them, before the scores are joined.
+
     A score belongs to its assignment's course and category whatever its own
     ``course_id``; enrollment is not checked. ``pct`` is the score ratio in percent.
     """
     scores = unique_scores(book.scores.select("score_id", "assignment_id", "student_id", "score"))
-    assignments = book.assignments.select("assignment_id", "course_id", "category_id", "max_points")
+    if assignments is None:
+        assignments = book.assignments.select("assignment_id", "course_id", "category_id", "max_points")
     return scores.join(assignments, "assignment_id").withColumn("pct", pct_ratio("score", "max_points"))
 
 
@@ -40,7 +43,12 @@ def weight_gate(book: Book) -> DataFrame:
 
 def _category_stats(book: Book) -> DataFrame:
     """Per (course, student, category): row count, non-null ratio count, sum and minimum of ratios."""
-    return scored_rows(book).groupBy("course_id", "student_id", "category_id").agg(
+    return _statistics(scored_rows(book))
+
+
+def _statistics(rows: DataFrame, *more: str) -> DataFrame:
+    """The statistics of :func:`_category_stats`; ``more`` columns depend on the category and are kept."""
+    return rows.groupBy("course_id", "student_id", "category_id", *more).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("pct").alias("n_scored"),
         F.sum("pct").alias("pct_sum"),
@@ -114,13 +122,17 @@ def _weighted(book: Book, averages: dict[str, Column]) -> DataFrame:
     """Roll category averages up to grades per (course, student) of a gated course, one column per average.
 
     All grades share one category aggregation and one roll-up, so asking for
-    several costs one pass over the scores.
+    several costs one pass over the scores. The gate and the weights are joined to the
+    assignments, a small table, so the scores take part in one join only.
     """
-    stats = _category_stats(book).join(weight_gate(book), "course_id", "left_semi")
     weights = book.categories.select("category_id", "weight_percentage")
-    terms = stats.select(
-        "course_id", "student_id", "category_id", *[avg.alias(f"_avg_{name}") for name, avg in averages.items()]
-    ).join(weights, "category_id", "left")
+    assignments = (
+        book.assignments.select("assignment_id", "course_id", "category_id", "max_points")
+        .join(weight_gate(book), "course_id", "left_semi")
+        .join(weights, "category_id", "left")
+    )
+    stats = _statistics(scored_rows(book, assignments), "weight_percentage")
+    terms = stats.select("*", *[avg.alias(f"_avg_{name}") for name, avg in averages.items()])
     grade = terms.groupBy("course_id", "student_id").agg(
         *[
             F.sum(F.col(f"_avg_{name}") * F.col("weight_percentage") / F.lit(100)).alias(f"_raw_{name}")

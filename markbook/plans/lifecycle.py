@@ -11,7 +11,7 @@ from markbook.operators import changes, checks, grades
 from markbook.operators.loading import load_summary, load_table, quarantine_rows
 from markbook.plans.output import output_folder, persist
 from markbook.sources.book import Book, empty_book, read_book, read_table, table_path
-from markbook.sources.schema import BOOK_TABLES, SCHEMAS
+from markbook.sources.schema import BOOK_TABLES, PRIMARY_KEY, SCHEMAS, UNIQUE_KEYS
 from markbook.sources.paths import exists
 from markbook.sources.store import compare_multisets, write_table
 
@@ -150,3 +150,45 @@ def course_rollover(spark: SparkSession, folder: str, out: str | None = None) ->
     return assignments.select(
         "assignment_id", F.col("_assignment_id").alias("source_assignment_id"), "course_id", "category_id", "assignment_name", "max_points"
     )
+
+
+def load_book_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The rows that loading the book refuses, each with the first rule it breaks.
+
+    Row rules come first, then keys held by an admitted row with a smaller id, then references.
+    """
+    target = output_folder(spark, out, "load_book_quarantine")
+    load_book(spark, folder, out=target)
+    frames = []
+    for name in BOOK_TABLES:
+        row_id = F.col(PRIMARY_KEY[name])
+        refused = spark.read.parquet(table_path(target, f"refused_{name}"))
+        over = refused.where("rule = 'weights_exceed_100'").drop("rule")
+        held = read_table(spark, target, name).unionByName(over)
+        by_reference = F.col("rule").rlike("^(fk_|no_categories|weights_not_100|score_above_max)")
+        held_by = F.lit(None).cast("string")
+        for rule, (owner, columns) in UNIQUE_KEYS.items():
+            if owner == name:
+                texts = {c for c, kind in held.dtypes if kind == "string"}
+                key = [(ci(c) if c in texts else F.col(c)).alias(f"_{c}") for c in columns]
+                first = held.groupBy(*key).agg(F.min(row_id).alias("_first"))
+                names = [f"_{c}" for c in columns]
+                refused = refused.select("*", *key).join(first, names, "left").drop(*names).withColumnRenamed("_first", f"_{rule}")
+                held_by = F.coalesce(held_by, F.when(F.col(f"_{rule}") < row_id, rule))
+        first_rule = F.when(by_reference, F.coalesce(held_by, "rule")).otherwise(F.col("rule"))
+        frames.append(refused.select(F.lit(name).alias("table_name"), row_id.alias("row_id"), first_rule.alias("rule")).distinct())
+    return checks.union_all(frames)
+
+
+def conform_book(spark: SparkSession, texts: dict[str, DataFrame], out: str | None = None) -> DataFrame:
+    """Give all-text extracts of the six tables their declared types and report every value that does not fit.
+
+    Writes the six typed tables under ``out``. A number or date that does not fit becomes null; text over its limit is kept.
+    """
+    target = output_folder(spark, out, "conform_book")
+    frames = []
+    for name in BOOK_TABLES:
+        typed, misfits = changes.conform_table(texts[name], name)
+        write_table(typed, target, name)
+        frames.append(misfits)
+    return checks.union_all(frames)

@@ -5,10 +5,12 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from markbook.plans import changing, grading, lifecycle
 from markbook.session import new_folder
 from markbook.sources.book import read_book, read_table
+from markbook.sources.schema import BOOK_TABLES
 from markbook.streaming import submissions
 
 
@@ -95,3 +97,24 @@ def test_nightly_grades_are_fit_to_publish(spark, sf0001):
     for row in rows:
         assert 0 <= row.final_grade <= row.final_grade_with_drop <= 100
         assert (row.course_id, row.student_id) in enrolled
+
+
+def test_quarantine_counts_equal_the_load_report(spark, odd):
+    wanted = {row.table_name: row.rows_rejected for row in lifecycle.load_book(spark, odd).collect() if row.rows_rejected}
+    found = defaultdict(int)
+    for row in lifecycle.load_book_quarantine(spark, odd).collect():
+        found[row.table_name] += 1
+    assert found == wanted
+
+
+def test_misfits_are_reported_and_the_rest_comes_back(spark, odd):
+    out = new_folder(spark, "test-conform")
+    typed = {name: read_table(spark, odd, name) for name in BOOK_TABLES}
+    texts = {name: table.select(*(F.col(c).cast("string").alias(c) for c in table.columns)) for name, table in typed.items()}
+    texts["assignments"] = texts["assignments"].withColumn("due_date", F.when(F.col("assignment_id") == "3", "2025-02-30").otherwise(F.col("due_date")))
+    chosen = str(typed["scores"].agg(F.max("score_id")).first()[0])
+    texts["scores"] = texts["scores"].withColumn("score", F.when(F.col("score_id") == chosen, "100000.00").otherwise(F.col("score")))
+    report = {tuple(row) for row in lifecycle.conform_book(spark, texts, out=out).collect() if row.rule.split("_")[-1] in ("date", "score")}
+    assert report == {("assignments", "type_assignments_due_date", "3", "2025-02-30"), ("scores", "type_scores_score", chosen, "100000.00")}
+    for name in ("students", "courses", "enrollments", "categories"):
+        assert _rows(spark.read.parquet(os.path.join(out, f"{name}.parquet"))) == _rows(typed[name])

@@ -2,7 +2,7 @@
 
 A file holds segments, one in each row of a Parquet table. A segment has the ids of whole
 documents in a row, in blocks of 1,024, and where each block starts, so any block can be read
-alone. A block stores its ids less their minimum, packed at a width that suits nine of ten;
+alone. A block stores its ids less their minimum, packed at a width that suits 98 of 100;
 the others are listed in full behind them:
 
     count uint16 | exceptions uint16 | width uint8 | minimum uint32 | packed ids | places uint16... | values uint32...
@@ -11,6 +11,8 @@ the others are listed in full behind them:
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,11 +26,16 @@ from markbook.llm.words import slices
 
 BLOCK_IDS = 1024
 SEGMENT_IDS = 1 << 18
-#: The share of a block's ids that its width must hold.
-PACKED_SHARE = 0.9
+#: The share of a block's ids that its width must hold; listing more than one in fifty takes more room than wider ids.
+PACKED_SHARE = 0.98
 _HEADER = np.dtype([("count", "<u2"), ("exceptions", "<u2"), ("width", "u1"), ("minimum", "<u4")])
+_WHOLE = {8: "u1", 16: "<u2", 32: "<u4"}
 #: Words that a worker remembers before it starts anew, and the longest of them.
-REMEMBERED, LONGEST = 400_000, 48
+REMEMBERED, LONGEST = 1_200_000, 48
+# Where small letters, or a blank before a comma or full stop that ends a word, could change the ids: signs that
+# combine or lose their form, and a comma or full stop behind another sign.
+_SPECIAL = re.compile(r"[^\x00-\u012F\u0131-\u02AF]")
+_SIGNS = re.compile(r"[.,](?=\s)(?<=[^\w\s].|_.)")
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, list[int]]:
@@ -40,9 +47,12 @@ def pack(ids: np.ndarray) -> tuple[bytes, list[int]]:
         above = block - minimum
         width = int(np.partition(above, k := int(PACKED_SHARE * (len(above) - 1)))[k]).bit_length()
         places = np.flatnonzero(above >> np.uint32(width)) if width < 32 else np.zeros(0, np.int64)
-        bits = np.unpackbits(above.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
         header = np.array([(len(block), len(places), width, minimum)], _HEADER)
-        packed = np.packbits(bits.ravel(), bitorder="little").tobytes()
+        if width in _WHOLE:  # the same bytes, without a detour over single bits
+            packed = above.astype(_WHOLE[width]).tobytes()
+        else:
+            bits = np.unpackbits(above.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
+            packed = np.packbits(bits.ravel(), bitorder="little").tobytes()
         blocks.append(header.tobytes() + packed + places.astype("<u2").tobytes() + block[places].astype("<u4").tobytes())
         starts.append(size)
         size += len(blocks[-1])
@@ -55,10 +65,14 @@ def unpack(data: bytes, start: int) -> np.ndarray:
     count, exceptions, width = int(header["count"]), int(header["exceptions"]), int(header["width"])
     at = start + _HEADER.itemsize
     size = (count * width + 7) // 8
-    bits = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=count * width, bitorder="little")
-    wide = np.zeros((count, 32), np.uint8)
-    wide[:, :width] = bits.reshape(count, width)
-    ids = np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel() + header["minimum"]
+    if width in _WHOLE:
+        above = np.frombuffer(data, _WHOLE[width], count, at).astype("<u4")
+    else:
+        bits = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=count * width, bitorder="little")
+        wide = np.zeros((count, 32), np.uint8)
+        wide[:, :width] = bits.reshape(count, width)
+        above = np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
+    ids = above + header["minimum"]
     places = np.frombuffer(data, "<u2", exceptions, at + size)
     ids[places] = np.frombuffer(data, "<u4", exceptions, at + size + 2 * exceptions)
     return ids
@@ -76,21 +90,28 @@ class WordCoder:
         self._known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        """Each text's ids as unsigned 32-bit integers, in the machine's order of bytes: little-endian wherever Spark runs."""
+        parts = [self._parts(text.replace("\n", " ")) for text in texts]
         if len(self._known) > REMEMBERED:
             self._known = {"": b""}
         known = self._known
-        new = [word for word in {word for own in parts for word in own} if word not in known]
-        coded = self._tokenizer.encode_batch(new, add_special_tokens=False)
-        fresh = {word: np.array(code.ids, "<u4").tobytes() for word, code in zip(new, coded, strict=True)}
+        new = list(set().union(*parts).difference(known))
+        coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {word: array("I", code.ids).tobytes() for word, code in zip(new, coded, strict=True)}
         known |= fresh
-        rows = [b"".join([known[word] for word in own]) for own in parts]
+        rows = [b"".join(map(known.__getitem__, own)) for own in parts]
         for word in fresh:
             if len(word) > LONGEST:
                 del known[word]
         return rows
 
+    @staticmethod
+    def _parts(text: str) -> list[str]:
+        """Words, in small letters and without the punctuation at their end where that is safe, so that fewer are new."""
+        if (text.isascii() or not _SPECIAL.search(text)) and not _SIGNS.search(text):
+            text = text.lower().replace(", ", " , ").replace(". ", " . ")
+        return text.split(" ")
+
 
 @lru_cache(maxsize=1)
 def word_coder(path: str) -> WordCoder:

@@ -25,7 +25,7 @@ def library(path):
 
 def test_blocks_round_trip():
     draw = np.random.default_rng(1)
-    cases = [[], [7], [2**32 - 1, 0], [5] * 3000, draw.integers(0, 2**32, 2500), np.where(draw.random(5000) < 0.05, 2**31, draw.integers(9, 90, 5000))]
+    cases = [[], [7], [2**32 - 1, 0], [5] * 3000, draw.integers(0, 2**32, 2500), draw.integers(5, 260, 1500), draw.integers(1, 49_000, 3000), np.where(draw.random(5000) < 0.05, 2**31, draw.integers(9, 90, 5000))]
     for case in cases:
         ids = np.array(case, np.uint32)
         data, starts = pack(ids)

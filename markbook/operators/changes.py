@@ -454,7 +454,8 @@ def _adjustment_steps(book: Book, adjustments: DataFrame) -> DataFrame:
     without iterating over the adjustments.
     """
     targets = book.assignments.select("assignment_id", "max_points").dropDuplicates(["assignment_id"])
-    scores = unique_scores(book.scores.select("score_id", "assignment_id", "student_id", "score")).where(
+    adjusted = book.scores.join(adjustments.select("assignment_id").distinct(), "assignment_id", "left_semi")
+    scores = unique_scores(adjusted.select("score_id", "assignment_id", "student_id", "score")).where(
         F.col("score").isNotNull()
     )
     adj = adjustments.select("adjustment_id", "assignment_id", "points", "last_name_contains")

@@ -117,6 +117,16 @@ def _all_present(names: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
 
 
+def _split_contested(rows: DataFrame, keys: list[tuple[str, list[str]]]) -> tuple[DataFrame, DataFrame]:
+    """Rows that share no key with another row, which are admitted at once, and the others, which the rounds decide."""
+    contested = F.lit(False)
+    for i, (_, names) in enumerate(keys):
+        groups = rows.where(_all_present(names)).groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+        rows = rows.join(groups.where("_n > 1").select(*names, F.lit(True).alias(f"_c{i}")), names, "left")
+        contested = contested | F.col(f"_c{i}").isNotNull()
+    return rows.where(~contested), rows.where(contested)
+
+
 def _admit_round(open_rows: DataFrame, keys: list[tuple[str, list[str]]], with_keys) -> DataFrame:
     """One round over the undecided rows: ``rule`` null for admitted rows, a key rule for refused ones, or
     ``_open`` for rows a later round decides.
@@ -172,13 +182,13 @@ def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loa
         return df.select("*", *[expr.alias(name) for name, expr in key_cols])
 
     decided = [staged.where(F.col("rule").isNotNull())]
-    open_rows = with_keys(staged.where(F.col("rule").isNull()))
-    while True:
+    free, open_rows = _split_contested(with_keys(staged.where(F.col("rule").isNull())), keys)
+    decided.append(free.select(*staged.columns))
+    open_rows = with_keys(stage(open_rows.select(*staged.columns), f"load-{table}"))
+    while not open_rows.isEmpty():
         step = stage(_admit_round(open_rows, keys, with_keys).drop(*key_names), f"load-{table}")
         decided.append(step.where(F.col("rule").isNull() | (F.col("rule") != "_open")))
         open_rows = with_keys(step.where(F.col("rule") == "_open").withColumn("rule", F.lit(None).cast("string")))
-        if open_rows.isEmpty():
-            break
     result = union_all(decided)
 
     if table == "categories":

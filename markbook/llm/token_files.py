@@ -95,9 +95,14 @@ class WordCoder:
         if len(self._known) > REMEMBERED:
             self._known = {"": b""}
         known = self._known
-        new = list(set().union(*parts).difference(known))
-        coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {word: array("I", code.ids).tobytes() for word, code in zip(new, coded, strict=True)}
+        new = set().union(*parts).difference(known)
+        # Small letters a-z are neither normalized nor split, so the merges alone decide.
+        plain = {word for word in new if word.isascii() and word.isalpha() and word.islower()}
+        merge = self._tokenizer.model.tokenize
+        fresh = {word: array("I", [token.id for token in merge(word)]).tobytes() for word in plain}
+        other = list(new - plain)
+        coded = self._tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        fresh |= {word: array("I", code.ids).tobytes() for word, code in zip(other, coded, strict=True)}
         known |= fresh
         rows = [b"".join(map(known.__getitem__, own)) for own in parts]
         for word in fresh:

@@ -16,7 +16,7 @@ from markbook.sources.store import stage
 _WORD = r"[^ \t\n\x0B\f\r]"
 _GAP = r"[ \t\n\x0B\f\r]"
 VALUE = "[A-Za-z0-9+/_-]{16,}"
-#: A word that holds a value, with up to two words before it. Words of up to 40 signs count as neighbours.
+#: A word that holds values, with up to two words before it. Words of up to 40 signs count as neighbours.
 _FOUND = f"(?<!{_WORD})(?:{_WORD}{{1,40}}+{_GAP}++){{0,2}}?(?={_WORD}{{16}}){_WORD}*?{VALUE}{_WORD}*"
 
 #: The most labelled findings that a forest is grown from. From more, so many are drawn by a hash of their value.
@@ -31,17 +31,22 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Every string of 16 or more letters, digits and ``+/_-`` in the texts, one row each.
 
     Returns ``id``, ``n`` (its place among the text's candidates, from 0), ``path``, ``value`` and ``word``, the nearest word before
-    the value, in lower case (empty: none within two words). A word gives its first value only, and words before one
-    candidate are not repeated for the next. Null and empty texts have none; repeated rows are repeated.
+    the value, in lower case (empty: none within two words). Names inside longer words count, such as ``token`` in ``"a":1,"token":``.
+    Words before one candidate are not repeated for the next. Null and empty texts have none; repeated rows are repeated.
     """
-    found = docs.select(
-        F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(_FOUND), F.lit(0))).alias("n", "match")
+    matches = F.regexp_extract_all(F.col(text_col), F.lit(_FOUND), F.lit(0))
+    # Only the last word of a match holds values, so each piece between them is the text before one value.
+    pairs = F.transform(
+        matches,
+        lambda match: F.zip_with(
+            F.regexp_extract_all(match, F.lit(VALUE), F.lit(0)), F.split(match, VALUE), lambda value, before: F.struct(value.alias("value"), before.alias("before"))
+        ),
     )
-    words = F.split("match", f"{_GAP}+")
-    last = F.element_at(words, -1)
-    before = F.concat(F.slice(words, 1, F.size(words) - 1), F.array(F.regexp_extract(last, f"^(.*?){VALUE}", 1)))
-    plain = F.filter(F.transform(before, lambda word: F.lower(F.regexp_replace(word, "[^A-Za-z]", ""))), lambda word: word != "")
-    return found.select("id", "n", "path", F.regexp_extract(last, VALUE, 0).alias("value"), F.coalesce(F.get(F.reverse(plain), F.lit(0)), F.lit("")).alias("word"))
+    whole = F.filter(F.flatten(pairs), lambda pair: pair["value"].isNotNull())  # behind the last value of a word is none
+    found = docs.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.posexplode(whole).alias("n", "pair"))
+    names = F.transform(F.split("pair.before", "[^A-Za-z'_-]+"), lambda name: F.lower(F.regexp_replace(name, "[^A-Za-z]", "")))
+    nearest = F.get(F.reverse(F.filter(names, lambda name: name != "")), F.lit(0))
+    return found.select("id", "n", "path", "pair.value", F.coalesce(nearest, F.lit("")).alias("word"))
 
 
 def letter_triples(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -25,3 +25,23 @@ def test_unlabelled_findings_are_told_apart(spark, odd_documents, no_documents):
     assert {row.score for row in judge_candidates(candidates, labelled.limit(0)).collect()} == {0.5}
     assert describe(find_candidates(odd_documents), letter_triples(odd_documents)).count() == 1
     assert describe(find_candidates(no_documents), letter_triples(no_documents)).count() == 0
+
+
+def test_every_value_of_a_word_is_found(spark):
+    key = "0a1b2c3d4e" * 4
+    texts = [
+        f'{{"session_description":"none","user":"bob","token":"{key}"}}',
+        f"see https://host.example/docs/getting-started?token={key} there",
+        f"password = {key},{key[::-1]} then token = {key}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'x' as source")
+    found = {(row.id, row.n): (row.word, row.value) for row in find_candidates(docs).collect()}
+    assert found == {
+        (0, 0): ("", "session_description"),
+        (0, 1): ("token", key),
+        (1, 0): ("host", "example/docs/getting-started"),
+        (1, 1): ("token", key),
+        (2, 0): ("password", key),
+        (2, 1): ("", key[::-1]),
+        (2, 2): ("token", key),
+    }

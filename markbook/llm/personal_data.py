@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and identifiers known only by the words in front of them.
 
-E-mail and IP addresses, card and phone numbers are found by their form. They then serve as seeds: the two words
-before a seed are a context, and a context that is nearly always followed by seeds, such as
-"your number", marks the other identifiers behind it as well.
+E-mail and IP addresses, card and phone numbers are found by their form. They then serve as seeds: the word and the two words
+before a seed are contexts, and a context that is nearly always followed by seeds, such as
+"your number" or "Phone:", marks the other identifiers behind it as well.
 """
 
 from __future__ import annotations
@@ -28,17 +28,27 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+# Letters on both sides of signs other than hyphen and apostrophe, as in "jane[at]mail", begun at the first sign.
+_SIGNS = r"!-&(-,./:-@\[-`{-~"
+_JOINED = rf"(?<=[^\W\d_].)[{_SIGNS}]*+[^\W\d_]"
+_ADDRESS = re.compile(f"[{_SIGNS}]{_JOINED}")
+_CLUE = re.compile(f"[0-9{_SIGNS}](?:(?<=[0-9])|{_JOINED})")
+# Groups of digits with blanks between them, as in "(212) 555-0100"; a comma or full stop ends them.
+_GROUP = r"[(+]{0,2}[0-9](?:[0-9()/-]|\.(?=[0-9]))*+(?=[ \t\n\v\f\r.,;:!?\"'\]}>]|\Z)"
+_GROUPS = re.compile(rf"{_GROUP}(?:[ \t]++(?:[/-][ \t]++)?{_GROUP})*+")
 _BREAK = re.compile(r"[ \t\n\v\f\r]|\Z")
 _WORD = re.compile(r"[^ \t\n\v\f\r]+")
 _TRIM = ".,;:!?\"'()[]{}<>"
 
 #: How far back the two words before an identifier are looked for.
 CONTEXT_CHARS = 200
-#: An identifier without a known form has at least so many signs and digits.
+#: An identifier without a known form has at least so many signs and digits; an address needs no digits.
 LEAST_SIGNS, LEAST_DIGITS = 6, 3
 #: A context counts if so many different identifiers follow it, and if seeds follow it so often.
 LEAST_VALUES, LEAST_SCORE = 5, 0.8
 ROUNDS = 3
+#: Kinds of identifiers without a known form. Addresses have few digits or none, and only contexts of e-mail addresses tell them.
+OTHER, ADDRESS = -1, -2
 _FILTER_BITS = 1 << 22
 
 _SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
@@ -79,49 +89,88 @@ def _is_card(text: str) -> bool:
     return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
-def _other_identifiers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Words with several digits that lie outside the spans already taken, without the punctuation around them."""
+def _other_identifiers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """``(kind, start, end)`` of what may be an identifier outside the spans already taken, without the punctuation around it.
+
+    These are words with several digits, groups of digits with blanks between them, and words that signs join like an address.
+    """
     taken = sorted((start, end) for _, start, end in taken)
     done = behind = 0
-    while found := _DIGIT.search(text, done):
+    free = whole = -1  # where the next taken span begins, and the word that it begins in
+    while found := _CLUE.search(text, done):
         start, end = found.start(), _BREAK.search(text, found.end()).start()
         while start > done and not _BREAK.match(text, start - 1):
             start -= 1
-        done = end
         while behind < len(taken) and taken[behind][1] <= start:
             behind += 1
-        if behind < len(taken) and taken[behind][0] < end:
+        if free != (free := taken[behind][0] if behind < len(taken) else len(text)):
+            whole = free
+            while start < whole < len(text) and not _BREAK.match(text, whole - 1):
+                whole -= 1
+        if (groups := _GROUPS.match(text, start, whole)) and end < groups.end():
+            end = _BREAK.search(text, groups.end()).start()
+        done = end
+        if free < end:
             continue
-        word = text[start:end]
-        start += len(word) - len(word.lstrip(_TRIM))
-        word = word.strip(_TRIM)
-        if len(word) >= LEAST_SIGNS and _digits(word) >= LEAST_DIGITS:
-            yield start, start + len(word)
+        start, end = _trimmed(text, start, end)
+        if end - start >= LEAST_SIGNS:
+            word = text[start:end]
+            if _digits(word) >= LEAST_DIGITS:
+                yield OTHER, start, end
+            elif _ADDRESS.search(word):
+                yield ADDRESS, start, end
+
+
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without punctuation at its ends; a bracket stays if its partner is inside."""
+    word = text[start:end]
+    first, last = len(word) - len(word.lstrip(_TRIM)), len(word.rstrip(_TRIM))
+    inner = word[first:last]
+    if first and word[first - 1] == "(" and inner.count(")") > inner.count("("):
+        first -= 1
+    elif word[last : last + 1] == ")" and inner.count("(") > inner.count(")"):
+        last += 1
+    return start + first, start + max(first, last)
 
 
 def _scan(texts: pa.Array) -> list[pa.Array]:
-    """For each text its base spans, and every identifier with a hash of its value and of its context."""
+    """For each text its base spans, and every identifier with a hash of its value and of its context, once for each context."""
     spans, uses, contexts, values = [], [], [], []
     for text in texts.to_pylist():
         text = text or ""
         own = base_spans(text)
         spans.append(own)
         uses.append([])
-        for kind, start, end in [*own, *((-1, *span) for span in _other_identifiers(text, own))] if own or _DIGIT.search(text) else []:
-            from_ = max(0, start - CONTEXT_CHARS)
-            before = _WORD.findall(text, from_, start)[-3 if from_ else -2 :]
-            if len(before) < (3 if from_ else 2) or not _BREAK.match(text, start - 1):
+        for kind, start, end in [*own, *_other_identifiers(text, own)]:
+            edge = start
+            while edge and text[edge - 1] in _TRIM:
+                edge -= 1
+            if not edge or not _BREAK.match(text, edge - 1):
                 continue
-            uses[-1].append((kind, start, end, len(contexts)))
-            contexts.append(" ".join(before[-2:]))
-            values.append(re.sub(r"\s", "", text[start:end]))
+            from_ = max(0, edge - CONTEXT_CHARS)
+            before = _WORD.findall(text, from_, edge)[1 if from_ else 0 :][-2:]  # the first may be cut
+            if before:
+                uses[-1].append((kind, start, end, len(contexts), len(before)))
+                contexts.append(" ".join([".", *before][-2:]))
+                values.append(re.sub(r"\s", "", text[start:end]))
     if contexts:
-        context = windows(words(pa.array(contexts), fold_case=True).hashes, 2)[::2].view(np.int64).tolist()
+        hashes = words(pa.array(contexts), fold_case=True).hashes
+        context = [x.tolist() for x in (_one_word(hashes[1::2]), _two_words(hashes)[::2])]
         value = words(pa.array(values), fold_case=True).hashes.view(np.int64).tolist()
-        uses = [[(*use, value[at], context[at]) for *use, at in own] for own in uses]
+        uses = [[(*use, value[at], context[width][at]) for *use, at, widths in own for width in range(widths)] for own in uses]
     return [pa.array(spans, pa.list_(_SPAN)), pa.array(uses, pa.list_(_USE))]
 
 
+def _one_word(hashes: np.ndarray) -> np.ndarray:
+    """The contexts that each word is; they are odd numbers."""
+    return (windows(hashes, 1) | np.uint64(1)).view(np.int64)
+
+
+def _two_words(hashes: np.ndarray) -> np.ndarray:
+    """The contexts that each word is with the next one; they are even numbers."""
+    return (windows(hashes, 2) & ~np.uint64(1)).view(np.int64)
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each row of ``docs``: its id, ``base`` and ``spans``, both arrays of ``(kind, start, end)``.
 
@@ -178,9 +227,10 @@ def learned_spans(texts: DataFrame, rows: DataFrame) -> DataFrame:
 
     Contexts and identifiers form a graph that is scored in rounds. Seeds have a confidence of 1. A
     context's score for a kind is the confidence of the identifiers behind it over all its uses in all texts, ordinary words
-    included; an identifier is as sure as at least one of its contexts being right. New identifiers count for
-    other contexts in the next round. In the end, contexts that score :data:`LEAST_SCORE` or more and
-    have :data:`LEAST_VALUES` different sure identifiers give their kind to every identifier behind them.
+    included; an identifier is as sure as at least one of its contexts being right, among those of one word or those of two. New
+    identifiers count for other contexts in the next round. In the end, contexts that score :data:`LEAST_SCORE` or more and
+    have :data:`LEAST_VALUES` different sure identifiers give their kind to every identifier behind them; of two
+    contexts of one identifier, the one with the higher score does.
     """
     uses = rows.select("text_key", F.inline("uses"))
     edges = uses.groupBy("context", "value", "kind").agg(F.count(F.lit(1)).alias("n"))
@@ -189,6 +239,7 @@ def learned_spans(texts: DataFrame, rows: DataFrame) -> DataFrame:
     totals = _context_uses(texts, graph)
     seeds = graph.where("kind >= 0").select("value", F.col("kind").alias("as_kind"), F.lit(1.0).alias("sure")).distinct()
     sure, contexts = seeds, None
+    fits = (F.col("kind") != ADDRESS) | (F.col("as_kind") == KINDS.index("email"))
     for _ in range(ROUNDS):
         scores = (
             graph.join(sure, "value")
@@ -199,12 +250,14 @@ def learned_spans(texts: DataFrame, rows: DataFrame) -> DataFrame:
         )
         contexts = stage(scores.where((F.col("score") >= LEAST_SCORE) & (F.col("values") >= LEAST_VALUES)), "contexts")
         wrong = F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("score"))))
-        new = graph.where("kind < 0").join(contexts, "context").groupBy("value", "as_kind").agg((1 - F.exp(wrong)).alias("sure"))
-        sure = seeds.unionByName(new)
+        told = graph.where("kind < 0").join(contexts, "context").where(fits)
+        new = told.groupBy("value", "as_kind", F.expr("context & 1L")).agg((1 - F.exp(wrong)).alias("sure"))
+        sure = seeds.unionByName(new.groupBy("value", "as_kind").agg(F.max("sure").alias("sure")))
     best = contexts.groupBy("context").agg(F.max(F.struct("score", -F.col("as_kind"))).alias("best"))
-    kinds = stage(best.select("context", (-F.col("best")["col2"]).cast("int").alias("as_kind")), "contexts")
-    span = F.struct(F.col("as_kind").alias("kind"), "start", "end")
-    return stage(uses.where("kind < 0").join(kinds, "context").groupBy("text_key").agg(F.collect_set(span).alias("learned")), "learned")
+    kinds = stage(best.select("context", "best.score", (-F.col("best")["col2"]).cast("int").alias("as_kind")), "contexts")
+    told = uses.where("kind < 0").join(kinds, "context").where(fits)
+    one_each = told.groupBy("text_key", "start", "end").agg(F.max_by("as_kind", F.struct("score", -F.col("as_kind"))).alias("kind"))
+    return stage(one_each.groupBy("text_key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("learned")), "learned")
 
 
 def _context_uses(texts: DataFrame, graph: DataFrame) -> DataFrame:
@@ -223,13 +276,14 @@ def _context_uses(texts: DataFrame, graph: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = words(batch.column("text"), fold_case=True)
-            pairs = windows(found.hashes, 2)
+            pairs = _two_words(found.hashes)
             inside = np.ones(len(pairs) + 1, bool)
             inside[np.clip(found.first[1:] - 1, 0, len(pairs))] = False  # a pair across two texts
-            low = pairs & np.uint64(_FILTER_BITS - 1)
+            every = np.concatenate([_one_word(found.hashes), pairs[inside[:-1]]])
+            low = every.view(np.uint64) & np.uint64(_FILTER_BITS - 1)
             known = bits[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63)) & np.uint64(1)
-            context, n = np.unique(pairs[inside[:-1] & known.astype(bool)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(n, pa.int64())], names=["context", "n"])
+            context, n = np.unique(every[known.astype(bool)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(n, pa.int64())], names=["context", "n"])
 
     counted = texts.select("text").mapInArrow(count, "context long, n long") if bitmap.any() else graph.select("context", "n").limit(0)
     return stage(counted.join(contexts, "context").groupBy("context").agg(F.sum("n").alias("total")), "context-uses")

@@ -40,3 +40,18 @@ def test_contexts_reveal_other_identifiers(spark, no_documents):
     masked = mask_personal_data(docs.drop("_learned")).collect()
     assert {row.text for row in masked if row.text and row.doc_id < 10} == {f"we agreed that customer contact [EMAIL] is right, out of the {i * 1000 + 7777} cases" for i in range(10)}
     assert find_personal_data(no_documents).count() == mask_personal_data(no_documents).count() == 0
+
+
+def test_contexts_reveal_details_of_other_shapes(spark):
+    draw = random.Random(5)
+    rows = []
+    for i in range(60):
+        last = "".join(draw.choice("abcdefgh") for _ in range(5))
+        phone = f"+1 212 555 {1000 + i}" if i % 10 else f"(212) 555-{1000 + i}"
+        email = f"user{i}@mail.example" if i % 10 else f"jane.{last}[at]mail.example"
+        rows.append((i, f"his phone number {phone}, and {last}\nPhone: {phone}\nMail: {email}\nand {last}.or[not] (212) 555-{i + 1000}"))
+    masked = mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for row, (_, text) in zip(sorted(masked), rows, strict=True):
+        last = re.search(r"and (\w+)", text)[1]
+        kept = text.rsplit("\n", 1)[1]
+        assert row.text == f"his phone number [PHONE], and {last}\nPhone: [PHONE]\nMail: [EMAIL]\n{kept}"

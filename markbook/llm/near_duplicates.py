@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from markbook.llm.words import mix, slices, windows, words
 from markbook.sources.store import stage
 
 BANDS, BAND_VALUES = 64, 8
+#: A set with at most so many subsets that a like set can share gets a key for each; at 80 percent, sets of up to 14 shingles.
+MOST_SUBSETS = 128
 #: Shingles that are compared in one task at a time, for each of the two parts that meet there.
 PART_SHINGLES = 2_000_000
 
@@ -41,7 +45,8 @@ def near_duplicates(
 
     1. One pass over the texts writes each set's size, its 128-bit digest and its signature bands.
        A permutation gives two values, the smallest and the largest hash under
-       it. Two sets with a likeness of 0.8 share no band in one of 100,000 cases.
+       it. Two large sets with a likeness of 0.8 share no band in one of 100,000 cases. Small sets miss each other more
+       often, so they also get a key for each subset that a like set can share with them, and none is missed.
     2. Equal sets become one class, so copies are reduced before anything is shuffled by content.
     3. Classes sharing a band are linked to the smallest class there, never to each other, and the connected
        components of these links hold every pair that shares a band.
@@ -50,14 +55,14 @@ def near_duplicates(
        group of near copies costs about as much as it has rows.
     """
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    profile = partial(_profiles, width=shingle_words, bands=bands, band_values=band_values)
+    profile = partial(_profiles, width=shingle_words, bands=bands, band_values=band_values, percent=percent)
     rows = stage(
         source.mapInArrow(profile, f"id {source.schema['id'].dataType.simpleString()}, n long, class binary, bands array<long>"),
         "signatures",
     )
     # The bands of equal sets are equal, so any copy's will do.
     classes = rows.where("n > 0").groupBy("class").agg(F.first("bands").alias("bands"), F.first("n").alias("n"))
-    members = classes.select("class", F.posexplode("bands").alias("band", "value"))
+    members = classes.select("class", F.posexplode("bands").alias("band", "value")).withColumn("band", F.least("band", F.lit(bands)))
     lowest = members.groupBy("band", "value").agg(F.min("class").alias("low"), F.count(F.lit(1)).alias("size"))
     near = members.join(lowest.where("size > 1"), ["band", "value"]).select(F.col("class").alias("a"), F.col("low").alias("b"))
     groups = connected_components(near)
@@ -112,7 +117,23 @@ def _digest(shingles: np.ndarray) -> bytes:
         return mix(shingles).sum(dtype=np.uint64).tobytes() + mix(~shingles).sum(dtype=np.uint64).tobytes()
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, band_values: int) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=256)
+def _left_out(size: int, percent: int) -> list[np.ndarray]:
+    """Which shingles of a small set to leave out for every subset that a like set can share; none for a large set."""
+    most = size - -(-percent * size // 100)
+    if not size or sum(comb(size, k) for k in range(most + 1)) > MOST_SUBSETS:
+        return []
+    return [np.array(list(combinations(range(size), k)), np.int64).reshape(comb(size, k), k) for k in range(most + 1)]
+
+
+def _subset_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    hashed = mix(~shingles)
+    total = hashed.sum(dtype=np.uint64)
+    keys = [mix(total - hashed[out].sum(axis=1, dtype=np.uint64)) for out in _left_out(len(shingles), percent)]
+    return np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+
+
+def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, band_values: int, percent: int) -> Iterator[pa.RecordBatch]:
     draw = np.random.Generator(np.random.PCG64(5))
     factors = draw.integers(0, 1 << 63, bands * band_values // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     weights = draw.integers(0, 1 << 63, band_values, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -127,13 +148,14 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, band_va
                     low, high = np.minimum(low, signatures[row, :, 0]), np.maximum(high, signatures[row, :, 1])
                 signatures[row, :, 0], signatures[row, :, 1] = low, high
         keys = mix((mix(signatures.reshape(len(sets), bands, band_values)) * weights).sum(axis=2, dtype=np.uint64)).view(np.int64)
-        offsets = np.arange(0, (len(sets) + 1) * bands, bands, dtype=np.int32)
+        lists = [np.concatenate([own, _subset_keys(x, percent)]) for own, x in zip(keys, sets, strict=True)]
+        offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"),
                 pa.array([len(x) for x in sets], pa.int64()),
                 pa.array([_digest(x) for x in sets], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lists))),
             ],
             names=["id", "n", "class", "bands"],
         )

@@ -60,3 +60,15 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert sorted((r.node, r.root) for r in found) == [*((i, 0) for i in range(61)), (100, 100), (101, 100)]
+
+
+def test_short_texts_do_not_depend_on_bands(spark):
+    rows = []
+    for i in range(100):
+        words = [f"w{i}x{k}" for k in range(13)]
+        rows += [(4 * i, " ".join(words[:8])), (4 * i + 1, " ".join(words[:7]))]  # 4 of 5 shingles shared
+        words = [f"v{i}x{k}" for k in range(13)]
+        rows += [(4 * i + 2, " ".join(words)), (4 * i + 3, " ".join(words[1:12]))]  # 8 of 10
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs, bands=1).collect()
+    assert {row.doc_id: row.component_id for row in found} == {i: i // 2 * 2 for i in range(400)}

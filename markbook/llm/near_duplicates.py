@@ -121,8 +121,11 @@ def _digest(shingles: np.ndarray) -> bytes:
 def _left_out(size: int, percent: int) -> list[np.ndarray]:
     """Which shingles of a small set to leave out for every subset that a like set can share; none for a large set."""
     most = size - -(-percent * size // 100)
-    if not size or sum(comb(size, k) for k in range(most + 1)) > MOST_SUBSETS:
-        return []
+    subsets = 0
+    for k in range(most + 1):  # stops early, as the later numbers of a large set are huge
+        subsets += comb(size, k)
+        if subsets > MOST_SUBSETS or not size:
+            return []
     return [np.array(list(combinations(range(size), k)), np.int64).reshape(comb(size, k), k) for k in range(most + 1)]
 
 

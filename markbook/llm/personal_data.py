@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.rows import add_columns
@@ -37,11 +37,9 @@ _CLUE = re.compile(f"[0-9{_SIGNS}](?:(?<=[0-9])|{_JOINED})")
 _GROUP = r"[(+]{0,2}[0-9](?:[0-9()/-]|\.(?=[0-9]))*+(?=[ \t\n\v\f\r.,;:!?\"'\]}>]|\Z)"
 _GROUPS = re.compile(rf"{_GROUP}(?:[ \t]++(?:[/-][ \t]++)?{_GROUP})*+")
 _BREAK = re.compile(r"[ \t\n\v\f\r]|\Z")
-_WORD = re.compile(r"[^ \t\n\v\f\r]+")
+_BLANKS = " \t\n\v\f\r"
 _TRIM = ".,;:!?\"'()[]{}<>"
 
-#: How far back the two words before an identifier are looked for.
-CONTEXT_CHARS = 200
 #: An identifier without a known form has at least so many signs and digits; an address needs no digits.
 LEAST_SIGNS, LEAST_DIGITS = 6, 3
 #: A context counts if so many different identifiers follow it, and if seeds follow it so often.
@@ -147,8 +145,7 @@ def _scan(texts: pa.Array) -> list[pa.Array]:
                 edge -= 1
             if not edge or not _BREAK.match(text, edge - 1):
                 continue
-            from_ = max(0, edge - CONTEXT_CHARS)
-            before = _WORD.findall(text, from_, edge)[1 if from_ else 0 :][-2:]  # the first may be cut
+            before = _words_before(text, edge)
             if before:
                 uses[-1].append((kind, start, end, len(contexts), len(before)))
                 contexts.append(" ".join([".", *before][-2:]))
@@ -161,6 +158,22 @@ def _scan(texts: pa.Array) -> list[pa.Array]:
     return [pa.array(spans, pa.list_(_SPAN)), pa.array(uses, pa.list_(_USE))]
 
 
+def _words_before(text: str, end: int) -> list[str]:
+    """The last two words before ``end``, or fewer, in their order."""
+    found: list[str] = []
+    while len(found) < 2:
+        while end and text[end - 1] in _BLANKS:
+            end -= 1
+        if not end:
+            break
+        start = end
+        while start and text[start - 1] not in _BLANKS:
+            start -= 1
+        found.insert(0, text[start:end])
+        end = start
+    return found
+
+
 def _one_word(hashes: np.ndarray) -> np.ndarray:
     """The contexts that each word is; they are odd numbers."""
     return (windows(hashes, 1) | np.uint64(1)).view(np.int64)
@@ -190,17 +203,19 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     stays null. All rows and columns are kept.
     """
     _, learned = _found(docs.select(F.col(text_col).alias("text")), [])
-    keyed = docs.withColumn("_key", F.xxhash64(text_col)).join(learned.select(F.col("text_key").alias("_key"), F.col("learned").alias("_learned")), "_key", "left")
     names, schema = docs.columns, docs.schema
+    own = [f"own_{name}" for name in names]  # no column that is added here has such a name
+    text = f"own_{text_col}"
+    keyed = docs.toDF(*own).withColumn("text_key", _text_key(text)).join(learned, "text_key", "left")
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
-            pairs = zip(batch.column(text_col).to_pylist(), batch.column("_learned").to_pylist(), strict=True)
+        for batch in slices(batches, text):
+            pairs = zip(batch.column(text).to_pylist(), batch.column("learned").to_pylist(), strict=True)
             texts = [None if text is None else _masked(text, learned or []) for text, learned in pairs]
-            made = [pa.array(texts, batch.schema.field(name).type) if name == text_col else batch.column(name) for name in names]
+            made = [pa.array(texts, batch.schema.field(name).type) if name == text else batch.column(name) for name in own]
             yield pa.RecordBatch.from_arrays(made, names=names)
 
-    return keyed.select(*names, "_learned").mapInArrow(masked, schema)
+    return keyed.select(*own, "learned").mapInArrow(masked, schema)
 
 
 def _masked(text: str, learned: list[dict]) -> str:
@@ -213,9 +228,14 @@ def _masked(text: str, learned: list[dict]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _text_key(column: str) -> Column:
+    """128 bits that stand for a text; texts are matched by it, so that they need not be shuffled."""
+    return F.unhex(F.md5(F.col(column)))
+
+
 def _found(texts: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
     """The scanned rows (``keep``, ``text_key``, ``base``, ``uses``) and what :func:`learned_spans` makes of them."""
-    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    keyed = texts.withColumn("text_key", _text_key("text"))
     span = "kind: int, start: int, end: int"
     fields = f"base array<struct<{span}>>, uses array<struct<{span}, value: long, context: long>>"
     rows = stage(add_columns(keyed, "text", _scan, fields, [*keep, "text_key"]), "identifiers")

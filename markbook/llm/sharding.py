@@ -63,14 +63,14 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 4, id_col
     Rows with equal ids and texts may trade places; null ids come first. Columns named ``shard`` or ``slot`` are
     replaced. The numbered rows are written once under ``spark.checkpoint.dir``.
     """
-    keyed = docs.drop("shard", "slot").withColumn("_text", F.xxhash64(F.col(text_col)))
-    numbered = sequence_ids(keyed, [id_col, "_text"], start=-1, name="_row").drop("_text")
-    place = F.col("_place")
-    placed = numbered.withColumn("_place", permuted(F.col("_row"), numbered.count(), seed))
+    row = F.struct(*docs.drop("shard", "slot").columns)
+    keyed = docs.select(row.alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text"))
+    numbered = sequence_ids(keyed, ["id", "text"], start=-1, name="number")
+    placed = numbered.select("row", permuted(F.col("number"), numbered.count(), seed).alias("place"))
     return placed.select(
-        *docs.drop("shard", "slot").columns,
-        F.pmod(place, F.lit(shards)).cast("int").alias("shard"),
-        F.expr(f"_place div {shards}").alias("slot"),
+        "row.*",
+        F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+        F.expr(f"place div {shards}").alias("slot"),
     )
 
 

@@ -22,19 +22,27 @@ from markbook.sources.store import stage
 SHINGLE_WORDS = 5
 
 
+def _renamed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``own_`` before each column's name, so that no column a stage adds can have that name."""
+    return docs.toDF(*(f"own_{name}" for name in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs proven on the labelled ones among ``docs``."""
     counts = measure(docs, keep=["doc_id", "lang"])
     cutoffs = certified_cutoffs(counts, spark.read.parquet(f"{folder}/labels.parquet"))
-    return judge(measure(docs), cutoffs).where("kept").select(*docs.columns)
+    own = _renamed(docs)
+    kept = judge(measure(own, "own_text"), cutoffs, "own_lang").where("kept")
+    return kept.select(*own.columns).toDF(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; of repeated rows any one."""
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    grouped = near_duplicates(keyed, "_key", shingle_words=SHINGLE_WORDS)
-    kept = grouped.where("kept").select("_key").distinct()
-    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)
+    own = _renamed(docs)
+    keyed = own.withColumn("key", F.struct("own_doc_id", F.xxhash64("own_text").alias("text")))
+    grouped = near_duplicates(keyed, "key", "own_text", shingle_words=SHINGLE_WORDS)
+    kept = grouped.where("kept").select("key").distinct()
+    return keyed.join(kept, "key").dropDuplicates(["key"]).select(*own.columns).toDF(*docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm.byte_bpe import encode_texts
+from markbook.llm.main_text import extract_main_text
 from markbook.llm.mixing import plan_copies
 from markbook.llm.near_duplicates import near_duplicates
 from markbook.llm.neighbours import nearest
@@ -103,3 +104,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all vectors for every twentieth one; see :func:`nearest`."""
     vectors = _table(spark, folder, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it; see :func:`extract_main_text`."""
+    found = extract_main_text(_table(spark, folder, "pages"), keep=["page_id", "url"])
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm.byte_bpe import encode_texts
+from markbook.llm.lexical_search import search
 from markbook.llm.main_text import extract_main_text
 from markbook.llm.mixing import plan_copies
 from markbook.llm.near_duplicates import near_duplicates
@@ -110,3 +111,9 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without what surrounds it; see :func:`extract_main_text`."""
     found = extract_main_text(_table(spark, folder, "pages"), keep=["page_id", "url"])
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best by their words; see :func:`search`."""
+    found = search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

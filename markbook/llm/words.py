@@ -67,13 +67,13 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Hash every word of every text; ``fold_case`` compares A-Z as a-z."""
+def words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = _BREAK) -> Words:
+    """Hash every word of every text; ``fold_case`` compares A-Z as a-z, ``breaks`` tells for each byte whether it ends a word."""
     raw, offsets = utf8(texts)
     size = len(raw)
     if not size:
         return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64))
-    solid = ~_BREAK[raw]
+    solid = ~breaks[raw]
     fresh = np.ones(size + 1, dtype=bool)  # where no word goes on from the byte before
     fresh[1:-1] = ~solid[:-1]
     fresh[offsets] = True

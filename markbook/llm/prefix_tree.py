@@ -51,8 +51,9 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
     coded = turns.select("conv_id", F.struct("turn", content.alias("content"), F.octet_length(text).alias("size")).alias("own"))
     paths = coded.groupBy("conv_id").agg(F.array_sort(F.collect_list("own")).alias("own")).select("conv_id", "own.content", "own.size")
     if conversations is not None:
-        silent = conversations.select("conv_id").distinct().join(turns.select("conv_id"), "conv_id", "left_anti")
-        paths = paths.unionByName(silent.select("conv_id", F.expr("cast(array() as array<binary>)").alias("content"), F.expr("cast(array() as array<int>)").alias("size")))
+        names = conversations.select("conv_id").where("conv_id is not null").distinct()
+        none = (F.coalesce(name, F.expr(f"cast(array() as {kind})")).alias(name) for name, kind in paths.dtypes[1:])
+        paths = names.join(paths, "conv_id", "full").select("conv_id", *none)
     paths = stage(paths, "turn-paths")
     turns_in_all = paths.agg(F.sum(F.size("content") + 1)).first()[0] or 0
     # Copies of one conversation are told apart by their ids, so that they can fill several shards.

@@ -10,24 +10,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Digits after the point to which ratios are exact, and to which a grade made of them is.
+RATIO_PLACES, GRADE_PLACES = 24, 20
+
+
 def pct_ratio(score: Column | str, max_points: Column | str) -> Column:
-    """``score / max_points * 100`` as a decimal with 20 places; null for a null score or zero maximum.
+    """``score / max_points * 100`` as a decimal with 24 places; null for a null score or zero maximum.
 
-    The divisor is widened so that Spark keeps 20 fractional digits; a grade's
-    tie at a half cent then survives every later step until :func:`round_half_up`.
+    The types are as narrow as points allow, so that Spark keeps these places through sums and means.
     """
-    num = _col(score).cast("decimal(11,2)") * F.lit(100)
-    den = _col(max_points).cast("decimal(17,2)")
-    return F.when(den != 0, num / den)
+    num = (_col(score).cast("decimal(7,2)") * F.lit(100)).cast("decimal(9,2)")
+    den = _col(max_points).cast("decimal(21,2)")
+    return F.when(den != 0, num / den).cast(f"decimal(33,{RATIO_PLACES})")
+
+
+def weighted(average: Column, weight: Column) -> Column:
+    """``average * weight / 100`` of a mean ratio and a weight in percent, without losing a place."""
+    return average.cast(f"decimal(33,{RATIO_PLACES})") * weight / F.lit(100)
 
 
 def round_half_up(c: Column | str, scale: int = 2) -> Column:
     """Round half up to ``scale`` places.
 
-    The value is first cast to twelve places (half up), which absorbs the error of
-    a truncated repeating fraction just below a tie, then rounded.
+    The value is first cast to 20 places (half up). That absorbs the error of repeating fractions that add up to a tie, and
+    is finer than the distance of any other mean to a tie, unless its scores have nine or more large maxima without a common factor.
     """
-    return F.round(_col(c).cast("decimal(38,12)"), scale)
+    return F.round(_col(c).cast(f"decimal(38,{GRADE_PLACES})"), scale)
 
 
 def mean_half_up(values: Column | str) -> Column:

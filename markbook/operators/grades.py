@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.numeric import mean_half_up, pct_ratio, round_half_up
+from markbook.functions.numeric import mean_half_up, pct_ratio, round_half_up, weighted
 from markbook.sources.book import Book, unique_scores, within
 
 GRADE = "decimal(10,2)"
@@ -135,7 +135,7 @@ def _weighted(book: Book, averages: dict[str, Column]) -> DataFrame:
     terms = stats.select("*", *[avg.alias(f"_avg_{name}") for name, avg in averages.items()])
     grade = terms.groupBy("course_id", "student_id").agg(
         *[
-            F.sum(F.col(f"_avg_{name}") * F.col("weight_percentage") / F.lit(100)).alias(f"_raw_{name}")
+            F.sum(weighted(F.col(f"_avg_{name}"), F.col("weight_percentage"))).alias(f"_raw_{name}")
             for name in averages
         ]
     )

@@ -131,7 +131,11 @@ def _weighted(book: Book, averages: dict[str, Column]) -> DataFrame:
         .join(weight_gate(book), "course_id", "left_semi")
         .join(weights, "category_id", "left")
     )
-    stats = _statistics(scored_rows(book, assignments), "weight_percentage")
+    return _roll_up(_statistics(scored_rows(book, assignments), "weight_percentage"), book.students, averages)
+
+
+def _roll_up(stats: DataFrame, students: DataFrame, averages: dict[str, Column]) -> DataFrame:
+    """Grades per (course, student) from category statistics with the category's weight."""
     terms = stats.select("*", *[avg.alias(f"_avg_{name}") for name, avg in averages.items()])
     grade = terms.groupBy("course_id", "student_id").agg(
         *[
@@ -139,13 +143,35 @@ def _weighted(book: Book, averages: dict[str, Column]) -> DataFrame:
             for name in averages
         ]
     )
-    students = book.students.select("student_id", "first_name", "last_name")
-    return grade.join(students, "student_id").select(
+    return grade.join(students.select("student_id", "first_name", "last_name"), "student_id").select(
         "course_id", "student_id", "first_name", "last_name",
         *[round_half_up(f"_raw_{name}").cast(GRADE).alias(name) for name in averages],
     )
 
 
+def category_sums(book: Book) -> DataFrame:
+    """What final grades are made of: per (course, student, category) the scores ``n``, those with a ratio ``n_scored``, and their ``pct_sum``.
+
+    Sums of two sets of scores add up to those of both, so they can be kept current without reading the scores again.
+    """
+    return _category_stats(book).select("course_id", "student_id", "category_id", "n", "n_scored", "pct_sum")
+
+
+def change_sums(sums: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """``sums`` of :func:`category_sums` after taking out those of some scores and adding those of others."""
+    keys, values = ["course_id", "student_id", "category_id"], ["n", "n_scored", "pct_sum"]
+    taken = removed.select(*keys, *((-F.col(name)).alias(name) for name in values))
+    every = sums.unionByName(taken).unionByName(added).groupBy(*keys)
+    return every.agg(*(F.sum(name).cast(sums.schema[name].dataType).alias(name) for name in values)).where("n > 0")
+
+
+def grades_of_sums(book: Book, sums: DataFrame) -> DataFrame:
+    """The final grades that :func:`final_grades` gives, from the sums of the scores; ``book.scores`` is not read."""
+    weights = book.categories.select("category_id", "weight_percentage")
+    gated = sums.join(weight_gate(book), "course_id", "left_semi").join(weights, "category_id", "left")
+    return _roll_up(gated, book.students, {"final_grade": _average()})
+
+
 def final_grades(book: Book) -> DataFrame:
     """Weighted final grade of every student in every course passing the exact-100 weight gate."""
     return _weighted(book, {"final_grade": _average()})

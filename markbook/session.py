@@ -34,15 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, streaming checkpoints and outputs
-    under it. Where it is unset, a new folder under the session's warehouse is
-    set, since every executor sees the warehouse, whatever the master.
+    under it. Where it is unset, a local session gets a new folder under its warehouse. On a cluster
+    that is an error, as executors might not share the warehouse's folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"_work-{uuid.uuid4().hex}")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"_work-{uuid.uuid4().hex}"))
+        return spark.sparkContext.getCheckpointDir()
     return configured
 
 

@@ -29,7 +29,8 @@ from markbook.plans.output import output_folder, persist
 from markbook.sources.book import Book, read_book, read_table, table_path, unique_scores
 from markbook.sources.schema import SCHEMAS
 from markbook.sources.paths import child_names, is_file, make_dir
-from markbook.sources.store import write_table
+from markbook.sources.store import stage, write_table
+from markbook.streaming.state import BucketedState, Draft
 
 PAIR = ["student_id", "assignment_id"]
 WINNER_FIELDS = ("submitted_at", "submission_id", "score", "course_id")
@@ -79,11 +80,15 @@ def _write_batch(df: DataFrame, root: str, part: str, batch_id: int) -> None:
     make_dir(spark, os.path.join(_records(root, part), f"{batch_id}_{attempt}"))
 
 
+def _passed(spark: SparkSession, root: str, query: str) -> set[int]:
+    """The batches that the stream's checkpoint has passed."""
+    return {int(name) for name in child_names(spark, os.path.join(root, "_checkpoints", query, "commits")) if name.isdigit()}
+
+
 def _require_finished(spark: SparkSession, root: str, query: str, parts: tuple[str, ...]) -> None:
     """Raise when the stream's checkpoint has passed a batch whose output has no record."""
-    passed = {int(name) for name in child_names(spark, os.path.join(root, "_checkpoints", query, "commits")) if name.isdigit()}
     for part in parts:
-        if missing := passed - set(_attempts(spark, root, part)):
+        if missing := _passed(spark, root, query) - set(_attempts(spark, root, part)):
             raise RuntimeError(f"{part} of batches {sorted(missing)} under {root} were never finished, but the stream has passed them")
 
 
@@ -95,17 +100,6 @@ def _read_parts(spark: SparkSession, root: str, part: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _read_versions(spark: SparkSession, root: str, part: str) -> DataFrame:
-    """Every finished batch written under ``root/part``, with its batch id as ``version``."""
-    paths = list(_attempts(spark, root, part).values())
-    base = os.path.join(root, part)
-    return (
-        spark.read.option("basePath", base).parquet(*paths)
-        .withColumnRenamed("batch", "version")
-        .drop("attempt")
-    )
-
-
 def _run_folder(root: str) -> str:
     """A new folder for the tables one run of a job writes after its stream."""
     return os.path.join(root, "runs", uuid.uuid4().hex)
@@ -220,52 +214,79 @@ def merge_score_submissions(spark: SparkSession, folder: str, out: str | None =
     return persist(spark, result, run, "merge_result")
 
 
-def _versioned_latest(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest ``version`` of every key of a versioned table (one row per key)."""
-    latest = df.groupBy(*keys).agg(F.max("version").alias("version"))
-    return df.join(latest, [*keys, "version"], "left_semi").drop("version")
+_CURRENT = "score_id", "student_id", "assignment_id", "score", "submitted_at", "submission_id"
 
 
-def _live_table(spark: SparkSession, folder: str, out: str | None, label: str, compute, keys: list[str], reach: str) -> DataFrame:
-    """Keep a table current over the stream: a full version first, then one version per batch for touched keys.
+def _live_table(spark: SparkSession, folder: str, out: str | None, label: str, column: str, start, change) -> DataFrame:
+    """Keep a table current over the stream, in buckets by ``column``; every batch changes only the buckets that its winners touch.
 
-    ``compute(book)`` builds the table from a book. A batch can change the rows of ``keys`` that its winners
-    touch, and those depend on all scores of the same ``reach`` (a column of scores): only these are merged.
+    The state holds all current ``scores``, the ``table``, and what else it is made of. ``start(draft, book)`` writes the table for the
+    stored book; ``change(draft, book, scores, removed, added)`` writes it for the touched buckets, given all their scores and
+    those that a batch takes out and puts in.
     """
     root = output_folder(spark, out, label)
     book = read_book(spark, folder)
-    _write_batch(compute(book), root, "table", -1)
-    courses = book.assignments.select("assignment_id", "course_id").dropDuplicates(["assignment_id"])
+    state = BucketedState(spark, os.path.join(root, "state"), column)
+    if not state.versions():
+        draft = state.start(book.scores.count())
+        stored = unique_scores(book.scores).withColumns({"submitted_at": F.lit(None).cast("timestamp"), "submission_id": F.lit(None).cast("bigint")})
+        start(draft, book.with_tables(scores=draft.write("scores", stored.select(*_CURRENT))))
+        draft.finish()
 
     def refresh(batch_id: int) -> None:
+        if batch_id in state.versions():
+            return
         batch = spark.read.schema(_WINNER_PARTS).parquet(_attempts(spark, root, "winners")[batch_id])
-        touched = batch.select(*PAIR).join(courses, "assignment_id").select(*keys).distinct()
-        within = touched.select(reach).distinct()
-        parts = _read_parts(spark, root, "winners", _WINNER_PARTS).join(within, reach, "left_semi")
-        stored = book.scores.join(within, reach, "left_semi")
-        merged = merged_scores(stored, winners_of(parts), numbered=False)
-        _write_batch(compute(book.with_tables(scores=merged)).join(touched, keys, "left_semi"), root, "table", batch_id)
+        draft = state.next(batch_id, batch)
+        before = draft.before("scores")
+        held = before.where("submission_id is not null").select(*PAIR, F.struct("submitted_at", "submission_id").alias("_held"))
+        newer = F.col("_held").isNull() | (F.struct("w.submitted_at", "w.submission_id") > F.col("_held"))
+        won = batch.join(held, PAIR, "left").where(newer).select(*PAIR, "w.score", "w.submitted_at", "w.submission_id")
+        added = stage(won.withColumn("score_id", -F.col("submission_id")).select(*_CURRENT), "live-scores")
+        pairs = added.select(*PAIR)
+        removed = before.join(pairs, PAIR, "left_semi")
+        scores = draft.write("scores", before.join(pairs, PAIR, "left_anti").unionByName(added))
+        change(draft, book, scores, removed, added)
+        draft.finish()
 
     _merge_stream(spark, folder, root, on_batch=refresh)
-    _require_finished(spark, root, "merge", ("table",))
-    return _versioned_latest(_read_versions(spark, root, "table"), keys)
+    if missing := _passed(spark, root, "merge") - set(state.versions()):
+        raise RuntimeError(f"{label} of batches {sorted(missing)} under {root} was never finished, but the stream has passed them")
+    return state.read("table")
 
 
 def live_final_grades(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Weighted final grades kept current while submissions stream in.
 
-    The grades table starts as a full grading of the stored book; every
-    micro-batch then regrades only the (course, student) pairs its winners
-    touch and writes them as a new version. The current table is the latest
-    version of every pair, which after the stream equals a full regrade of the
-    merged book.
+    Each student's score ratios are kept as sums and counts per category. A batch takes the old scores of its winners out of
+    them, puts the new ones in, and grades the students of the touched buckets from the sums. After the stream, the table
+    equals a full regrade of the merged book.
     """
-    return _live_table(spark, folder, out, "live_final_grades", grades.final_grades, ["course_id", "student_id"], "student_id")
+
+    def start(draft: Draft, book: Book) -> None:
+        draft.write("table", grades.grades_of_sums(book, draft.write("sums", grades.category_sums(book))))
+
+    def change(draft: Draft, book: Book, scores: DataFrame, removed: DataFrame, added: DataFrame) -> None:
+        out_of, into = (grades.category_sums(book.with_tables(scores=rows)) for rows in (removed, added))
+        sums = draft.write("sums", grades.change_sums(draft.before("sums"), out_of, into))
+        draft.write("table", grades.grades_of_sums(book, sums))
+
+    return _live_table(spark, folder, out, "live_final_grades", "student_id", start, change)
 
 
 def rolling_assignment_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Assignment statistics kept current over the submission stream (regrading touched assignments)."""
-    return _live_table(spark, folder, out, "rolling_assignment_stats", reports.assignment_stats, ["assignment_id"], "assignment_id")
+    """Assignment statistics kept current over the submission stream.
+
+    A lowest or highest score that is replaced can't be taken out of a statistic, so the assignments of the touched buckets are computed anew.
+    """
+
+    def start(draft: Draft, book: Book) -> None:
+        draft.write("table", reports.assignment_stats(book))
+
+    def change(draft: Draft, book: Book, scores: DataFrame, removed: DataFrame, added: DataFrame) -> None:
+        start(draft, book.with_tables(scores=scores))
+
+    return _live_table(spark, folder, out, "rolling_assignment_stats", "assignment_id", start, change)
 
 
 def score_drift(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from markbook.plans import reference_sql
 from markbook.session import new_folder
 from markbook.sources.schema import BOOK_TABLES
 from markbook.streaming import submissions
+from markbook.streaming.state import BucketedState, Draft
 from tests.compare import same_rows
 
 JOBS = {
@@ -93,3 +94,39 @@ def test_missing_record_of_a_passed_batch_is_an_error(spark, sf0001, monkeypatch
     monkeypatch.setattr(submissions, "make_dir", lambda *_: None)
     with pytest.raises(RuntimeError, match="never finished"):
         submissions.merge_score_submissions(spark, sf0001, out=out)
+
+
+def test_batch_touches_only_the_buckets_of_its_students(spark, sf0001):
+    """A second batch with one student's submissions reads and rewrites one bucket of the state, in all its tables."""
+    staged, (feed,) = _feed_folder(sf0001, 1)
+    one = pc.equal(feed["student_id"], feed["student_id"][0])
+    out = new_folder(spark, "test-buckets")
+    state = BucketedState(spark, os.path.join(out, "state"), "student_id")
+    for index, part in enumerate((feed.filter(pc.invert(one)), feed.filter(one))):
+        _arrive(staged, part, index)
+        result = submissions.live_final_grades(spark, staged, out=out)
+    first, second = (state.version(batch)["tables"] for batch in state.versions()[-2:])
+    assert set(second) == {"scores", "sums", "table"}
+    for name, table in second.items():
+        changed = [bucket for bucket, path in table["buckets"].items() if path != first[name]["buckets"].get(bucket)]
+        assert len(changed) == 1 and len(table["buckets"]) > 5
+    touched = spark.createDataFrame([(feed["student_id"][0].as_py(),)], "student_id long")
+    assert all(f"/bucket={changed[0]}/" in path for path in state.next(1000, touched).before("scores").inputFiles())
+    same_rows(result, sf0001, reference_sql("live_final_grades"))
+
+
+def test_stop_within_a_live_batch_loses_and_repeats_nothing(spark, sf0001, monkeypatch):
+    """The first run stops when the batch's scores and sums are written and its grades are not."""
+    out = new_folder(spark, "test-live-stopped")
+    write = Draft.write
+
+    def stopping(draft, name, rows):
+        if name == "table" and draft._batch_id == 0:
+            raise RuntimeError("stopped by the test")
+        return write(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "write", stopping)
+    with pytest.raises(Exception, match="stopped by the test"):
+        submissions.live_final_grades(spark, sf0001, out=out)
+    monkeypatch.undo()
+    same_rows(submissions.live_final_grades(spark, sf0001, out=out), sf0001, reference_sql("live_final_grades"))

@@ -6,27 +6,28 @@ first, then the other columns). A row is admitted when it passes its row rules
 and references, and no earlier admitted row has its id or its unique key.
 
 Row rules and references need only the loaded parents, so they are one pass of
-broadcast or shuffle joins. The id and unique-key rules are the
-lexicographically first independent set of the rows that conflict through a
-key, and are computed in rounds: a row that comes first in every key group of
-the undecided rows is admitted (all earlier rows of its groups were refused),
-and every undecided row sharing a key with an admitted row is refused. Each
-round is a few aggregations and joins on the keys and decides at least the
-first undecided row; when every id is unique one round decides the whole
-table. Each round's rows are written to the shared folder, so the plan does not
-grow with the rounds and no step is recomputed.
+broadcast or shuffle joins. Most rows share neither id nor unique key with
+another row and are decided by that pass. Among the others, a row that comes
+first in every key group is admitted, and every row sharing a key with it is
+refused. What this leaves open are chains of conflicts, in which a row depends
+on rows that depend on others. They fall into connected components, and each
+component is settled in the order of its rows as they stream through one task.
+So the number of steps does not grow with the length of a chain.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.text import ci
 from markbook.operators.checks import hundred, union_all, violations
+from markbook.operators.components import connected_components, contracted
 from markbook.sources.store import stage
 from markbook.sources.schema import PRIMARY_KEY, SCHEMAS, TEXT_LIMITS, UNIQUE_KEYS, required_columns
 
@@ -117,19 +118,20 @@ def _all_present(names: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
 
 
-def _split_contested(rows: DataFrame, keys: list[tuple[str, list[str]]]) -> tuple[DataFrame, DataFrame]:
-    """Rows that share no key with another row, which are admitted at once, and the others, which the rounds decide."""
-    contested = F.lit(False)
+def _with_contested(rows: DataFrame, pk: str, keys: list[tuple[str, list[str]]]) -> DataFrame:
+    """``rows`` with ``_contested``: whether another row, possibly a copy, has the same id or unique key, or the id is missing."""
+    contested = F.col(pk).isNull()
+    joined = rows
     for i, (_, names) in enumerate(keys):
-        groups = rows.where(_all_present(names)).groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-        rows = rows.join(groups.where("_n > 1").select(*names, F.lit(True).alias(f"_c{i}")), names, "left")
+        groups = rows.where(_all_present(names)).groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        joined = joined.join(groups.select(*names, F.lit(True).alias(f"_c{i}")), names, "left")
         contested = contested | F.col(f"_c{i}").isNotNull()
-    return rows.where(~contested), rows.where(contested)
+    return joined.withColumn("_contested", contested).drop(*(f"_c{i}" for i in range(len(keys))))
 
 
 def _admit_round(open_rows: DataFrame, keys: list[tuple[str, list[str]]], with_keys) -> DataFrame:
-    """One round over the undecided rows: ``rule`` null for admitted rows, a key rule for refused ones, or
-    ``_open`` for rows a later round decides.
+    """A first look at the contested rows: ``rule`` null for admitted rows, a key rule for refused ones, or
+    ``_open`` for rows that depend on others.
 
     A row is admitted when it is first (smallest ``_order``) in each of its key groups; a null key part never
     matches, so such a key does not constrain the row. The group minima come from partial aggregations, so a hot
@@ -159,6 +161,42 @@ def _admit_round(open_rows: DataFrame, keys: list[tuple[str, list[str]]], with_k
     return cand.withColumn("rule", decided).drop("_win", *[f"_b{i}" for i in range(len(keys))])
 
 
+def _settle_chains(open_rows: DataFrame, keys: list[tuple[str, list[str]]]) -> DataFrame:
+    """Decide rows in their order, each by those before it: ``rule`` is null for admitted rows, else the first key that an admitted row has.
+
+    Key groups and components are known by the number of a row in them, so the tasks compare numbers only, whatever the type of a key.
+    """
+    rows = stage(open_rows.withColumn("_row", F.monotonically_increasing_id()), "load-chains")
+    linked = rows
+    for i, (_, names) in enumerate(keys):
+        firsts = rows.where(_all_present(names)).groupBy(*names).agg(F.min("_row").alias(f"_g{i}"))
+        linked = linked.join(firsts, names, "left")
+    groups = [f"_g{i}" for i in range(len(keys))]
+    linked = stage(linked.select("_row", "_order", *groups), "load-groups")
+    edges = linked.select(F.col("_row").alias("a"), F.explode(F.array(*groups)).alias("b"))
+    roots = connected_components(contracted(edges)).withColumnRenamed("node", "_row")
+    placed = linked.join(roots, "_row", "left").withColumn("root", F.coalesce("root", "_row"))
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        component, taken = None, set()
+        for batch in batches:
+            verdicts = []
+            for root, *own in zip(*(batch.column(name).to_pylist() for name in ("root", *groups)), strict=True):
+                if root != component:
+                    component, taken = root, set()
+                held = [key for key in enumerate(own) if key[1] is not None]
+                blocked = next((at for at, group in held if (at, group) in taken), None)
+                if blocked is None:
+                    taken.update(held)
+                verdicts.append(blocked)
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(verdicts, pa.int32())], names=["_row", "_by"])
+
+    ordered = placed.repartition("root").sortWithinPartitions("root", "_order").select("root", "_row", *groups)
+    decided = ordered.mapInArrow(settle, "_row long, _by int")
+    rule = F.get(F.array(*(F.lit(rule) for rule, _ in keys)), F.col("_by"))
+    return rows.drop("rule").join(decided, "_row").withColumn("rule", rule).drop("_row", "_by")
+
+
 def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loaded:
     """Admit the rows of one raw table given its already loaded parent tables.
 
@@ -168,27 +206,26 @@ def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loa
     cols = SCHEMAS[table].names
     pk = PRIMARY_KEY[table]
     key_specs = _key_columns(table, raw)
-    key_cols = [c for _, parts in key_specs for c in parts]
     keys = [(rule, [name for name, _ in parts]) for rule, parts in key_specs]
-    key_names = [name for name, _ in key_cols]
-
-    rows = raw.select(*cols).dropDuplicates()
-    rows = rows.withColumn("_order", F.struct(F.col(pk), *[F.col(c) for c in cols if c != pk]))
-    rows, ref_checks = _with_references(table, rows, parents)
-    staged = stage(rows.select(*cols, "_order", _first_rule(_row_checks(table) + ref_checks).alias("rule")),
-                   f"load-{table}")
+    key_names = [name for _, names in keys for name in names]
 
     def with_keys(df: DataFrame) -> DataFrame:
-        return df.select("*", *[expr.alias(name) for name, expr in key_cols])
-
-    decided = [staged.where(F.col("rule").isNotNull())]
-    free, open_rows = _split_contested(with_keys(staged.where(F.col("rule").isNull())), keys)
-    decided.append(free.select(*staged.columns))
-    open_rows = with_keys(stage(open_rows.select(*staged.columns), f"load-{table}"))
-    while not open_rows.isEmpty():
+        return df.select("*", *[expr.alias(name) for _, parts in key_specs for name, expr in parts])
+
+    flagged = _with_contested(with_keys(raw.select(*cols)), pk, keys).drop(*key_names)
+    rows, ref_checks = _with_references(table, flagged, parents)
+    staged = stage(rows.select(*cols, "_contested", _first_rule(_row_checks(table) + ref_checks).alias("rule")), f"load-{table}")
+    contested = staged.where("_contested").drop("_contested").dropDuplicates()
+    decided = [staged.where("not _contested").drop("_contested"), contested.where("rule is not null")]
+    # Rows are taken by id, then by their other columns.
+    order = F.struct(F.col(pk), *[F.col(c) for c in cols if c != pk])
+    open_rows = with_keys(stage(contested.where("rule is null").withColumn("_order", order), f"load-{table}"))
+    if not open_rows.isEmpty():
         step = stage(_admit_round(open_rows, keys, with_keys).drop(*key_names), f"load-{table}")
-        decided.append(step.where(F.col("rule").isNull() | (F.col("rule") != "_open")))
-        open_rows = with_keys(step.where(F.col("rule") == "_open").withColumn("rule", F.lit(None).cast("string")))
+        decided.append(step.where("rule is null or rule <> '_open'").select(*cols, "rule"))
+        chains = step.where("rule = '_open'")
+        if not chains.isEmpty():
+            decided.append(stage(_settle_chains(with_keys(chains), keys).select(*cols, "rule"), f"load-{table}"))
     result = union_all(decided)
 
     if table == "categories":

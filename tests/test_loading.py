@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from markbook.operators import components, loading
 from markbook.plans import lifecycle
 from markbook.session import new_folder
+from markbook.sources import store
 from markbook.sources.book import read_book
 from markbook.sources.schema import BOOK_TABLES, SCHEMAS
 from tests import brute
@@ -64,3 +66,25 @@ def test_load_book_frees_an_id_whose_first_row_is_refused(spark):
     assert loaded == [(1, "k@example.edu"), (2, "m@example.edu"), (5, "p@example.edu"), (6, "q@example.edu")]
     want, _ = brute.load_book(folder)
     assert summary == want
+
+
+def test_long_chain_of_conflicts_takes_no_more_steps(spark, monkeypatch):
+    """Each student made up here shares an id with the one before and an email with the one after, so every decision depends on the last."""
+    written = []
+    monkeypatch.setattr(loading, "stage", lambda df, label: written.append(label) or store.stage(df, label))
+    monkeypatch.setattr(components, "stage", lambda df, label: written.append(label) or store.stage(df, label))
+    steps = []
+    for length in (8, 1000):
+        folder = new_folder(spark, "test-long-chain")
+        students = [((i + 1) // 2, f"Name {i:04d}", "Li", f"{i // 2}@example.edu") for i in range(length)]
+        for table in BOOK_TABLES:
+            rows = students if table == "students" else []
+            spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+        out = new_folder(spark, "test-long-chain-load")
+        written.clear()
+        summary = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected) for r in lifecycle.load_book(spark, folder, out).collect()}
+        steps.append(len(written))
+        want, ids = brute.load_book(folder)
+        assert summary == want
+        assert {r.student_id for r in read_book(spark, out).students.collect()} == ids["students"]
+    assert steps[0] == steps[1]

@@ -150,22 +150,21 @@ def append_new_assignments(book: Book, requests: DataFrame) -> Change:
             (~F.col("due_date_ok"), "invalid_due_date"),
         ),
     )
-    candidates = checked.where(F.size("rules") == 0)
-    first = candidates.groupBy("course_id", "_name").agg(F.min("request_id").alias("request_id"))
-    winners = candidates.join(first.select("request_id"), "request_id", "left_semi")
-    repeats = candidates.join(first.select("request_id"), "request_id", "left_anti").withColumn(
-        "rules", F.array(F.lit("uq_assignment_name_in_course"))
-    )
+    # The first sound request for a name gets it, and every later one has that fault too, whatever else is wrong with it.
+    sound = checked.where(F.size("rules") == 0)
+    holders = sound.groupBy("course_id", "_name").agg(F.min("request_id").alias("_holder"))
+    name_taken = (F.col("_holder") < F.col("request_id")) & ~_present("_name_used")
+    judged = checked.join(holders, ["course_id", "_name"], "left").withColumn(
+        "rules", F.when(name_taken, F.array_append("rules", F.lit("uq_assignment_name_in_course"))).otherwise(F.col("rules"))
+    )
+    winners = judged.where(F.size("rules") == 0)
     start = max_id(book.assignments, "assignment_id")
     accepted = sequence_ids(winners, ["course_id", "request_id"], start, "assignment_id")
     rows = accepted.select(
         "assignment_id", "request_id", "course_id", "category_id", "assignment_name", "max_points", "due_date"
     )
     table = book.assignments.unionByName(rows.drop("request_id"))
-    refused = _refusals(checked.where(F.size("rules") > 0), "new_assignments", "request_id").unionByName(
-        _refusals(repeats, "new_assignments", "request_id")
-    )
-    return Change(rows, table, refused)
+    return Change(rows, table, _refusals(judged.where(F.size("rules") > 0), "new_assignments", "request_id"))
 
 
 # ---------------------------------------------------------------------------
@@ -201,6 +200,36 @@ def append_students(students: DataFrame, requests: DataFrame) -> Change:
     return Change(rows, students.unionByName(rows.drop("request_id")), _refusals(refused, "students", "request_id"))
 
 
+def append_courses(courses: DataFrame, requests: DataFrame) -> Change:
+    """Validated append of courses (``request_id`` and the columns of courses but the id), taken in ``request_id`` order.
+
+    Every column must be present and within its limit, and no stored course and no earlier accepted request may be
+    the same offering, with text compared ignoring case and accents.
+    """
+    columns = SCHEMAS["courses"].names[1:]
+    offering = ["_department", "_course_number", "_semester", "year"]
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumns({f"_{name}": ci(name) for name in ("department", "course_number", "semester")})
+
+    checked = keyed(requests.dropDuplicates(["request_id"])).join(_flag(keyed(courses), offering, "_offered"), offering, "left").withColumn(
+        "rules",
+        _rules(
+            *((F.col(name).isNull(), f"nn_courses_{name}") for name in columns),
+            *((F.char_length(name) > most, f"type_courses_{name}") for name, most in TEXT_LIMITS["courses"].items()),
+            (_present("_offered"), "uq_course_offering"),
+        ),
+    )
+    holders = checked.where(F.size("rules") == 0).groupBy(*offering).agg(F.min("request_id").alias("_holder"))
+    repeated = (F.col("_holder") < F.col("request_id")) & ~_present("_offered")
+    judged = checked.join(holders, offering, "left").withColumn(
+        "rules", F.when(repeated, F.array_append("rules", F.lit("uq_course_offering"))).otherwise(F.col("rules"))
+    )
+    accepted = judged.where(F.size("rules") == 0).select("request_id", *columns)
+    rows = sequence_ids(accepted, ["request_id"], max_id(courses, "course_id"), "course_id").select("course_id", "request_id", *columns)
+    return Change(rows, courses.unionByName(rows.drop("request_id")), _refusals(judged.where(F.size("rules") > 0), "courses", "request_id"))
+
+
 # ---------------------------------------------------------------------------
 # Enrollment and category requests
 # ---------------------------------------------------------------------------

@@ -466,22 +466,24 @@ def score_row_rules(book: Book) -> DataFrame:
     return violations(hits, "scores", F.col("rule"), "score_id")
 
 
-def audit(book: Book) -> DataFrame:
-    """Every standing rule of the book in one violation report; a clean book gives no row.
+def row_rules(rows: Book, book: Book) -> list[DataFrame]:
+    """The rules that tell whether a row of ``rows`` is sound by itself and by the rows of ``book`` that it refers to.
 
     The row rules of scores, the largest table, are checked in one pass
     (:func:`score_row_rules`); the other tables are small and checked rule by rule.
     """
-    frames = [
-        *[_not_null_one(book.table(t), t) for t in BOOK_TABLES if t != "scores"],
-        score_row_rules(book),
-        check_primary_keys(book),
-        check_unique_keys(book),
-        check_foreign_keys(book),
-        _category_orphans(book),
-        *_range_rules(book, scores=False),
-        course_totals_above_100(book.categories),
+    return [
+        *[_not_null_one(rows.table(t), t) for t in BOOK_TABLES if t != "scores"],
+        score_row_rules(book.with_tables(scores=rows.scores)),
+        check_foreign_keys(rows.with_tables(students=book.students, courses=book.courses)),
+        _category_orphans(rows.with_tables(categories=book.categories)),
+        *_range_rules(rows, scores=False),
     ]
+
+
+def audit(book: Book) -> DataFrame:
+    """Every standing rule of the book in one violation report; a clean book gives no row."""
+    frames = [*row_rules(book, book), check_primary_keys(book), check_unique_keys(book), course_totals_above_100(book.categories)]
     return distinct_violations(union_all(frames))
 
 

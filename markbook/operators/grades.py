@@ -29,6 +29,8 @@ def scored_rows(book: Book, assignments: DataFrame | None = None) -> DataFrame:
     A score belongs to its assignment's course and category whatever its own
     ``course_id``; enrollment is not checked. ``pct`` is the score ratio in percent.
     """
+    if assignments is None and book.scored is not None:
+        return book.scored.withColumn("pct", pct_ratio("score", "max_points"))
     scores = unique_scores(book.scores.select("score_id", "assignment_id", "student_id", "score"))
     if assignments is None:
         assignments = book.assignments.select("assignment_id", "course_id", "category_id", "max_points")
@@ -123,8 +125,10 @@ def _weighted(book: Book, averages: dict[str, Column]) -> DataFrame:
 
     All grades share one category aggregation and one roll-up, so asking for
     several costs one pass over the scores. The gate and the weights are joined to the
-    assignments, a small table, so the scores take part in one join only.
+    assignments, a small table, so the scores take part in one join only; scores stored for grading take part in none.
     """
+    if book.scored is not None:
+        return _roll_up(_with_weights(book, _category_stats(book)), book.students, averages)
     weights = book.categories.select("category_id", "weight_percentage")
     assignments = (
         book.assignments.select("assignment_id", "course_id", "category_id", "max_points")
@@ -134,6 +138,12 @@ def _weighted(book: Book, averages: dict[str, Column]) -> DataFrame:
     return _roll_up(_statistics(scored_rows(book, assignments), "weight_percentage"), book.students, averages)
 
 
+def _with_weights(book: Book, stats: DataFrame) -> DataFrame:
+    """Category statistics of the gated courses, with each category's weight."""
+    weights = book.categories.select("category_id", "weight_percentage")
+    return stats.join(weight_gate(book), "course_id", "left_semi").join(weights, "category_id", "left")
+
+
 def _roll_up(stats: DataFrame, students: DataFrame, averages: dict[str, Column]) -> DataFrame:
     """Grades per (course, student) from category statistics with the category's weight."""
     terms = stats.select("*", *[avg.alias(f"_avg_{name}") for name, avg in averages.items()])
@@ -167,9 +177,7 @@ def change_sums(sums: DataFrame, removed: DataFrame, added: DataFrame) -> DataFr
 
 def grades_of_sums(book: Book, sums: DataFrame) -> DataFrame:
     """The final grades that :func:`final_grades` gives, from the sums of the scores; ``book.scores`` is not read."""
-    weights = book.categories.select("category_id", "weight_percentage")
-    gated = sums.join(weight_gate(book), "course_id", "left_semi").join(weights, "category_id", "left")
-    return _roll_up(gated, book.students, {"final_grade": _average()})
+    return _roll_up(_with_weights(book, sums), book.students, {"final_grade": _average()})
 
 
 def final_grades(book: Book) -> DataFrame:

@@ -7,7 +7,9 @@ costs the same memory as a small one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.sources.book import Book, unique_scores
@@ -97,3 +99,40 @@ def bonus_preview(book: Book, points: str = "2.00") -> DataFrame:
         ),
         F.coalesce(F.sum(F.when(raised > 0, raised)), F.lit(0)).cast("decimal(17,2)").alias("points_added"),
     )
+
+
+def bonus_for_target_mean(book: Book, target: str = "80") -> DataFrame:
+    """The smallest bonus, the same for all and capped at full marks, that lifts an assignment's mean to ``target`` percent.
+
+    A bonus gives each student the smaller of itself and the gap to full marks. So the points it adds grow on a line between one gap and the
+    next, and the bonus is computed on the first line that reaches the missing points. The window sees one row for each
+    different gap of an assignment, whatever the number of students, and all amounts are whole hundredths.
+    """
+    percent = Decimal(target)
+    if not 0 < percent <= 100:
+        raise ValueError("the target must be above 0 and at most 100 percent")
+    full, score = ((F.col(name) * 100).cast("long") for name in ("max_points", "score"))
+    gaps = _scored(book).where("max_points > 0").groupBy("assignment_id", full.alias("full"), F.greatest(F.lit(0), full - score).alias("gap")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    every = Window.partitionBy("assignment_id")
+    smaller = every.orderBy("gap").rowsBetween(Window.unboundedPreceding, -1)
+    lines = gaps.withColumns(
+        {
+            "scored": F.sum("n").over(every),
+            "missing": F.sum(F.col("gap") * F.col("n")).over(every),
+            "filled": F.coalesce(F.sum(F.col("gap") * F.col("n")).over(smaller), F.lit(0)),
+            "full_already": F.coalesce(F.sum("n").over(smaller), F.lit(0)),
+        }
+    ).withColumn("rising", F.col("scored") - F.col("full_already"))
+    # The points to add: what all together miss to full marks, less what the target lets them miss.
+    allowed = F.expr(f"cast({10_000 - int(percent * 100)} * cast(full as decimal(19,0)) * scored as decimal(38,0)) div 10000")
+    needed = lines.withColumn("needed", F.greatest(F.lit(0), F.col("missing") - allowed))
+    bonus = F.greatest(F.lit(0), F.expr("(needed - filled + rising - 1) div rising"))
+    reached = needed.withColumn("bonus", bonus).where("bonus <= gap")
+    first = reached.groupBy("assignment_id").agg(F.min_by(F.struct("full", "scored", "missing", "filled", "rising", "bonus"), "gap").alias("line"))
+    total = first.select("assignment_id", "line.*").withColumn("total", F.expr("full * scored - missing + filled + bonus * rising"))
+    mean = F.expr("sign(total) * ((abs(total) * 2 + scored) div (scored * 2))")
+    return total.select(
+        "assignment_id", "scored", (F.col("bonus") / F.lit(100)).cast("decimal(10,2)").alias("bonus"), (mean / 100).cast("decimal(10,2)").alias("mean_after")
+    )

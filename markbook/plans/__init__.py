@@ -7,12 +7,14 @@ the test suite compares the jobs against them.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB statement stating the result of job ``name``."""
-    return resources.files("markbook.plans").joinpath("sql", f"{name}.sql").read_text()
+    """The DuckDB statement stating the result of job ``name``; ``{other}`` in a file stands for the statement of another job."""
+    text = resources.files("markbook.plans").joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z]\w*)\}", lambda found: f"({reference_sql(found[1])})", text)
 
 
 def reference_sql_names() -> list[str]:

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.operators import changes
-from markbook.plans.output import commit_change
+from markbook.operators import changes, registration, weights
+from markbook.plans.output import commit_change, output_folder, persist
 from markbook.sources.book import read_book, read_table
+from markbook.sources.store import write_table
 
 
 def conform_new_assignments(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +122,34 @@ def update_scores(spark: SparkSession, folder: str, out: str | None = None) -> D
     """Set recorded scores from the score submissions, creating no rows."""
     tables = (read_table(spark, folder, name) for name in ("scores", "assignments", "score_submissions"))
     return commit_change(spark, changes.update_scores(*tables), out, "update_scores", "scores", "quarantine_score_submissions")
+
+
+def append_courses(spark: SparkSession, courses: DataFrame, requests: DataFrame, out: str | None = None) -> DataFrame:
+    """Validated append of requested courses to the stored ones."""
+    return commit_change(spark, changes.append_courses(courses, requests), out, "append_courses", "courses", "quarantine_courses")
+
+
+def repair_weights(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Weights that total exactly 100.00 for courses whose wanted ones don't; courses beyond repair are reported."""
+    change = weights.repair_weights(read_table(spark, folder, "categories"), read_table(spark, folder, "weight_changes"))
+    return commit_change(spark, change, out, "repair_weights", "categories", "quarantine_courses")
+
+
+def _commit_departure(spark: SparkSession, change: registration.Departure, out: str | None, label: str) -> DataFrame:
+    folder = output_folder(spark, out, label)
+    tables = {"enrollments": change.enrollments, "scores": change.scores, "archived_scores": change.archived, "quarantine_requests": change.refused}
+    for name, rows in tables.items():
+        write_table(rows, folder, name)
+    return persist(spark, change.rows, folder, f"{label}_rows")
+
+
+def withdraw_enrollments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Take students out of courses on request, and move their scores there to ``archived_scores``."""
+    change = registration.withdraw_enrollments(read_book(spark, folder), read_table(spark, folder, "withdrawal_requests"))
+    return _commit_departure(spark, change, out, "withdraw_enrollments")
+
+
+def registration_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """From requests to rosters: enrollments and withdrawals in the order they were asked for."""
+    requests = (read_table(spark, folder, name) for name in ("enrollment_requests", "withdrawal_requests"))
+    return _commit_departure(spark, registration.registration_run(read_book(spark, folder), *requests), out, "registration_run")

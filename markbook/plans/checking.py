@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.operators import changes, checks
-from markbook.sources.book import read_book, read_table
+from markbook.sources.book import Ids, read_book, read_table, within
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +68,9 @@ def require_valid_book(spark: SparkSession, folder: str, sample: int = 20) -> No
     checks.require_valid(read_book(spark, folder), sample)
 
 
-def weight_totals(spark: SparkSession, folder: str, required: bool = False) -> DataFrame:
-    """Per course: category count, weight total and gate status; with ``required``, raise if any course fails, naming all."""
-    book = read_book(spark, folder)
+def weight_totals(spark: SparkSession, folder: str, required: bool = False, courses: Ids | None = None) -> DataFrame:
+    """Per course, or for chosen ``courses``: category count, weight total and gate status; with ``required``, raise if any fails, naming all."""
+    book = within(read_book(spark, folder), courses=courses)
     if required:
         checks.require_weights_100(book)
     return checks.weight_totals(book)

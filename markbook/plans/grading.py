@@ -5,11 +5,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.operators import changes, checks, grades
+from markbook.operators import changes, checks, grades, standings
 from markbook.plans.output import output_folder
-from markbook.sources.book import Ids, read_book, read_table, within
+from markbook.sources.book import Ids, read_book, read_table, table_path, within
+from markbook.sources.scored import store_scored
 from markbook.sources.store import stage, write_table
 
 
@@ -90,3 +94,27 @@ def reweighting_impact(spark: SparkSession, folder: str) -> DataFrame:
     change = changes.apply_weight_changes(book.categories, read_table(spark, folder, "weight_changes"))
     courses = stage(change.rows.where("accepted").select("course_id").distinct(), "reweighted-courses")
     return grades.reweighting_impact(book, stage(change.table, "reweighted-categories"), courses)
+
+
+def class_ranks(spark: SparkSession, folder: str, courses: Ids | None = None) -> DataFrame:
+    """Each graded student's place in the course."""
+    return standings.class_ranks(stage(grades.final_grades(within(read_book(spark, folder), courses)), "grades"))
+
+
+def grade_cutoff_report(
+    spark: SparkSession, folder: str, letters: Mapping[str, str] | None = None, reach: str = "0.50", courses: Ids | None = None
+) -> DataFrame:
+    """How many students of each course lie near the limit of each letter grade."""
+    graded = stage(grades.final_grades(within(read_book(spark, folder), courses)), "grades")
+    return standings.grade_cutoff_report(graded, letters, reach)
+
+
+def stored_category_averages(spark: SparkSession, folder: str, out: str | None = None, bucket_rows: int = 5_000_000) -> DataFrame:
+    """Store the scores for grading once, in a catalog table of buckets by student, and compute category averages from it.
+
+    Any further report on the returned table's book reads the scores without a shuffle; see :mod:`markbook.sources.scored`.
+    """
+    book = read_book(spark, folder)
+    path = table_path(output_folder(spark, out, "stored_category_averages"), "scored")
+    buckets = max(16, book.scores.count() // bucket_rows)
+    return grades.category_averages(store_scored(book, f"scored_{uuid.uuid4().hex}", path, buckets))

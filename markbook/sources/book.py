@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Book:
-    """The six tables of a grading book. Immutable: changes return a new Book."""
+    """The six tables of a grading book. Immutable: changes return a new Book.
+
+    ``scored`` may hold the scores as :mod:`markbook.sources.scored` stores them; grades are then made from it.
+    """
 
     students: DataFrame
     courses: DataFrame
@@ -32,15 +35,18 @@ class Book:
     categories: DataFrame
     assignments: DataFrame
     scores: DataFrame
+    scored: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in BOOK_TABLES}
 
-    def with_tables(self, **changed: DataFrame) -> "Book":
-        return replace(self, **changed)
+    def with_tables(self, **changed: DataFrame | None) -> "Book":
+        """The book with other tables; new scores or assignments make ``scored`` obsolete, unless it is given too."""
+        stale = {"scored": None} if {"scores", "assignments"} & set(changed) else {}
+        return replace(self, **(stale | changed))
 
 
 def read_book(spark: SparkSession, folder: str) -> Book:
@@ -51,11 +57,12 @@ def read_book(spark: SparkSession, folder: str) -> Book:
 Ids = Sequence[int] | DataFrame
 
 
-def _among(df: DataFrame, column: str, ids: Ids | None) -> DataFrame:
+def among(df: DataFrame, column: str, ids: Ids | None) -> DataFrame:
+    """The rows of ``df`` with one of the ids in ``column``; None means all rows."""
     if ids is None:
         return df
     if isinstance(ids, DataFrame):
-        return df.join(ids.select(column).distinct(), column, "left_semi")
+        return df.join(ids.select(column).distinct(), column, "left_semi").select(*df.columns)
     return df.where(F.col(column).isin(list(ids)))
 
 
@@ -66,16 +73,17 @@ def within(book: Book, courses: Ids | None = None, students: Ids | None = None,
     de-duplicates them, and belong to their assignment's course. Categories stay whole: a score may
     belong to a category of another course.
     """
-    wanted = _among(_among(book.assignments, "course_id", courses), "assignment_id", assignments)
-    scores = _among(book.scores, "student_id", students)
+    wanted = among(among(book.assignments, "course_id", courses), "assignment_id", assignments)
+    scores = among(book.scores, "student_id", students)
     if courses is not None or assignments is not None:
-        scores = _among(scores, "assignment_id", wanted)
+        scores = among(scores, "assignment_id", wanted)
     return book.with_tables(
-        courses=_among(book.courses, "course_id", courses),
-        students=_among(book.students, "student_id", students),
-        enrollments=_among(_among(book.enrollments, "course_id", courses), "student_id", students),
+        courses=among(book.courses, "course_id", courses),
+        students=among(book.students, "student_id", students),
+        enrollments=among(among(book.enrollments, "course_id", courses), "student_id", students),
         assignments=wanted,
         scores=scores,
+        scored=book.scored and among(among(among(book.scored, "course_id", courses), "student_id", students), "assignment_id", assignments),
     )
 
 

@@ -45,6 +45,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "enrollment_requests": _struct(
         ("request_id", _L), ("student_id", _L), ("course_id", _L), ("requested_at", T.TimestampType()),
     ),
+    "withdrawal_requests": _struct(
+        ("request_id", _L), ("student_id", _L), ("course_id", _L), ("requested_at", T.TimestampType()),
+    ),
     "category_requests": _struct(
         ("request_id", _L), ("course_id", _L), ("category_name", _S), ("weight_percentage", WEIGHT),
     ),

@@ -4,6 +4,13 @@ from markbook.plans import changing, checking, grading, lifecycle, reporting
 from markbook.streaming import submissions
 
 JOBS = {
+    "class_ranks": grading.class_ranks,
+    "grade_cutoff_report": grading.grade_cutoff_report,
+    "bonus_for_target_mean": reporting.bonus_for_target_mean,
+    "double_students": reporting.double_students,
+    "withdraw_enrollments": changing.withdraw_enrollments,
+    "registration_run": changing.registration_run,
+    "repair_weights": changing.repair_weights,
     "update_scores": changing.update_scores,
     "score_history": submissions.score_history,
     "final_grades": grading.final_grades,

@@ -7,10 +7,12 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from markbook.plans import changing, grading, lifecycle
+from markbook.operators.changes import append_new_assignments
+from markbook.plans import changing, checking, grading, lifecycle, reporting
 from markbook.session import new_folder
 from markbook.sources.book import read_book, read_table
-from markbook.sources.schema import BOOK_TABLES
+from markbook.sources.schema import BOOK_TABLES, SCHEMAS
+from markbook.sources.store import stage
 from markbook.streaming import submissions
 
 
@@ -28,6 +30,33 @@ def test_filtered_reports_equal_the_filtered_full_report(spark, sf001, job):
     assert both and both == _rows(full.where(full.course_id.isin(courses) & full.student_id.isin(students)))
 
 
+REPORTS = [
+    (reporting.assignment_stats, "assignments"),
+    (reporting.course_roster, "courses students"),
+    (reporting.score_sheet, "courses students assignments"),
+    (reporting.course_assignments, "courses"),
+    (reporting.course_weights, "courses"),
+    (reporting.assignment_scores, "students assignments"),
+    (reporting.assignment_scores_named, "students assignments"),
+    (reporting.weight_change_preview, "courses"),
+    (reporting.student_transcripts, "courses students"),
+    (reporting.missing_scores, "courses students assignments"),
+    (reporting.ungraded_enrollments, "courses students"),
+    (checking.weight_totals, "courses"),
+]
+
+
+@pytest.mark.parametrize(("job", "choices"), REPORTS)
+def test_chosen_part_of_a_report_equals_that_part_of_the_full_one(spark, sf0001, job, choices):
+    full = stage(job(spark, sf0001), "test-report")
+    for choice in choices.split():
+        column = f"{choice[:-1]}_id"
+        ids = [row[0] for row in full.select(column).distinct().orderBy(column).limit(4).collect()][-3:]
+        part = _rows(full.where(F.col(column).isin(ids)))
+        assert part and _rows(job(spark, sf0001, **{choice: ids})) == part
+    assert _rows(job(spark, sf0001, **{choice: spark.createDataFrame([(i,) for i in ids], f"{column} long")})) == part
+
+
 def test_contributions_add_up_to_grades(spark, sf001):
     sums = defaultdict(float)
     for row in grading.grade_statement(spark, sf001).collect():
@@ -118,3 +147,14 @@ def test_misfits_are_reported_and_the_rest_comes_back(spark, odd):
     assert report == {("assignments", "type_assignments_due_date", "3", "2025-02-30"), ("scores", "type_scores_score", chosen, "100000.00")}
     for name in ("students", "courses", "enrollments", "categories"):
         assert _rows(spark.read.parquet(os.path.join(out, f"{name}.parquet"))) == _rows(typed[name])
+
+
+def test_every_rule_of_a_refused_assignment_is_reported(spark, sf0001):
+    """The requests are made up: the second repeats the first one's name and has an impossible date, the third comes too late for the name only."""
+    book = read_book(spark, sf0001)
+    course, category = grading.grades.weight_gate(book).join(book.categories, "course_id").select("course_id", "category_id").first()
+    asked = [(1, "2026-03-01"), (2, "2026-02-30"), (3, None)]
+    requests = spark.createDataFrame([(i, course, category, f"New {'WORK' if i > 1 else 'work'}", None, day) for i, day in asked], SCHEMAS["new_assignments"])
+    refused = append_new_assignments(book, requests).refused.collect()
+    name = "uq_assignment_name_in_course"
+    assert sorted((row.row_key, row.rule) for row in refused) == [("2", "invalid_due_date"), ("2", name), ("3", name)]

@@ -129,17 +129,15 @@ def _with_contested(rows: DataFrame, pk: str, keys: list[tuple[str, list[str]]])
     return joined.withColumn("_contested", contested).drop(*(f"_c{i}" for i in range(len(keys))))
 
 
-def _admit_round(open_rows: DataFrame, keys: list[tuple[str, list[str]]], with_keys) -> DataFrame:
+def _admit_round(open_rows: DataFrame, keys: list[tuple[str, list[str]]]) -> DataFrame:
     """A first look at the contested rows: ``rule`` null for admitted rows, a key rule for refused ones, or
     ``_open`` for rows that depend on others.
 
     A row is admitted when it is first (smallest ``_order``) in each of its key groups; a null key part never
     matches, so such a key does not constrain the row. The group minima come from partial aggregations, so a hot
-    key is reduced before it is shuffled. The flagged rows are written once (``with_keys`` adds the key columns
-    back), since the admitted rows are joined back to them. A row that is not admitted is refused by the first key
-    it shares with an admitted row; admitted rows are unique per key, so these joins add no rows.
+    key is reduced before it is shuffled. A row that is not admitted is refused by the first key it shares with an
+    admitted row; admitted rows are unique per key, so these joins add no rows.
     """
-    key_names = [n for _, names in keys for n in names]
     cand = open_rows
     wins = []
     for i, (_, names) in enumerate(keys):
@@ -149,7 +147,6 @@ def _admit_round(open_rows: DataFrame, keys: list[tuple[str, list[str]]], with_k
         cand = cand.join(firsts, names, "left")
         wins.append(F.col(f"_m{i}").isNull() | (F.col(f"_m{i}") == F.col("_order")))
     cand = cand.withColumn("_win", reduce(lambda a, b: a & b, wins)).drop(*[f"_m{i}" for i in range(len(keys))])
-    cand = with_keys(stage(cand.drop(*key_names), "load-round"))
     winners = cand.where("_win")
     blocked = []
     for i, (rule, names) in enumerate(keys):
@@ -215,17 +212,16 @@ def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loa
     flagged = _with_contested(with_keys(raw.select(*cols)), pk, keys).drop(*key_names)
     rows, ref_checks = _with_references(table, flagged, parents)
     staged = stage(rows.select(*cols, "_contested", _first_rule(_row_checks(table) + ref_checks).alias("rule")), f"load-{table}")
-    contested = staged.where("_contested").drop("_contested").dropDuplicates()
+    contested = stage(staged.where("_contested").drop("_contested").dropDuplicates(), f"load-{table}")
     decided = [staged.where("not _contested").drop("_contested"), contested.where("rule is not null")]
     # Rows are taken by id, then by their other columns.
     order = F.struct(F.col(pk), *[F.col(c) for c in cols if c != pk])
-    open_rows = with_keys(stage(contested.where("rule is null").withColumn("_order", order), f"load-{table}"))
-    if not open_rows.isEmpty():
-        step = stage(_admit_round(open_rows, keys, with_keys).drop(*key_names), f"load-{table}")
-        decided.append(step.where("rule is null or rule <> '_open'").select(*cols, "rule"))
-        chains = step.where("rule = '_open'")
-        if not chains.isEmpty():
-            decided.append(stage(_settle_chains(with_keys(chains), keys).select(*cols, "rule"), f"load-{table}"))
+    open_rows = with_keys(contested.where("rule is null").withColumn("_order", order))
+    looked_at = stage(_admit_round(open_rows, keys).drop(*key_names), f"load-{table}")
+    decided.append(looked_at.where("rule is null or rule <> '_open'").select(*cols, "rule"))
+    chains = looked_at.where("rule = '_open'")
+    if not chains.isEmpty():
+        decided.append(stage(_settle_chains(with_keys(chains), keys).select(*cols, "rule"), f"load-{table}"))
     result = union_all(decided)
 
     if table == "categories":

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.llm.components import connected_components
 from markbook.llm.words import mix, slices, windows, words
+from markbook.operators.components import connected_components
 from markbook.sources.store import stage
 
 BANDS, BAND_VALUES = 64, 8
@@ -50,8 +50,8 @@ def near_duplicates(
     2. Equal sets become one class, so copies are reduced before anything is shuffled by content.
     3. Classes sharing a band are linked to the smallest class there, never to each other, and the connected
        components of these links hold every pair that shares a band.
-    4. Inside such a component, sets are compared in full. A component too large for one task is
-       cut into parts that meet in pairs. A set that was reached is not compared again, so a large
+    4. Inside such a component, sets that share one of their rarest shingles are compared in full. A component too large for
+       one task is cut into parts that meet in pairs. A set that was reached is not compared again, so a large
        group of near copies costs about as much as it has rows.
     """
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -165,7 +165,10 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, band_va
 
 
 def _links(group: pa.Table, width: int, percent: int) -> pa.Table:
-    """A spanning tree of each linked group among the sets given, by breadth-first search over the sets not yet reached."""
+    """A spanning tree of each linked group among the sets given, by a search over the sets not yet reached.
+
+    A set is compared only with those that share one of its rarest shingles, so texts with common passages cost no more than others.
+    """
     group = group.combine_chunks()
     sets: dict[bytes, np.ndarray] = {}
     wanted = group.column("class").to_pylist()
@@ -179,26 +182,43 @@ def _links(group: pa.Table, width: int, percent: int) -> pa.Table:
     sizes = np.array([len(sets[name]) for name in names])
     _, codes = np.unique(np.concatenate([sets[name] for name in names]), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
+    # Two like sets share one of their rarest shingles, of as many as the one may lack of the other and one more.
+    owners = np.repeat(np.arange(len(names)), sizes)
+    order = np.lexsort((codes, np.bincount(codes)[codes], owners))
+    needed = sizes + (-percent * sizes) // 100 + 1
+    rare = order[np.arange(len(codes)) - starts[owners] < needed[owners]]
+    rare_codes, rare_starts = codes[rare], np.concatenate([[0], np.cumsum(needed)])
+    listed = rare[np.argsort(rare_codes, kind="stable")]  # the rare shingles again, equal ones together
+    held, who = codes[listed], owners[listed]
+
     marked = np.zeros(len(codes) + 1, dtype=bool)
-    left = np.arange(len(names))  # sets not reached yet
-    flat, cuts = codes, starts[:-1]
+    left = np.ones(len(names), dtype=bool)  # sets not reached yet
+    open_sets = len(names)
     ends: list[tuple[bytes, bytes]] = []
-    queue: list[int] = []
-    while len(left):
-        if not queue:
-            queue, gone = [int(left[0])], np.arange(len(left)) == 0
-        else:
+    for first in range(len(names)):
+        queue = [first] if left[first] else []
+        left[first] = False
+        while queue:
             at = queue.pop()
-            own = codes[starts[at] : starts[at + 1]]
-            marked[own] = True
-            shared = np.add.reduceat(marked[flat], cuts, dtype=np.int64)
-            marked[own] = False
-            gone = 100 * shared >= percent * (sizes[left] + sizes[at] - shared)
-            reached = left[gone].tolist()
-            queue += reached
+            own_rare = rare_codes[rare_starts[at] : rare_starts[at + 1]]
+            near = np.unique(who[_ranges(np.searchsorted(held, own_rare), np.searchsorted(held, own_rare, side="right"))])
+            near = near[left[near]]
+            if not len(near):
+                continue
+            marked[codes[starts[at] : starts[at + 1]]] = True
+            shared = np.add.reduceat(marked[codes[_ranges(starts[near], starts[near + 1])]], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            marked[codes[starts[at] : starts[at + 1]]] = False
+            reached = near[100 * shared >= percent * (sizes[near] + sizes[at] - shared)]
+            left[reached] = False
+            queue += reached.tolist()
             ends += [(names[at], names[x]) for x in reached]
-        if gone.any():
-            flat = flat[np.repeat(~gone, sizes[left])]
-            left = left[~gone]
-            cuts = np.concatenate([[0], np.cumsum(sizes[left])])[:-1]
+            if 2 * np.count_nonzero(left) < open_sets:  # forget the sets that were reached, so that large groups are not looked through again and again
+                open_sets = np.count_nonzero(left)
+                held, who = held[left[who]], who[left[who]]
     return pa.table({"a": pa.array([x for x, _ in ends], pa.binary()), "b": pa.array([x for _, x in ends], pa.binary())})
+
+
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in a row."""
+    lengths = ends - begins
+    return np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)

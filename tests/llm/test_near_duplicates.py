@@ -3,9 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
+
 from markbook.llm import near_duplicates as operator
-from markbook.llm.components import connected_components
 from markbook.llm.near_duplicates import near_duplicates
+from markbook.operators.components import connected_components
 
 
 def _groups(rows, width, percent):
@@ -72,3 +74,17 @@ def test_short_texts_do_not_depend_on_bands(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = near_duplicates(docs, bands=1).collect()
     assert {row.doc_id: row.component_id for row in found} == {i: i // 2 * 2 for i in range(400)}
+
+
+def test_common_passages_cost_in_proportion(monkeypatch):
+    """Texts that share two fifths of their words, but no two of which are alike, are never compared in full."""
+    compared = []
+    ranges = operator._ranges
+    monkeypatch.setattr(operator, "_ranges", lambda begins, ends: compared.append(len(begins)) or ranges(begins, ends))
+    common = " ".join(f"licence{i}" for i in range(80))
+    for count in (200, 400):
+        texts = [" ".join([common, *(f"own{i}x{k}" for k in range(100))]) for i in range(count)]
+        table = pa.table({"class": [operator._digest(own) for own in operator._sets(pa.array(texts), 4)], "text": texts})
+        compared.clear()
+        assert operator._links(table, 4, 80).num_rows == 0
+        assert len(compared) == count  # one look at the rarest shingles each

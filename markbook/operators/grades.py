@@ -144,17 +144,18 @@ def _with_weights(book: Book, stats: DataFrame) -> DataFrame:
     return stats.join(weight_gate(book), "course_id", "left_semi").join(weights, "category_id", "left")
 
 
-def _roll_up(stats: DataFrame, students: DataFrame, averages: dict[str, Column]) -> DataFrame:
-    """Grades per (course, student) from category statistics with the category's weight."""
+def _roll_up(stats: DataFrame, students: DataFrame, averages: dict[str, Column], *totals: str) -> DataFrame:
+    """Grades per (course, student) from category statistics with the category's weight, and the sums of ``totals``."""
     terms = stats.select("*", *[avg.alias(f"_avg_{name}") for name, avg in averages.items()])
     grade = terms.groupBy("course_id", "student_id").agg(
         *[
             F.sum(weighted(F.col(f"_avg_{name}"), F.col("weight_percentage"))).alias(f"_raw_{name}")
             for name in averages
-        ]
+        ],
+        *[F.sum(name).alias(name) for name in totals],
     )
     return grade.join(students.select("student_id", "first_name", "last_name"), "student_id").select(
-        "course_id", "student_id", "first_name", "last_name",
+        "course_id", "student_id", "first_name", "last_name", *totals,
         *[round_half_up(f"_raw_{name}").cast(GRADE).alias(name) for name in averages],
     )
 
@@ -282,3 +283,38 @@ def approx_grade_quantiles(book: Book, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx(value, 0.5, accuracy).alias("p50"),
         F.percentile_approx(value, 0.9, accuracy).alias("p90"),
     )
+
+
+def reachable_grades(book: Book) -> DataFrame:
+    """The lowest and the highest final grade that each enrolled student can still end with.
+
+    Open work counts as 0 or as full marks. How much of it a category holds is the number of its assignments less those scored, so no
+    table of all students and assignments is made, only one of students and categories.
+    """
+    pair, keys = ["course_id", "student_id"], ["course_id", "student_id", "category_id"]
+    real = F.col("max_points") != 0  # other assignments have no ratio, whatever the score
+    scored = scored_rows(book).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("pct").alias("n_scored"),
+        F.sum("pct").alias("pct_sum"),
+        F.count_distinct(F.when(F.col("score").isNotNull(), F.col("assignment_id"))).alias("done"),
+        F.count_distinct(F.when(F.col("pct").isNotNull(), F.col("assignment_id"))).alias("done_real"),
+    )
+    work = book.assignments.groupBy("course_id", "category_id").agg(F.count(F.lit(1)).alias("work"), F.count(F.when(real, 1)).alias("work_real"))
+    offered = book.courses.select("course_id").distinct().withColumn("offered", F.lit(True))
+    enrolled = book.enrollments.select(*pair).distinct().join(weight_gate(book), "course_id", "left_semi").join(offered, "course_id", "left")
+    grid = enrolled.join(work, "course_id").join(scored, keys, "left")
+
+    def missing(all_of: str, done: str) -> Column:
+        return F.when(F.col("offered"), F.col(all_of) - F.coalesce(done, F.lit(0))).otherwise(0)
+
+    open_ = grid.withColumns({"open_assignments": missing("work", "done"), "open_real": missing("work_real", "done_real")})
+    weights = book.categories.select("category_id", "weight_percentage")
+    stats = open_.where("n > 0 or open_assignments > 0").join(weights, "category_id", "left")
+    total, count = F.coalesce("pct_sum", F.lit(0).cast("decimal(38,24)")), F.coalesce("n_scored", F.lit(0)) + F.col("open_real")
+    averages = {
+        "final_grade": _average(),
+        "lowest_grade": _mean(total, count),
+        "highest_grade": _mean(total + (F.col("open_real") * F.lit(100)).cast("decimal(13,0)"), count),
+    }
+    return _roll_up(stats, book.students, averages, "open_assignments").select(*pair, "open_assignments", *averages)

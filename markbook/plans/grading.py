@@ -118,3 +118,8 @@ def stored_category_averages(spark: SparkSession, folder: str, out: str | None =
     path = table_path(output_folder(spark, out, "stored_category_averages"), "scored")
     buckets = max(16, book.scores.count() // bucket_rows)
     return grades.category_averages(store_scored(book, f"scored_{uuid.uuid4().hex}", path, buckets))
+
+
+def reachable_grades(spark: SparkSession, folder: str, courses: Ids | None = None, students: Ids | None = None) -> DataFrame:
+    """The lowest and the highest final grade each student can end with, depending on the work not yet scored."""
+    return grades.reachable_grades(within(read_book(spark, folder), courses, students))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ from markbook.functions.text import ci
 from markbook.operators import changes, checks, grades
 from markbook.operators.loading import load_summary, load_table, quarantine_rows
 from markbook.plans.output import output_folder, persist
-from markbook.sources.book import Book, empty_book, read_book, read_table, table_path
+from markbook.sources.book import Book, empty_book, read_book, read_table, table_path, unique_scores, within
 from markbook.sources.schema import BOOK_TABLES, PRIMARY_KEY, SCHEMAS, UNIQUE_KEYS
 from markbook.sources.paths import exists
-from markbook.sources.store import compare_multisets, write_table
+from markbook.sources.store import compare_multisets, stage, write_table
 
 
 def load_book(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -192,3 +194,36 @@ def conform_book(spark: SparkSession, texts: dict[str, DataFrame], out: str | No
         write_table(typed, target, name)
         frames.append(misfits)
     return checks.union_all(frames)
+
+
+def close_term(spark: SparkSession, folder: str, out: str | None = None, semester: str = "Fall", year: int = 2025) -> DataFrame:
+    """Freeze the final grades of a term and move its courses, with all that belongs to them, from the live book to an archive.
+
+    Writes the books ``live`` and ``archive`` (the latter without students), ``grades``, and ``refused_courses`` under ``out``. Every stored row is in one of
+    the two books, copies of a score once. Returns the frozen grades, one row for each student who was enrolled or has scores.
+    """
+    target = output_folder(spark, out, "close_term")
+    book = read_book(spark, folder)
+    book = book.with_tables(scores=unique_scores(book.scores).select(*SCHEMAS["scores"].names))
+    of_term = (F.lower(F.trim("semester")) == semester.strip().lower()) & (F.col("year") == year)
+    courses = stage(book.courses.where(of_term).select("course_id").distinct(), "closed-courses")
+    write_table(checks.refused_courses(within(book, courses=courses)), target, "refused_courses")
+
+    archive, live = os.path.join(target, "archive"), os.path.join(target, "live")
+    write_table(book.students, live, "students")
+    archived = {}
+    for name in BOOK_TABLES[1:]:
+        rows, moved = book.table(name), courses
+        if name == "scores":  # a score belongs to its assignment's course
+            moved = archived["assignments"].select("assignment_id").distinct()
+        key = moved.columns[0]
+        archived[name] = persist(spark, rows.join(moved, key, "left_semi").select(*rows.columns), archive, name)
+        write_table(rows.join(moved, key, "left_anti").select(*rows.columns), live, name)
+
+    pair = ["course_id", "student_id"]
+    homes = archived["assignments"].select("assignment_id", "course_id")
+    scored = archived["scores"].drop("course_id").join(homes, "assignment_id").groupBy(*pair).agg(F.count(F.lit(1)).alias("scores_archived"))
+    frozen = grades.both_grades(within(book, courses=courses)).select(*pair, "final_grade", "final_grade_with_drop")
+    rows = archived["enrollments"].select(*pair).distinct().join(scored, pair, "full").join(frozen, pair, "left")
+    count = F.coalesce("scores_archived", F.lit(0)).cast("long").alias("scores_archived")
+    return persist(spark, rows.select(*pair, "final_grade", "final_grade_with_drop", count), target, "grades")

@@ -4,6 +4,8 @@ from markbook.plans import changing, checking, grading, lifecycle, reporting
 from markbook.streaming import submissions
 
 JOBS = {
+    "reachable_grades": grading.reachable_grades,
+    "close_term": lifecycle.close_term,
     "class_ranks": grading.class_ranks,
     "grade_cutoff_report": grading.grade_cutoff_report,
     "bonus_for_target_mean": reporting.bonus_for_target_mean,

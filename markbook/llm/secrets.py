@@ -16,8 +16,8 @@ from markbook.sources.store import stage
 _WORD = r"[^ \t\n\x0B\f\r]"
 _GAP = r"[ \t\n\x0B\f\r]"
 VALUE = "[A-Za-z0-9+/_-]{16,}"
-#: A word that holds values, with up to two words before it. Words of up to 40 signs count as neighbours.
-_FOUND = f"(?<!{_WORD})(?:{_WORD}{{1,40}}+{_GAP}++){{0,2}}?(?={_WORD}{{16}}){_WORD}*?{VALUE}{_WORD}*"
+#: A word that holds values, with up to two words before it.
+_FOUND = f"(?<!{_WORD})(?:{_WORD}++{_GAP}++){{0,2}}?(?={_WORD}{{16}}){_WORD}*?{VALUE}{_WORD}*"
 
 #: The most labelled findings that a forest is grown from. From more, so many are drawn by a hash of their value.
 MOST_LABELLED = 200_000
@@ -51,7 +51,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def letter_triples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The triples of letters a-z that the words of all texts have more often than by chance, at most 17,576."""
-    words = docs.select(F.explode(F.split(F.lower(F.col(text_col)), "[^a-z]+")).alias("word")).where("length(word) between 4 and 40")
+    words = docs.select(F.explode(F.split(F.lower(F.col(text_col)), "[^a-z]+")).alias("word")).where("length(word) >= 4")
     triples = words.groupBy("word").count().select(F.explode(_triples(F.col("word"))).alias("triple")).groupBy("triple").count()
     counted = stage(triples, "letter-triples")
     total = counted.agg(F.sum("count")).first()[0] or 0
@@ -96,15 +96,21 @@ def judge_candidates(described: DataFrame, labelled: DataFrame, trees: int = 40,
     if kinds < 2:
         return described.withColumn("score", F.lit(0.5 if share is None else float(share)))
 
-    def rated(frame: DataFrame) -> DataFrame:
-        for name in ("word", "path"):
-            rate = (F.sum("label") + 1) / (F.count("label") + 2)
-            rates = known.groupBy(F.col(name).alias("_key")).agg(rate.alias("_rate"), F.count("label").alias("_n"))
-            table = stage(rates.where(F.col("_n") >= LEAST_SEEN).drop("_n"), f"{name}-rates")
-            frame = frame.join(table, F.col(name).eqNullSafe(F.col("_key")), "left").withColumn(f"{name}_rate", F.coalesce("_rate", F.lit(share))).drop("_key", "_rate")
+    rates = {}
+    for name in ("word", "path"):
+        labels = known.groupBy(F.col(name).alias("_key")).agg(F.sum("label").alias("_secrets"), F.count("label").alias("_labels"))
+        rates[name] = stage(labels.where(F.col("_labels") >= LEAST_SEEN), f"{name}-rates")
+
+    def rated(frame: DataFrame, own: Column) -> DataFrame:
+        """``frame`` with its features; ``own`` is the row's label if it was counted, which is left out of the row's own rates."""
+        for name, table in rates.items():
+            others = F.col("_labels") - own.isNotNull().cast("int")
+            rate = F.when(others >= LEAST_SEEN, (F.col("_secrets") - F.coalesce(own, F.lit(0.0)) + 1) / (others + 2))
+            joined = frame.join(table, F.col(name).eqNullSafe(F.col("_key")), "left")
+            frame = joined.withColumn(f"{name}_rate", F.coalesce(rate, F.lit(share))).drop("_key", "_secrets", "_labels")
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(frame)
 
     drawn = F.pmod(F.xxhash64("value", F.lit(seed)), F.lit(1 << 20)) < (1 << 20) * min(1.0, MOST_LABELLED / count)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rated(known.where(drawn)).select("features", "label"))
-    scored = forest.transform(rated(described)).withColumn("score", vector_to_array("probability")[1])
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rated(known.where(drawn), F.col("label")).select("features", "label"))
+    scored = forest.transform(rated(described, F.lit(None).cast("double"))).withColumn("score", vector_to_array("probability")[1])
     return scored.select(*described.columns, "score")

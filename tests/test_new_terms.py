@@ -47,14 +47,15 @@ REPORTS = [
 
 
 @pytest.mark.parametrize(("job", "choices"), REPORTS)
-def test_chosen_part_of_a_report_equals_that_part_of_the_full_one(spark, sf0001, job, choices):
-    full = stage(job(spark, sf0001), "test-report")
+def test_chosen_part_of_a_report_equals_that_part_of_the_full_one(spark, sf0001, sf001, job, choices):
+    folder = sf001 if job is reporting.ungraded_enrollments else sf0001  # in the smaller book everyone is graded
+    full = stage(job(spark, folder), "test-report")
     for choice in choices.split():
         column = f"{choice[:-1]}_id"
         ids = [row[0] for row in full.select(column).distinct().orderBy(column).limit(4).collect()][-3:]
         part = _rows(full.where(F.col(column).isin(ids)))
-        assert part and _rows(job(spark, sf0001, **{choice: ids})) == part
-    assert _rows(job(spark, sf0001, **{choice: spark.createDataFrame([(i,) for i in ids], f"{column} long")})) == part
+        assert part and _rows(job(spark, folder, **{choice: ids})) == part
+    assert _rows(job(spark, folder, **{choice: spark.createDataFrame([(i,) for i in ids], f"{column} long")})) == part
 
 
 def test_contributions_add_up_to_grades(spark, sf001):

@@ -15,8 +15,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from markbook.llm.byte_bpe import PATTERN, read_ranks
 from markbook.llm.words import slices
@@ -85,31 +86,24 @@ def format_chats(turns: DataFrame, ranks_path: str) -> DataFrame:
     turns come first; repeated rows are repeated. Rows without ``conv_id`` form one
     conversation. Other columns are dropped.
 
-    The rows of a conversation lie together in one partition of the result, in order, and pass through a task
-    in batches: no task holds a whole conversation, however long.
+    Turns are encoded where they are read, before they meet the others of their conversation, so a very long conversation is
+    encoded by many tasks. Its rows then lie together in one partition of the result, in order; sorting and adding up spill to disk.
     """
     read = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = read.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, last, start = chat_coder(ranks_path), object(), 0
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = chat_coder(ranks_path)
         for batch in slices(batches, "text", 1 << 21):
-            starts, made = [], []
-            rows = zip(*(batch.column(name).to_pylist() for name in ("conv_id", "role", "text")), strict=True)
-            for conversation, role, text in rows:
-                if conversation != last:
-                    last, start = conversation, 0
-                made.append(coder.encode(role, text))
-                starts.append(start)
-                start += len(made[-1][0])
+            made = [coder.encode(role, text) for role, text in zip(batch["role"].to_pylist(), batch["text"].to_pylist(), strict=True)]
             offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _ in made)]), pa.int32())
             lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([row[k] for row in made]))) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("conv_id"), pa.array(starts, pa.int64()), *lists], names=["conv_id", "start", "ids", "loss_mask"]
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns, *lists], names=[*batch.schema.names, "ids", "loss_mask"])
 
-    kind = turns.schema["conv_id"].dataType.simpleString()
-    return ordered.mapInArrow(assemble, f"conv_id {kind}, start long, ids array<int>, loss_mask array<tinyint>")
+    fields = StructType.fromDDL("ids array<int>, loss_mask array<tinyint>").fields
+    encoded = read.mapInArrow(encode, StructType([*read.schema.fields, *fields]))
+    until = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.size("ids")
+    return encoded.select("conv_id", (F.sum(size).over(until) - size).alias("start"), "ids", "loss_mask")
 
 
 def summarize_chats(formatted: DataFrame, ranks_path: str) -> DataFrame:

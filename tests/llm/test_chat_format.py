@@ -38,3 +38,16 @@ def test_conversations_come_back(spark, odd_texts, ranks):
     assert {tuple(row)[:5] for row in summarize_chats(formatted, ranks).collect()} == wanted
     assert all(len(row.ids) == len(row.loss_mask) for row in formatted.collect())
     assert summarize_chats(format_chats(turns.limit(0), ranks), ranks).count() == 0
+
+
+def test_one_long_conversation_is_encoded_by_many_tasks(spark, ranks):
+    turns = spark.range(400, numPartitions=4).selectExpr("7L as conv_id", "id as turn", "'assistant' as role", "concat('turn ', id) as text")
+    formatted = format_chats(turns, ranks)
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("MapInArrow")  # the plan begins with its last step
+    rows, start = formatted.collect(), 0
+    for row in rows:
+        assert row.start == start
+        start += len(row.ids)
+    said = "".join(f"turn {i}" for i in range(400))
+    assert summarize_chats(formatted, ranks).first().loss_sha256 == hashlib.sha256(said.encode()).hexdigest()

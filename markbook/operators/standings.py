@@ -6,6 +6,7 @@ work on these counts; only :func:`class_ranks` goes back to the students, by a j
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from decimal import Decimal
 
@@ -48,7 +49,7 @@ def grade_cutoff_report(grades: DataFrame, letters: Mapping[str, str] | None = N
     rows = []
     for letter, lowest in letters.items():
         cutoff = Decimal(lowest)
-        bins = range(int((cutoff - wide) // width), int((cutoff + wide) // width) + 1)
+        bins = range(math.floor((cutoff - wide) / width), math.floor((cutoff + wide) / width) + 1)
         rows += [(letter, cutoff, at) for at in bins]
     spark = grades.sparkSession
     limits = spark.createDataFrame(rows, "letter string, cutoff decimal(5,2), bin long")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.operators import changes, registration, weights
+from markbook.operators import changes, merging, registration, weights
 from markbook.plans.output import commit_change, output_folder, persist
 from markbook.sources.book import read_book, read_table
 from markbook.sources.store import write_table
@@ -153,3 +153,17 @@ def registration_run(spark: SparkSession, folder: str, out: str | None = None) -
     """From requests to rosters: enrollments and withdrawals in the order they were asked for."""
     requests = (read_table(spark, folder, name) for name in ("enrollment_requests", "withdrawal_requests"))
     return _commit_departure(spark, registration.registration_run(read_book(spark, folder), *requests), out, "registration_run")
+
+
+def merge_students(spark: SparkSession, folder: str, pairs: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Merge students who were entered more than once, with their enrollments and scores.
+
+    ``pairs`` are the confirmed ones, such as chosen rows of ``double_students``; by default all who share an email. Writes ``students``, ``enrollments`` and
+    ``scores``, and the rows that gave way to another as ``dropped_enrollments`` and ``dropped_scores``.
+    """
+    book = read_book(spark, folder)
+    change = merging.merge_students(book, merging.same_email(book.students) if pairs is None else pairs)
+    target = output_folder(spark, out, "merge_students")
+    for name in ("students", "enrollments", "scores", "dropped_enrollments", "dropped_scores"):
+        write_table(getattr(change, name), target, name)
+    return persist(spark, change.rows, target, "merge_students_rows")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.ids import max_id, sequence_ids
 from markbook.functions.numeric import round_half_up
-from markbook.operators import grades, reports
+from markbook.operators import grades, penalties, reports
 from markbook.operators.changes import check_submissions
 from markbook.plans.lifecycle import load_book
 from markbook.plans.output import output_folder, persist
@@ -327,6 +327,16 @@ def score_history(spark: SparkSession, folder: str) -> DataFrame:
     return stored.unionByName(submitted).withColumn("valid_to", until)
 
 
+def late_penalties(spark: SparkSession, folder: str, percent: int = 10) -> DataFrame:
+    """Final grades on the scores merged with the submission feed, without and with ``percent`` off for each day that graded work came late."""
+    book = read_book(spark, folder)
+    feed = read_table(spark, folder, "score_submissions").dropDuplicates(["submission_id"])
+    valid = check_submissions(feed, book.assignments, book.enrollments).where(F.size("rules") == 0)
+    winners = stage(winners_of(batch_winners(valid)), "winners")
+    merged = book.with_tables(scores=merged_scores(book.scores, winners, numbered=False))
+    return penalties.late_penalties(merged, winners.withColumn("score_id", -F.col("submission_id")), percent)
+
+
 def nightly_grade_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """From raw tables and the submission feed to grades fit to publish.
 

@@ -12,6 +12,8 @@ JOBS = {
     "double_students": reporting.double_students,
     "withdraw_enrollments": changing.withdraw_enrollments,
     "registration_run": changing.registration_run,
+    "merge_students": changing.merge_students,
+    "late_penalties": submissions.late_penalties,
     "repair_weights": changing.repair_weights,
     "update_scores": changing.update_scores,
     "score_history": submissions.score_history,

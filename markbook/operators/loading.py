@@ -32,6 +32,17 @@ from markbook.sources.store import stage
 from markbook.sources.schema import PRIMARY_KEY, SCHEMAS, TEXT_LIMITS, UNIQUE_KEYS, required_columns
 
 
+#: The tables that must be loaded before each table, as its rows refer to them.
+PARENTS = {
+    "students": (),
+    "courses": (),
+    "enrollments": ("students", "courses"),
+    "categories": ("courses",),
+    "assignments": ("courses", "categories"),
+    "scores": ("enrollments", "assignments"),
+}
+
+
 @dataclass(frozen=True)
 class Loaded:
     """One table's outcome: the admitted rows and the refused distinct rows, each with one rule it breaks."""

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.functions.ids import max_id, sequence_ids
 from markbook.functions.text import ci
 from markbook.operators import changes, checks, grades
-from markbook.operators.loading import load_summary, load_table, quarantine_rows
+from markbook.operators.loading import PARENTS, load_summary, load_table, quarantine_rows
 from markbook.plans.output import output_folder, persist
 from markbook.sources.book import Book, empty_book, read_book, read_table, table_path, unique_scores, within
 from markbook.sources.schema import BOOK_TABLES, PRIMARY_KEY, SCHEMAS, UNIQUE_KEYS
@@ -23,21 +25,24 @@ def load_book(spark: SparkSession, folder: str, out: str | None = None) -> DataF
 
     Writes the six loaded tables and ``quarantine`` (refused rows with a rule)
     to a new folder; each loaded table is written before its children are
-    checked against it, which cuts the plan at every step. The input folder is
+    checked against it, which cuts the plan at every step. Tables that don't
+    refer to each other load side by side. The input folder is
     only read. Returns per table: rows read, loaded and refused.
     """
     target = output_folder(spark, out, "load_book")
-    loaded: dict[str, DataFrame] = {}
-    summaries, refusals = [], []
-    for name in BOOK_TABLES:
-        raw = read_table(spark, folder, name)
-        result = load_table(name, raw, loaded)
-        loaded[name] = persist(spark, result.table, target, name)
-        refused = persist(spark, result.refused, target, f"refused_{name}")
-        refusals.append(quarantine_rows(name, refused))
-        summaries.append(load_summary(name, raw, loaded[name], refused))
-    write_table(checks.union_all(refusals), target, "quarantine")
-    return checks.union_all(summaries)
+    loads: dict[str, Future] = {}
+
+    def load(name: str) -> tuple[DataFrame, DataFrame]:
+        parents = {parent: loads[parent].result()[0] for parent in PARENTS[name]}
+        result = load_table(name, read_table(spark, folder, name), parents)
+        return persist(spark, result.table, target, name), persist(spark, result.refused, target, f"refused_{name}")
+
+    with ThreadPoolExecutor(len(BOOK_TABLES)) as pool:  # one thread a table, as some wait for others
+        for name in BOOK_TABLES:
+            loads[name] = pool.submit(inheritable_thread_target(spark)(load), name)
+    outcome = {name: future.result() for name, future in loads.items()}
+    write_table(checks.union_all([quarantine_rows(name, refused) for name, (_, refused) in outcome.items()]), target, "quarantine")
+    return checks.union_all([load_summary(name, read_table(spark, folder, name), *tables) for name, tables in outcome.items()])
 
 
 def save_book(spark: SparkSession, folder: str, out: str | None = None, empty: bool = False) -> DataFrame:

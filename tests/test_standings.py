@@ -20,6 +20,8 @@ def test_limits_close_together_and_in_any_order(spark):
     reports = [standings.grade_cutoff_report(grades, dict(order)).collect() for order in (letters.items(), reversed(letters.items()))]
     assert sorted(reports[0]) == sorted(reports[1])
     assert {row.letter: (row.graded_students, row.just_below, row.just_above) for row in reports[0]} == {"A": (8, 2, 2), "A-": (8, 2, 2), "F": (8, 0, 1)}
+    below_zero = spark.createDataFrame([(1, 1, Decimal("-0.10"))], GRADES)
+    assert standings.grade_cutoff_report(below_zero, {"F": "0.10"}, reach="0.30").first().just_below == 1
     exact = standings.grade_cutoff_report(grades, {"A": "90"}, reach="0").collect()
     assert [(row.just_below, row.just_above) for row in exact] == [(0, 1)]
 

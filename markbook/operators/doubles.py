@@ -34,10 +34,11 @@ def alike_pairs(rows: DataFrame, texts: DataFrame, *within: str) -> DataFrame:
 
     ``rows`` has ``student_id``, ``text`` and the columns ``within`` that both must share; ``texts`` has each student's text once. Only
     students that share a key are compared, and nearly all of those are alike, however common the parts of a name are.
+    A text has as many keys as characters, so the keys are shuffled and sorted: a small table of students would seem fit to be broadcast.
     """
     keyed = rows.where("text is not null").select("student_id", *within, F.explode(_keys(F.col("text"))).alias("key"))
     one, two = keyed.withColumnRenamed("student_id", "student_id_1"), keyed.withColumnRenamed("student_id", "student_id_2")
-    pairs = one.join(two, [*within, "key"]).where("student_id_1 < student_id_2").select("student_id_1", "student_id_2").distinct()
+    pairs = one.join(two.hint("merge"), [*within, "key"]).where("student_id_1 < student_id_2").select("student_id_1", "student_id_2").distinct()
     for side in ("1", "2"):
         pairs = pairs.join(texts.select(F.col("student_id").alias(f"student_id_{side}"), F.col("text").alias(f"text_{side}")), f"student_id_{side}")
     return pairs.where(F.levenshtein("text_1", "text_2", 1) >= 0).select("student_id_1", "student_id_2")

@@ -92,12 +92,12 @@ def empty_book(spark: SparkSession) -> Book:
     return Book(**{name: spark.createDataFrame([], SCHEMAS[name]) for name in BOOK_TABLES})
 
 
-def unique_scores(scores: DataFrame) -> DataFrame:
+def unique_scores(scores: DataFrame, by: str = "student_id") -> DataFrame:
     """Scores with copies of a score_id collapsed to one row.
 
-    Copies of a score_id are equal in every column, so keying the de-duplication
-    on ``(student_id, score_id)`` removes the same rows as keying on ``score_id``
-    alone; it lets a later shuffle on ``student_id`` (grades, windows) serve this
-    step too. The aggregate is partial, so a hot group of copies collapses map-side.
+    Copies of a score_id are equal in every column, so they meet wherever rows are
+    dealt out ``by`` student, assignment or score. Choose what the next step joins or groups by: it then
+    needs no shuffle of its own. Dealing the rows out first also keeps memory low, as
+    copies are few and a task that looked for them in its part of the file would hold nearly all of that part.
     """
-    return scores.dropDuplicates(["student_id", "score_id"])
+    return scores.repartition(by).dropDuplicates(list({by, "score_id"}))

@@ -2,6 +2,8 @@
 
 import pytest
 
+from markbook.operators import grades
+from markbook.sources.book import read_book
 from tests.jobs import JOBS
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -18,3 +20,12 @@ def test_grades_read_only_needed_columns(spark, sf0001):
     plan = JOBS["final_grades"](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<score_id:bigint,assignment_id:bigint,student_id:bigint,score:decimal(7,2)>" in plan
     assert "email" not in plan
+
+
+def test_copies_of_scores_collapse_after_the_only_shuffle(spark, sf0001):
+    plan = grades.final_grades_drop_lowest(read_book(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scan = next(at for at, line in enumerate(lines) if "score_id:bigint" in line)
+    shuffle = next(at for at in range(scan, 0, -1) if " Exchange " in lines[at])
+    assert not [line for line in lines[shuffle:scan] if "Aggregate" in line], plan
+    assert plan.count("Exchange hashpartitioning(student_id") == 1, plan

@@ -421,7 +421,7 @@ def _bonus_base(book: Book, assignment_ids: Sequence[int] | None) -> DataFrame:
     targets = book.assignments.select("assignment_id", "max_points").dropDuplicates(["assignment_id"])
     if assignment_ids is not None:
         targets = targets.where(F.col("assignment_id").isin(list(assignment_ids)))
-    scores = unique_scores(book.scores)
+    scores = unique_scores(book.scores, "assignment_id")
     return scores.join(targets.withColumn("_hit", F.lit(True)), "assignment_id", "left").withColumn(
         "_hit", _present("_hit")
     )

@@ -523,14 +523,15 @@ def apply_point_adjustments(book: Book, adjustments: DataFrame) -> Change:
     """Apply every bonus request in adjustment_id order, each capped at max_points.
 
     Rows: the scores whose final value differs from the stored one. Refused:
-    adjustments whose assignment is unknown.
+    adjustments whose assignment is unknown. The adjusted scores are written once, since the rows and the table both read them.
     """
     steps = _adjustment_steps(book, adjustments)
     final = steps.groupBy("score_id").agg(F.max_by("after", "adjustment_id").alias("_final"))
-    scores = unique_scores(book.scores)
+    scores = unique_scores(book.scores, "score_id")
     merged = scores.join(final, "score_id", "left").withColumn(
         "_new", F.coalesce(F.col("_final").cast("decimal(7,2)"), F.col("score"))
     )
+    merged = stage(merged, "adjusted-scores")
     rows = merged.where(F.col("_final").isNotNull() & (F.col("_new") != F.col("score"))).select(
         "score_id", "assignment_id", "student_id", F.col("score").alias("old_score"), F.col("_new").alias("new_score")
     )

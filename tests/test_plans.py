@@ -2,8 +2,8 @@
 
 import pytest
 
-from markbook.operators import grades
-from markbook.sources.book import read_book
+from markbook.operators import changes, grades
+from markbook.sources.book import read_book, read_table
 from tests.jobs import JOBS
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -29,3 +29,10 @@ def test_copies_of_scores_collapse_after_the_only_shuffle(spark, sf0001):
     shuffle = next(at for at in range(scan, 0, -1) if " Exchange " in lines[at])
     assert not [line for line in lines[shuffle:scan] if "Aggregate" in line], plan
     assert plan.count("Exchange hashpartitioning(student_id") == 1, plan
+
+
+def test_adjusted_scores_are_computed_once(spark, sf0001):
+    book = read_book(spark, sf0001)
+    change = changes.apply_point_adjustments(book, read_table(spark, sf0001, "point_adjustments"))
+    for rows in (change.rows, change.table):
+        assert not [path for path in rows.inputFiles() if path.endswith("/scores.parquet")]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.numeric import mean_half_up, pct_ratio, round_half_up, weighted
 from markbook.sources.book import Book, unique_scores, within
+from markbook.sources.store import stage
 
 GRADE = "decimal(10,2)"
 
@@ -211,7 +212,8 @@ def grade_statement(book: Book) -> DataFrame:
     """What each category adds to each final grade: one row per graded (course, student) and category.
 
     Lists every category of the course, scored or not, and any other category that the student's scores in the
-    course belong to. The contributions of a pair add up to its final grade.
+    course belong to. The contributions of a pair add up to its final grade. The statistics of the scores are written
+    once, since the listed categories and their numbers both come from them.
     """
     keys = ["course_id", "student_id", "category_id"]
     rows = scored_rows(book).join(weight_gate(book), "course_id", "left_semi").join(
@@ -221,6 +223,7 @@ def grade_statement(book: Book) -> DataFrame:
         F.count_distinct(F.when(F.col("pct").isNotNull(), F.col("assignment_id"))).alias("scored_assignments"),
         _mean(F.sum("pct"), F.count("pct")).alias("_average"),
     )
+    stats = stage(stats, "category-statistics")
     pairs = stats.select("course_id", "student_id").distinct()
     of_course = pairs.join(book.categories.select("course_id", "category_id"), "course_id").select(*keys)
     named = book.categories.select("category_id", "category_name", "weight_percentage")

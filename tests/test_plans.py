@@ -36,3 +36,8 @@ def test_adjusted_scores_are_computed_once(spark, sf0001):
     change = changes.apply_point_adjustments(book, read_table(spark, sf0001, "point_adjustments"))
     for rows in (change.rows, change.table):
         assert not [path for path in rows.inputFiles() if path.endswith("/scores.parquet")]
+
+
+def test_category_statistics_are_computed_once(spark, sf0001):
+    statement = grades.grade_statement(read_book(spark, sf0001))
+    assert not [path for path in statement.inputFiles() if path.endswith("/scores.parquet")]

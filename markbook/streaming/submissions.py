@@ -128,33 +128,32 @@ _WINNER_PARTS = (
 )
 
 
-def stored_ids(scores: DataFrame) -> DataFrame:
-    """The smallest stored score_id of every (student, assignment) pair.
+def placed_scores(scores: DataFrame, winners: DataFrame) -> DataFrame:
+    """Stored scores with every pair that has a winner replaced by one row carrying the winner and its ``submission_id``.
 
-    Copies of a score_id are equal rows, so the minimum (like the maximum id)
-    is taken over the stored rows as they are: a partial aggregation with no
-    de-duplication shuffle first.
+    A replaced pair keeps its smallest stored score_id, a new pair has none yet. Scores and winners meet once, by pair;
+    copies of a stored score collapse in the same place.
     """
-    return scores.groupBy(*PAIR).agg(F.min("score_id").alias("score_id"))
+    won = winners.select(*PAIR, F.struct("course_id", "score", "submission_id").alias("_won"))
+    stored = F.struct("course_id", "score", F.lit(None).cast("bigint").alias("submission_id"))
+    met = scores.withColumn("_stored", stored).select(*PAIR, "score_id", "_stored").join(won, PAIR, "full")
+    rows = met.select(*PAIR, "score_id", F.when(F.col("_won").isNull(), F.col("score_id")).alias("_own"), F.coalesce("_won", "_stored").alias("_row"))
+    flat = rows.select(*PAIR, "score_id", "_own", "_row.*")
+    values = [F.first(name).alias(name) for name in ("course_id", "score", "submission_id")]
+    return flat.groupBy(*PAIR, "_own").agg(F.min("score_id").alias("score_id"), *values).drop("_own")
 
 
-def merged_scores(scores: DataFrame, winners: DataFrame, numbered: bool = True) -> DataFrame:
-    """Stored scores with every pair that has a winner replaced by one row carrying the winner.
+def merged_scores(placed: DataFrame, first_id: int | None = None) -> DataFrame:
+    """The scores table made of :func:`placed_scores`.
 
-    A replaced pair keeps its smallest stored score_id; a new pair gets a new
-    id above the stored maximum in submission_id order (``numbered``), or
-    ``-submission_id`` as a unique stand-in where only grades are needed.
+    New pairs get ids above ``first_id``, the largest stored one, in submission_id order, or ``-submission_id`` as a unique stand-in
+    where only grades are needed.
     """
-    placed = winners.select(*PAIR, "course_id", "score", "submission_id").join(stored_ids(scores), PAIR, "left")
-    kept = unique_scores(scores.join(winners.select(*PAIR), PAIR, "left_anti"))
-    replaced = placed.where(F.col("score_id").isNotNull())
-    fresh = placed.where(F.col("score_id").isNull()).drop("score_id")
-    if numbered:
-        fresh = sequence_ids(fresh, ["submission_id"], max_id(scores, "score_id"), "score_id")
-    else:
-        fresh = fresh.withColumn("score_id", -F.col("submission_id"))
     cols = SCHEMAS["scores"].names
-    return kept.select(*cols).unionByName(replaced.select(*cols)).unionByName(fresh.select(*cols))
+    if first_id is None:
+        return placed.withColumn("score_id", F.coalesce("score_id", -F.col("submission_id"))).select(*cols)
+    fresh = sequence_ids(placed.where("score_id is null").drop("score_id"), ["submission_id"], first_id, "score_id")
+    return placed.where("score_id is not null").select(*cols).unionByName(fresh.select(*cols))
 
 
 def _run(query) -> None:
@@ -181,7 +180,7 @@ def _merge_stream(spark: SparkSession, folder: str, root: str, on_batch=None, bo
     enrollments = read_table(spark, book_folder or folder, "enrollments")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_submissions(batch.dropDuplicates(["submission_id"]), assignments, enrollments)
+        checked = stage(check_submissions(batch.dropDuplicates(["submission_id"]), assignments, enrollments), "checked-submissions")
         valid = checked.where(F.size("rules") == 0)
         _write_batch(batch_winners(valid), root, "winners", batch_id)
         invalid = checked.where(F.size("rules") > 0).select(
@@ -207,10 +206,9 @@ def merge_score_submissions(spark: SparkSession, folder: str, out: str | None =
     book = read_book(spark, folder)
     winners = winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS))
     run = _run_folder(root)
-    write_table(merged_scores(book.scores, winners), run, "scores")
-    result = winners.join(stored_ids(book.scores), PAIR, "left").select(
-        *PAIR, "course_id", "score", "submission_id", "score_id"
-    )
+    placed = stage(placed_scores(book.scores, winners), "placed-scores")
+    write_table(merged_scores(placed, max_id(book.scores, "score_id")), run, "scores")
+    result = placed.where("submission_id is not null").select(*PAIR, "course_id", "score", "submission_id", "score_id")
     return persist(spark, result, run, "merge_result")
 
 
@@ -294,7 +292,7 @@ def score_drift(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     root = output_folder(spark, out, "score_drift")
     _merge_stream(spark, folder, root)
     book = read_book(spark, folder)
-    merged = merged_scores(book.scores, winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS)), numbered=False)
+    merged = merged_scores(placed_scores(book.scores, winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS))))
 
     def means(scores: DataFrame, name: str) -> DataFrame:
         rows = grades.scored_rows(book.with_tables(scores=scores)).groupBy("assignment_id")
@@ -333,7 +331,7 @@ def late_penalties(spark: SparkSession, folder: str, percent: int = 10) -> DataF
     feed = read_table(spark, folder, "score_submissions").dropDuplicates(["submission_id"])
     valid = check_submissions(feed, book.assignments, book.enrollments).where(F.size("rules") == 0)
     winners = stage(winners_of(batch_winners(valid)), "winners")
-    merged = book.with_tables(scores=merged_scores(book.scores, winners, numbered=False))
+    merged = book.with_tables(scores=merged_scores(placed_scores(book.scores, winners)))
     return penalties.late_penalties(merged, winners.withColumn("score_id", -F.col("submission_id")), percent)
 
 
@@ -351,7 +349,8 @@ def nightly_grade_run(spark: SparkSession, folder: str, out: str | None = None)
     book = read_book(spark, admitted)
     winners = winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS))
     merged = os.path.join(root, "merged")
-    book = book.with_tables(scores=persist(spark, merged_scores(book.scores, winners), merged, "scores"))
+    placed = stage(placed_scores(book.scores, winners), "placed-scores")
+    book = book.with_tables(scores=persist(spark, merged_scores(placed, max_id(book.scores, "score_id")), merged, "scores"))
     pair = ["course_id", "student_id"]
     counted = grades.scored_rows(book).groupBy(*pair).agg(F.count(F.lit(1)).alias("scores_counted"))
     return persist(spark, grades.both_grades(book).join(counted, pair), merged, "grades")

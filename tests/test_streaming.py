@@ -130,3 +130,16 @@ def test_stop_within_a_live_batch_loses_and_repeats_nothing(spark, sf0001, monke
         submissions.live_final_grades(spark, sf0001, out=out)
     monkeypatch.undo()
     same_rows(submissions.live_final_grades(spark, sf0001, out=out), sf0001, reference_sql("live_final_grades"))
+
+
+def test_merging_keeps_copies_and_repeated_pairs_apart(spark):
+    scores = [(1, 10, 7, 3, "5.00"), (1, 10, 7, 3, "5.00"), (2, 10, 7, 3, "6.00"), (3, 11, 7, 3, "7.00"), (4, 11, 7, 3, "8.00"), (5, 12, 7, 3, None)]
+    stored = spark.createDataFrame(scores, "score_id long, assignment_id long, student_id long, course_id long, score string")
+    won = [(7, 11, 3, "9.00", 50), (8, 11, 3, "1.00", 60)]
+    winners = spark.createDataFrame(won, "student_id long, assignment_id long, course_id long, score string, submission_id long")
+    stored, winners = (rows.withColumn("score", rows.score.cast("decimal(7,2)")) for rows in (stored, winners))
+    placed = submissions.placed_scores(stored, winners)
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 2  # each table is read once
+    merged = submissions.merged_scores(placed, first_id=5).select("score_id", "assignment_id", "student_id", "score")
+    found = sorted((*row[:3], row.score and str(row.score)) for row in merged.collect())
+    assert found == [(1, 10, 7, "5.00"), (2, 10, 7, "6.00"), (3, 11, 7, "9.00"), (5, 12, 7, None), (6, 11, 8, "1.00")]

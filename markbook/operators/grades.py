@@ -22,20 +22,23 @@ from markbook.sources.store import stage
 GRADE = "decimal(10,2)"
 
 
-def scored_rows(book: Book, assignments: DataFrame | None = None) -> DataFrame:
+def scored_rows(book: Book, assignments: DataFrame | None = None, by: str = "student_id") -> DataFrame:
     """Unique score rows with the course, category and maximum of their assignment.
 
-    ``assignments`` limits the assignments, or adds columns to them, before the scores are joined.
+    ``assignments`` limits the assignments, or adds columns to them, before the scores are joined. Rows are dealt out
+    by assignment for that join, and then ``by`` student or assignment, so that what follows can group them where they are.
 
     A score belongs to its assignment's course and category whatever its own
     ``course_id``; enrollment is not checked. ``pct`` is the score ratio in percent.
     """
     if assignments is None and book.scored is not None:
         return book.scored.withColumn("pct", pct_ratio("score", "max_points"))
-    scores = unique_scores(book.scores.select("score_id", "assignment_id", "student_id", "score"))
+    scores = unique_scores(book.scores.select("score_id", "assignment_id", "student_id", "score"), "assignment_id")
     if assignments is None:
         assignments = book.assignments.select("assignment_id", "course_id", "category_id", "max_points")
-    return scores.join(assignments, "assignment_id").withColumn("pct", pct_ratio("score", "max_points"))
+    rows = scores.join(assignments, "assignment_id")
+    placed = rows if by == "assignment_id" else rows.repartition(by)
+    return placed.withColumn("pct", pct_ratio("score", "max_points"))
 
 
 def weight_gate(book: Book) -> DataFrame:
@@ -121,7 +124,7 @@ def ranked_scores(book: Book) -> DataFrame:
     )
 
 
-def _weighted(book: Book, averages: dict[str, Column]) -> DataFrame:
+def _weighted(book: Book, averages: dict[str, Column], *totals: str) -> DataFrame:
     """Roll category averages up to grades per (course, student) of a gated course, one column per average.
 
     All grades share one category aggregation and one roll-up, so asking for
@@ -129,14 +132,14 @@ def _weighted(book: Book, averages: dict[str, Column]) -> DataFrame:
     assignments, a small table, so the scores take part in one join only; scores stored for grading take part in none.
     """
     if book.scored is not None:
-        return _roll_up(_with_weights(book, _category_stats(book)), book.students, averages)
+        return _roll_up(_with_weights(book, _category_stats(book)), book.students, averages, *totals)
     weights = book.categories.select("category_id", "weight_percentage")
     assignments = (
         book.assignments.select("assignment_id", "course_id", "category_id", "max_points")
         .join(weight_gate(book), "course_id", "left_semi")
         .join(weights, "category_id", "left")
     )
-    return _roll_up(_statistics(scored_rows(book, assignments), "weight_percentage"), book.students, averages)
+    return _roll_up(_statistics(scored_rows(book, assignments), "weight_percentage"), book.students, averages, *totals)
 
 
 def _with_weights(book: Book, stats: DataFrame) -> DataFrame:
@@ -192,9 +195,12 @@ def final_grades_drop_lowest(book: Book) -> DataFrame:
     return _weighted(book, {"final_grade_with_drop": _average_after_drop()})
 
 
-def both_grades(book: Book) -> DataFrame:
-    """The plain and the drop-lowest grade of every gated (course, student), from one pass over the scores."""
-    return _weighted(book, {"final_grade": _average(), "final_grade_with_drop": _average_after_drop()})
+def both_grades(book: Book, *totals: str) -> DataFrame:
+    """The plain and the drop-lowest grade of every gated (course, student), from one pass over the scores.
+
+    ``totals`` may name numbers of the category statistics to add up beside them, such as ``n``, the scores.
+    """
+    return _weighted(book, {"final_grade": _average(), "final_grade_with_drop": _average_after_drop()}, *totals)
 
 
 def grade_comparison(book: Book) -> DataFrame:
@@ -296,12 +302,14 @@ def reachable_grades(book: Book) -> DataFrame:
     """
     pair, keys = ["course_id", "student_id"], ["course_id", "student_id", "category_id"]
     real = F.col("max_points") != 0  # other assignments have no ratio, whatever the score
-    scored = scored_rows(book).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("pct").alias("n_scored"),
-        F.sum("pct").alias("pct_sum"),
-        F.count_distinct(F.when(F.col("score").isNotNull(), F.col("assignment_id"))).alias("done"),
-        F.count_distinct(F.when(F.col("pct").isNotNull(), F.col("assignment_id"))).alias("done_real"),
+    # An assignment may have several scores of a student, so they are added up by assignment first.
+    each = scored_rows(book).groupBy(*keys, "assignment_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("pct").alias("n_scored"), F.sum("pct").alias("pct_sum"), F.count("score").alias("recorded")
+    )
+    scored = each.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in ("n", "n_scored", "pct_sum")),
+        F.count(F.when(F.col("recorded") > 0, 1)).alias("done"),
+        F.count(F.when(F.col("n_scored") > 0, 1)).alias("done_real"),
     )
     work = book.assignments.groupBy("course_id", "category_id").agg(F.count(F.lit(1)).alias("work"), F.count(F.when(real, 1)).alias("work_real"))
     offered = book.courses.select("course_id").distinct().withColumn("offered", F.lit(True))

@@ -114,15 +114,17 @@ def _first_rule(checks: list[tuple[Column, str]]) -> Column:
     return F.get(_rules(*checks), 0) if checks else F.lit(None).cast("string")
 
 
-def _key_columns(table: str, raw: DataFrame) -> list[tuple[str, list[tuple[str, Column]]]]:
-    """The keys no two loaded rows may share: the id, then the declared unique keys (text ignoring case and accents)."""
-    dtypes = dict(raw.dtypes)
-    keys = [(f"pk_{table}", [("_pk", F.col(PRIMARY_KEY[table]))])]
-    for rule, (owner, columns) in UNIQUE_KEYS.items():
-        if owner == table:
-            parts = [(f"_u{len(keys)}_{i}", ci(c) if dtypes[c] == "string" else F.col(c)) for i, c in enumerate(columns)]
-            keys.append((rule, parts))
-    return keys
+def _key_columns(table: str, raw: DataFrame) -> tuple[list[tuple[str, list[str]]], dict[str, Column]]:
+    """The keys no two loaded rows may share: the id, then the declared unique keys.
+
+    Each key is a list of columns. Text is compared ignoring case and accents, in columns of its own, which come second; all else is
+    compared as it is, so that rows carry nothing twice.
+    """
+    texts = {name for name, kind in raw.dtypes if kind == "string"}
+    unique = {rule: columns for rule, (owner, columns) in UNIQUE_KEYS.items() if owner == table}
+    keys = [(f"pk_{table}", [PRIMARY_KEY[table]])]
+    keys += [(rule, [f"_key_{c}" if c in texts else c for c in columns]) for rule, columns in unique.items()]
+    return keys, {f"_key_{c}": ci(c) for columns in unique.values() for c in columns if c in texts}
 
 
 def _all_present(names: list[str]) -> Column:
@@ -130,12 +132,16 @@ def _all_present(names: list[str]) -> Column:
 
 
 def _with_contested(rows: DataFrame, pk: str, keys: list[tuple[str, list[str]]]) -> DataFrame:
-    """``rows`` with ``_contested``: whether another row, possibly a copy, has the same id or unique key, or the id is missing."""
+    """``rows`` with ``_contested``: whether another row, possibly a copy, has the same id or unique key, or the id is missing.
+
+    Keys that several rows have are few. They are written first, so that Spark knows their number and need not shuffle all rows to meet them.
+    """
     contested = F.col(pk).isNull()
     joined = rows
     for i, (_, names) in enumerate(keys):
         groups = rows.where(_all_present(names)).groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        joined = joined.join(groups.select(*names, F.lit(True).alias(f"_c{i}")), names, "left")
+        shared = stage(groups.select(*names), "load-shared-keys").withColumn(f"_c{i}", F.lit(True))
+        joined = joined.join(shared, names, "left")
         contested = contested | F.col(f"_c{i}").isNotNull()
     return joined.withColumn("_contested", contested).drop(*(f"_c{i}" for i in range(len(keys))))
 
@@ -213,14 +219,12 @@ def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loa
     """
     cols = SCHEMAS[table].names
     pk = PRIMARY_KEY[table]
-    key_specs = _key_columns(table, raw)
-    keys = [(rule, [name for name, _ in parts]) for rule, parts in key_specs]
-    key_names = [name for _, names in keys for name in names]
+    keys, texts = _key_columns(table, raw)
 
     def with_keys(df: DataFrame) -> DataFrame:
-        return df.select("*", *[expr.alias(name) for _, parts in key_specs for name, expr in parts])
+        return df.withColumns(texts) if texts else df
 
-    flagged = _with_contested(with_keys(raw.select(*cols)), pk, keys).drop(*key_names)
+    flagged = _with_contested(with_keys(raw.select(*cols)), pk, keys).drop(*texts)
     rows, ref_checks = _with_references(table, flagged, parents)
     staged = stage(rows.select(*cols, "_contested", _first_rule(_row_checks(table) + ref_checks).alias("rule")), f"load-{table}")
     contested = stage(staged.where("_contested").drop("_contested").dropDuplicates(), f"load-{table}")
@@ -228,7 +232,7 @@ def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loa
     # Rows are taken by id, then by their other columns.
     order = F.struct(F.col(pk), *[F.col(c) for c in cols if c != pk])
     open_rows = with_keys(contested.where("rule is null").withColumn("_order", order))
-    looked_at = stage(_admit_round(open_rows, keys).drop(*key_names), f"load-{table}")
+    looked_at = stage(_admit_round(open_rows, keys).drop(*texts), f"load-{table}")
     decided.append(looked_at.where("rule is null or rule <> '_open'").select(*cols, "rule"))
     chains = looked_at.where("rule = '_open'")
     if not chains.isEmpty():

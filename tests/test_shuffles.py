@@ -13,3 +13,14 @@ def _plan(df) -> str:
 
 def test_reachable_grades_do_not_multiply_scores(spark, sf0001):
     assert "Expand" not in _plan(grades.reachable_grades(read_book(spark, sf0001)))
+
+
+def test_few_shared_keys_do_not_shuffle_all_rows(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    try:
+        rows = spark.range(5000).select(F.greatest("id", F.lit(2)).alias("score_id"))
+        found = loading._with_contested(rows, "score_id", [("pk_scores", ["score_id"])])
+        assert "SortMergeJoin" not in _plan(found)
+        assert found.where("_contested").count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -131,16 +131,18 @@ _WINNER_PARTS = (
 def placed_scores(scores: DataFrame, winners: DataFrame) -> DataFrame:
     """Stored scores with every pair that has a winner replaced by one row carrying the winner and its ``submission_id``.
 
-    A replaced pair keeps its smallest stored score_id, a new pair has none yet. Scores and winners meet once, by pair;
-    copies of a stored score collapse in the same place.
+    A replaced pair keeps its smallest stored score_id, a new pair has none yet. Scores and winners are dealt out together, once, by
+    assignment, and copies of a stored score collapse in the same place.
     """
-    won = winners.select(*PAIR, F.struct("course_id", "score", "submission_id").alias("_won"))
-    stored = F.struct("course_id", "score", F.lit(None).cast("bigint").alias("submission_id"))
-    met = scores.withColumn("_stored", stored).select(*PAIR, "score_id", "_stored").join(won, PAIR, "full")
-    rows = met.select(*PAIR, "score_id", F.when(F.col("_won").isNull(), F.col("score_id")).alias("_own"), F.coalesce("_won", "_stored").alias("_row"))
-    flat = rows.select(*PAIR, "score_id", "_own", "_row.*")
-    values = [F.first(name).alias(name) for name in ("course_id", "score", "submission_id")]
-    return flat.groupBy(*PAIR, "_own").agg(F.min("score_id").alias("score_id"), *values).drop("_own")
+    columns = [*PAIR, "score_id", "course_id", "score", "submission_id"]
+    none = F.lit(None).cast("bigint")
+    stored = scores.withColumn("submission_id", none).select(*columns, F.lit(False).alias("_new"))
+    won = winners.withColumn("score_id", none).select(*columns, F.lit(True).alias("_new"))
+    pair = Window.partitionBy(*PAIR)
+    copies = Window.partitionBy(*PAIR, "score_id", "_new").orderBy("score_id")
+    once = stored.unionByName(won).repartition("assignment_id").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    met = once.withColumns({"_won": F.max("_new").over(pair), "_first": F.min("score_id").over(pair)}).where("_new = _won")
+    return met.withColumn("score_id", F.when(F.col("_new"), F.col("_first")).otherwise(F.col("score_id"))).select(*columns)
 
 
 def merged_scores(placed: DataFrame, first_id: int | None = None) -> DataFrame:
@@ -351,9 +353,8 @@ def nightly_grade_run(spark: SparkSession, folder: str, out: str | None = None)
     merged = os.path.join(root, "merged")
     placed = stage(placed_scores(book.scores, winners), "placed-scores")
     book = book.with_tables(scores=persist(spark, merged_scores(placed, max_id(book.scores, "score_id")), merged, "scores"))
-    pair = ["course_id", "student_id"]
-    counted = grades.scored_rows(book).groupBy(*pair).agg(F.count(F.lit(1)).alias("scores_counted"))
-    return persist(spark, grades.both_grades(book).join(counted, pair), merged, "grades")
+    graded = grades.both_grades(book, "n").withColumnRenamed("n", "scores_counted")
+    return persist(spark, graded.select(*(name for name in graded.columns if name != "scores_counted"), "scores_counted"), merged, "grades")
 
 
 def daily_submission_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -15,6 +15,13 @@ def test_reachable_grades_do_not_multiply_scores(spark, sf0001):
     assert "Expand" not in _plan(grades.reachable_grades(read_book(spark, sf0001)))
 
 
+def test_scores_and_submissions_meet_in_one_shuffle(spark):
+    pair = "student_id long, assignment_id long, course_id long, score decimal(7,2)"
+    stored = spark.createDataFrame([], f"score_id long, {pair}")
+    winners = spark.createDataFrame([], f"{pair}, submission_id long")
+    assert _plan(placed_scores(stored.union(stored), winners.union(winners))).count("Exchange") == 1
+
+
 def test_few_shared_keys_do_not_shuffle_all_rows(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
     try:

@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markbook.sources.schema import BOOK_TABLES, SCHEMAS
@@ -97,7 +97,8 @@ def unique_scores(scores: DataFrame, by: str = "student_id") -> DataFrame:
 
     Copies of a score_id are equal in every column, so they meet wherever rows are
     dealt out ``by`` student, assignment or score. Choose what the next step joins or groups by: it then
-    needs no shuffle of its own. Dealing the rows out first also keeps memory low, as
-    copies are few and a task that looked for them in its part of the file would hold nearly all of that part.
+    needs no shuffle of its own. Copies are few, so a task that looked for them with a hash table would hold
+    nearly all its rows twice over. They are sorted instead, which takes less memory and can go to disk.
     """
-    return scores.repartition(by).dropDuplicates(list({by, "score_id"}))
+    copies = Window.partitionBy(*dict.fromkeys((by, "score_id"))).orderBy("score_id")
+    return scores.repartition(by).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")

@@ -15,6 +15,14 @@ def test_reachable_grades_do_not_multiply_scores(spark, sf0001):
     assert "Expand" not in _plan(grades.reachable_grades(read_book(spark, sf0001)))
 
 
+def test_copies_are_dropped_without_a_hash_table(spark):
+    scores = spark.createDataFrame([(1, 5, 7), (1, 5, 7), (2, 5, 7), (None, 5, 7), (None, 5, 7)], "score_id long, student_id long, assignment_id long")
+    for by in ("student_id", "assignment_id", "score_id"):
+        once = unique_scores(scores, by)
+        assert sorted(once.collect(), key=str) == sorted(scores.distinct().collect(), key=str)
+        assert "Aggregate" not in _plan(once)
+
+
 def test_scores_and_submissions_meet_in_one_shuffle(spark):
     pair = "student_id long, assignment_id long, course_id long, score decimal(7,2)"
     stored = spark.createDataFrame([], f"score_id long, {pair}")

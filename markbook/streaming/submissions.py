@@ -297,11 +297,12 @@ def score_drift(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     merged = merged_scores(placed_scores(book.scores, winners_of(_read_parts(spark, root, "winners", _WINNER_PARTS))))
 
     def means(scores: DataFrame, name: str) -> DataFrame:
-        rows = grades.scored_rows(book.with_tables(scores=scores)).groupBy("assignment_id")
+        rows = grades.scored_rows(book.with_tables(scores=scores), by="assignment_id").groupBy("assignment_id")
         mean = F.when(F.count("pct") > 0, F.sum("pct") / F.count("pct"))
         return rows.agg(round_half_up(mean).cast("decimal(12,2)").alias(name))
 
-    joined = means(merged, "merged_mean").join(means(book.scores, "stored_mean"), "assignment_id", "left")
+    # One row an assignment, written so that no task holds both versions of its scores at once.
+    joined = stage(means(merged, "merged_mean"), "merged-means").join(means(book.scores, "stored_mean"), "assignment_id", "left")
     drift = (F.col("merged_mean") - F.col("stored_mean")).cast("decimal(12,2)").alias("drift")
     return joined.select("assignment_id", "stored_mean", "merged_mean", drift)
 

@@ -473,44 +473,53 @@ def add_points_fixed_cap(
     return _bonus_change(base, new_value, [above.alias("above_max")])
 
 
-def _adjustment_steps(book: Book, adjustments: DataFrame) -> DataFrame:
-    """Every (score, adjustment) hit with the score's value before and after that adjustment.
+def _adjusted_scores(book: Book, adjustments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The scores that adjustments may hit, and what every adjustment has added up to when its turn comes.
 
     Adjustment k maps x to min(x + p_k, M). Composing them in adjustment_id
     order gives the closed form x_k = P_k + min(s, M - max_{j<=k} P_j), where P
-    is the running sum of the points that hit the score. Both running values
-    are windows over one score's hits, so each step is computed in parallel
-    without iterating over the adjustments.
+    is the running sum of the points that hit the score. These depend on the assignment and on which of its texts the
+    last name contains (``_named``), so they are worked out once for all scores that have both in common, and
+    no score is repeated for each of its adjustments. Both tables are written once, as the second is made from the first.
     """
     targets = book.assignments.select("assignment_id", "max_points").dropDuplicates(["assignment_id"])
-    adjusted = book.scores.join(adjustments.select("assignment_id").distinct(), "assignment_id", "left_semi")
+    adj = adjustments.select("adjustment_id", "assignment_id", "points", "last_name_contains").join(targets, "assignment_id")
+    adj = stage(adj, "adjustments")
+    texts = adj.groupBy("assignment_id").agg(F.sort_array(F.collect_set("last_name_contains")).alias("_texts"))
+    adjusted = book.scores.join(adj.select("assignment_id").distinct(), "assignment_id", "left_semi")
     scores = unique_scores(adjusted.select("score_id", "assignment_id", "student_id", "score")).where(
         F.col("score").isNotNull()
     )
-    adj = adjustments.select("adjustment_id", "assignment_id", "points", "last_name_contains")
     names = book.students.select("student_id", "last_name")
-    hits = (
-        scores.join(targets, "assignment_id")
-        .join(adj, "assignment_id")
-        .join(names, "student_id", "left")
-        .where(F.col("last_name_contains").isNull() | F.coalesce(contains_ci("last_name", "last_name_contains"),
-                                                                 F.lit(False)))
+    named = F.filter("_texts", lambda text: contains_ci("last_name", text))
+    scores = scores.join(names, "student_id", "left").join(texts, "assignment_id").select(
+        "score_id", "assignment_id", "score", named.alias("_named")
     )
-    run = Window.partitionBy("score_id").orderBy("adjustment_id").rowsBetween(Window.unboundedPreceding, 0)
-    ordered = Window.partitionBy("score_id").orderBy("adjustment_id")
-    steps = hits.withColumn("_sum", F.sum("points").over(run)).withColumn("_peak", F.max("_sum").over(run))
-    after = F.col("_sum") + F.least(F.col("score"), F.col("max_points") - F.col("_peak"))
-    steps = steps.withColumn("after", after).withColumn("before", F.coalesce(F.lag("after").over(ordered), F.col("score")))
-    return steps
+    scores = stage(scores, "adjusted-scores")
+    group = ["assignment_id", "_named"]
+    hits = scores.select(*group).distinct().join(adj, "assignment_id").where(
+        F.col("last_name_contains").isNull() | F.array_contains("_named", F.col("last_name_contains"))
+    )
+    ordered = Window.partitionBy(*group).orderBy("adjustment_id")
+    run = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    sums = hits.withColumn("_sum", F.sum("points").over(run)).withColumn("_peak", F.max("_sum").over(run)).withColumns(
+        {"_sum_before": F.lag("_sum").over(ordered), "_peak_before": F.lag("_peak").over(ordered)}
+    )
+    return scores, stage(sums.drop("points", "last_name_contains"), "adjustment-sums")
+
+
+def _adjusted(total: str, peak: str) -> Column:
+    return F.col(total) + F.least(F.col("score"), F.col("max_points") - F.col(peak))
 
 
 def adjustment_rows_affected(book: Book, adjustments: DataFrame) -> DataFrame:
     """Per adjustment applied in sequence: score rows it matched and rows it really changed."""
-    steps = _adjustment_steps(book, adjustments)
-    counts = steps.groupBy("adjustment_id").agg(
-        F.count(F.lit(1)).alias("rows_matched"), F.count(F.when(F.col("after") != F.col("before"), 1)).alias(
-            "rows_changed"
-        )
+    scores, sums = _adjusted_scores(book, adjustments)
+    group = ["assignment_id", "_named"]
+    alike = scores.groupBy(*group, "score").agg(F.count(F.lit(1)).alias("_n"))
+    changed = _adjusted("_sum", "_peak") != F.coalesce(_adjusted("_sum_before", "_peak_before"), F.col("score"))
+    counts = alike.join(sums, group).groupBy("adjustment_id").agg(
+        F.sum("_n").alias("rows_matched"), F.sum(F.when(changed, F.col("_n"))).alias("rows_changed")
     )
     return adjustments.select("adjustment_id").dropDuplicates().join(counts, "adjustment_id", "left").select(
         "adjustment_id",
@@ -525,8 +534,10 @@ def apply_point_adjustments(book: Book, adjustments: DataFrame) -> Change:
     Rows: the scores whose final value differs from the stored one. Refused:
     adjustments whose assignment is unknown. The adjusted scores are written once, since the rows and the table both read them.
     """
-    steps = _adjustment_steps(book, adjustments)
-    final = steps.groupBy("score_id").agg(F.max_by("after", "adjustment_id").alias("_final"))
+    adjusted, sums = _adjusted_scores(book, adjustments)
+    group = ["assignment_id", "_named"]
+    last = sums.groupBy(*group, "max_points").agg(F.max_by(F.struct("_sum", "_peak"), "adjustment_id").alias("_last"))
+    final = adjusted.join(last.select(*group, "max_points", "_last.*"), group).select("score_id", _adjusted("_sum", "_peak").alias("_final"))
     scores = unique_scores(book.scores, "score_id")
     merged = scores.join(final, "score_id", "left").withColumn(
         "_new", F.coalesce(F.col("_final").cast("decimal(7,2)"), F.col("score"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from markbook.operators import grades, loading
+from markbook.operators import changes, grades, loading
 from markbook.sources.book import read_book, unique_scores
 from markbook.streaming.submissions import placed_scores
 
@@ -39,3 +39,24 @@ def test_few_shared_keys_do_not_shuffle_all_rows(spark):
         assert found.where("_contested").count() == 3
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_scores_are_not_repeated_for_each_adjustment(spark, sf0001):
+    """Forty scores with twenty adjustments, half of them for some last names only: both grow by themselves, not by each other."""
+    students = spark.range(40).selectExpr("id AS student_id", "'A' AS first_name", "IF(id % 2 = 0, 'Quist', 'Berg') AS last_name", "'' AS email")
+    scores = spark.range(40).selectExpr("id AS score_id", "7L AS assignment_id", "id AS student_id", "1L AS course_id", "CAST(id AS decimal(7,2)) AS score")
+    assignments = spark.sql("SELECT 7L AS assignment_id, 1L AS course_id, 1L AS category_id, 'a' AS assignment_name, CAST(50 AS decimal(7,2)) AS max_points, NULL AS due_date")
+    book = read_book(spark, sf0001).with_tables(students=students, scores=scores, assignments=assignments)
+    bonus = spark.range(20).selectExpr("id AS adjustment_id", "7L AS assignment_id", "CAST(id % 3 AS decimal(7,2)) AS points", "IF(id % 2 = 0, 'Q', NULL) AS last_name_contains")
+    hit, sums = changes._adjusted_scores(book, bonus)
+    assert (hit.count(), sums.count()) == (40, 20 + 10)
+
+    value, expected = {i: i for i in range(40)}, []
+    for k in range(20):
+        matched = [i for i in value if k % 2 or i % 2 == 0]
+        after = {i: min(value[i] + k % 3, 50) for i in matched}
+        expected.append((k, len(matched), sum(after[i] != value[i] for i in matched)))
+        value |= after
+    assert sorted(map(tuple, changes.adjustment_rows_affected(book, bonus).collect())) == expected
+    stored = {row.score_id: int(row.score) for row in changes.apply_point_adjustments(book, bonus).table.collect()}
+    assert stored == value

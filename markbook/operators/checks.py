@@ -20,6 +20,7 @@ from markbook.functions.text import ci, id_text
 from markbook.session import new_folder
 from markbook.sources.book import Book, table_path
 from markbook.sources.schema import BOOK_TABLES, PRIMARY_KEY, SCHEMAS, TEXT_LIMITS, UNIQUE_KEYS, required_columns
+from markbook.sources.store import stage
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "detail"]
 def hundred() -> Column:
@@ -135,8 +136,9 @@ def check_unique_keys(book: Book) -> DataFrame:
 
     Text is compared ignoring case and accents. Groups are found with a
     partial aggregation (min and max id per key), so a hot key costs one small
-    row per partition before its shuffle; the rows of such groups are then
-    found with a semi-join.
+    row per partition before its shuffle. They are few and written first, so
+    that Spark knows their number and need not shuffle all rows to find those of
+    such groups with a semi-join.
     """
     frames = []
     for rule, (table, columns) in UNIQUE_KEYS.items():
@@ -151,7 +153,7 @@ def check_unique_keys(book: Book) -> DataFrame:
             .where(F.col("lo") < F.col("hi"))
             .select(*columns)
         )
-        hits = keyed.join(shared, list(columns), "left_semi").select(key).dropDuplicates()
+        hits = keyed.join(stage(shared, "shared-keys"), list(columns), "left_semi").select(key).dropDuplicates()
         frames.append(violations(hits, table, rule, key))
     return union_all(frames)
 

@@ -40,11 +40,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames).distinct()
 
 
-def _key(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The rows that have a unique key, with its columns compared as the key is."""
+def _key(df: DataFrame, columns: tuple[str, ...], *more: str) -> DataFrame:
+    """The rows that have a unique key, with its columns compared as the key is, and ``more`` columns as they are."""
     kinds = dict(df.dtypes)
     parts = [(ci(c) if kinds[c] == "string" else F.col(c)).alias(f"_{c}") for c in columns]
-    return df.select(df.columns[0], *parts).dropna(subset=[f"_{c}" for c in columns])
+    return df.select(df.columns[0], *more, *parts).dropna(subset=[f"_{c}" for c in columns])
 
 
 def touched_rows(before: Book, after: Book, changed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -85,8 +85,11 @@ def audit_rows(book: Book, ids: Mapping[str, DataFrame], courses: DataFrame | No
 
     def chosen(table: str) -> DataFrame:
         rows = book.table(table)
-        return rows.join(ids[table], PRIMARY_KEY[table], "left_semi").select(*rows.columns) if table in ids else rows.where(F.lit(False))
+        if table not in ids:
+            return rows.where(F.lit(False))
+        return stage(rows.join(ids[table], PRIMARY_KEY[table], "left_semi").select(*rows.columns), "audited-rows")
 
+    # Several rules read the chosen rows, and those beside them, so both are written once instead of found anew in the whole table.
     part = Book(**{table: chosen(table) for table in BOOK_TABLES})
     frames = [checks.check_primary_keys(part), *checks.row_rules(part, book)]
     sharing = {}
@@ -94,8 +97,8 @@ def audit_rows(book: Book, ids: Mapping[str, DataFrame], courses: DataFrame | No
         if table in ids:  # whether a row shares its key shows only beside the others that have it
             keys = [f"_{c}" for c in columns]
             held = _key(part.table(table), columns).select(*keys).distinct()
-            others = _key(book.table(table), columns).join(held, keys, "left_semi").select(PRIMARY_KEY[table])
-            sharing[table] = book.table(table).join(others.distinct(), PRIMARY_KEY[table], "left_semi").select(*book.table(table).columns)
+            others = _key(book.table(table), columns, *columns).join(held, keys, "left_semi")
+            sharing[table] = stage(others.select(PRIMARY_KEY[table], *columns), "rows-sharing-keys")
     found = checks.check_unique_keys(part.with_tables(**sharing))
     wanted = _union([rows.select(F.lit(table).alias("table_name"), id_text(PRIMARY_KEY[table]).alias("row_key")) for table, rows in ids.items()])
     frames.append(found.join(wanted, ["table_name", "row_key"], "left_semi").select(*found.columns))

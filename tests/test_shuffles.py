@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from markbook.operators import changes, grades, loading
+from markbook.operators import changes, grades, loading, rechecks
 from markbook.sources.book import read_book, unique_scores
 from markbook.streaming.submissions import placed_scores
 
@@ -60,3 +60,9 @@ def test_scores_are_not_repeated_for_each_adjustment(spark, sf0001):
     assert sorted(map(tuple, changes.adjustment_rows_affected(book, bonus).collect())) == expected
     stored = {row.score_id: int(row.score) for row in changes.apply_point_adjustments(book, bonus).table.collect()}
     assert stored == value
+
+
+def test_an_audit_of_some_rows_finds_them_once(spark, sf0001):
+    """Once found, neither the chosen scores nor those beside them are looked for in the whole table again."""
+    found = rechecks.audit_rows(read_book(spark, sf0001), {"scores": spark.range(1, 9).withColumnRenamed("id", "score_id")})
+    assert not [path for path in found.inputFiles() if path.endswith("/scores.parquet")]

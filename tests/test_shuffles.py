@@ -1,8 +1,10 @@
 """Steps over all scores move them no more often, and hold no more of them in memory, than they need to."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from markbook.operators import changes, grades, loading, rechecks
+from markbook.operators import changes, grades, loading, rechecks, reports
 from markbook.sources.book import read_book, unique_scores
 from markbook.streaming.submissions import placed_scores
 
@@ -66,3 +68,13 @@ def test_an_audit_of_some_rows_finds_them_once(spark, sf0001):
     """Once found, neither the chosen scores nor those beside them are looked for in the whole table again."""
     found = rechecks.audit_rows(read_book(spark, sf0001), {"scores": spark.range(1, 9).withColumnRenamed("id", "score_id")})
     assert not [path for path in found.inputFiles() if path.endswith("/scores.parquet")]
+
+
+def test_score_sheet_drops_copies_where_scores_are_joined(spark, sf0001):
+    """Scores are dealt out once for both, so only the students' assignments are dealt out for the join."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(reports.score_sheet(read_book(spark, sf0001)))
+        assert len(re.findall(r"hashpartitioning\(assignment_id#\d+L, student_id#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

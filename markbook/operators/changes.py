@@ -314,18 +314,16 @@ def append_category_requests(book: Book, requests: DataFrame) -> Change:
 def check_submissions(submissions: DataFrame, assignments: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Submissions with ``max_points`` of their (assignment, course) and the array of ``rules`` they break.
 
-    Works on batch and streaming submissions alike (stream-static left joins).
+    Works on batch and streaming submissions alike (stream-static left joins). They meet the courses of an assignment all at once,
+    so one join tells whether the assignment is known and whether it is of the submission's course.
     """
-    known = _flag(assignments, ["assignment_id"], "_known")
-    targets = assignments.select("assignment_id", "course_id", "max_points").dropDuplicates(
-        ["assignment_id", "course_id"]
-    ).withColumn("_target", F.lit(True))
+    offers = assignments.select("assignment_id", "course_id", "max_points").dropDuplicates(["assignment_id", "course_id"])
+    offers = offers.groupBy("assignment_id").agg(F.collect_list(F.struct("course_id", "max_points")).alias("_offers"))
     enrolled = _flag(enrollments, ["student_id", "course_id"], "_enrolled")
-    joined = (
-        submissions.join(known, "assignment_id", "left")
-        .join(targets, ["assignment_id", "course_id"], "left")
-        .join(enrolled, ["student_id", "course_id"], "left")
-    )
+    offer = F.get(F.filter("_offers", lambda offer: offer["course_id"] == F.col("course_id")), F.lit(0))
+    joined = submissions.join(offers, "assignment_id", "left").withColumns(
+        {"_known": F.col("_offers").isNotNull(), "_target": offer.isNotNull(), "max_points": offer["max_points"]}
+    ).drop("_offers").join(enrolled, ["student_id", "course_id"], "left")
     score = F.col("score")
     return joined.withColumn(
         "rules",

@@ -18,7 +18,7 @@ from markbook.sources.paths import child_names, read_text, write_text
 
 #: Rows that a bucket holds on average, and the least number of buckets.
 BUCKET_ROWS, LEAST_BUCKETS = 2_000_000, 16
-#: The version before the first batch.
+#: The version of a stream without any batch so far.
 START = -1
 
 
@@ -41,11 +41,12 @@ class BucketedState:
         return json.loads(read_text(self.spark, os.path.join(self._versions, str(batch_id))))
 
     def bucket(self, count: int) -> Column:
-        return F.pmod(F.xxhash64(self.column), F.lit(count))
+        """The bucket of a row: the task that ``repartition(count, column)`` deals it to, so that each task writes one bucket."""
+        return F.pmod(F.hash(self.column), F.lit(count))
 
-    def start(self, rows: int) -> Draft:
+    def start(self, batch_id: int, rows: int) -> Draft:
         """The first version, with buckets for so many rows."""
-        return Draft(self, START, {"buckets": max(LEAST_BUCKETS, -(-rows // BUCKET_ROWS)), "tables": {}}, None)
+        return Draft(self, batch_id, {"buckets": max(LEAST_BUCKETS, -(-rows // BUCKET_ROWS)), "tables": {}}, None)
 
     def next(self, batch_id: int, touched: DataFrame) -> Draft:
         """The version after a batch, in which the buckets of the values in ``touched`` are written anew."""
@@ -75,11 +76,14 @@ class Draft:
     def before(self, name: str) -> DataFrame:
         return self._state._read(self._base["tables"][name], self._buckets)
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with each bucket in one task. What is grouped by the column after that is written without another shuffle."""
+        return rows.repartition(self._base["buckets"], self._state.column)
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table's rows in the touched buckets and return them as written. A very large bucket is written by several tasks."""
+        """Write a table's rows in the touched buckets and return them as written."""
         path = os.path.join(self._folder, name)
-        placed = rows.withColumn("bucket", self._state.bucket(self._base["buckets"]))
-        placed.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(path)
+        self.dealt(rows).withColumn("bucket", self._state.bucket(self._base["buckets"])).write.partitionBy("bucket").parquet(path)
         schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
         new = {child.split("=")[1]: os.path.join(path, child) for child in child_names(self._state.spark, path) if child.startswith("bucket=")}
         old = self._base["tables"].get(name, {"buckets": {}})["buckets"]

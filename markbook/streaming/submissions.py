@@ -26,11 +26,11 @@ from markbook.operators import grades, penalties, reports
 from markbook.operators.changes import check_submissions
 from markbook.plans.lifecycle import load_book
 from markbook.plans.output import output_folder, persist
-from markbook.sources.book import Book, read_book, read_table, table_path, unique_scores
+from markbook.sources.book import Book, read_book, read_table, table_path, unique_scores, unique_submissions
 from markbook.sources.schema import SCHEMAS
 from markbook.sources.paths import child_names, is_file, make_dir
 from markbook.sources.store import stage, write_table
-from markbook.streaming.state import BucketedState, Draft
+from markbook.streaming.state import START, BucketedState, Draft
 
 PAIR = ["student_id", "assignment_id"]
 WINNER_FIELDS = ("submitted_at", "submission_id", "score", "course_id")
@@ -182,7 +182,7 @@ def _merge_stream(spark: SparkSession, folder: str, root: str, on_batch=None, bo
     enrollments = read_table(spark, book_folder or folder, "enrollments")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = stage(check_submissions(batch.dropDuplicates(["submission_id"]), assignments, enrollments), "checked-submissions")
+        checked = stage(check_submissions(unique_submissions(batch), assignments, enrollments), "checked-submissions")
         valid = checked.where(F.size("rules") == 0)
         _write_batch(batch_winners(valid), root, "winners", batch_id)
         invalid = checked.where(F.size("rules") > 0).select(
@@ -214,64 +214,68 @@ def merge_score_submissions(spark: SparkSession, folder: str, out: str | None =
     return persist(spark, result, run, "merge_result")
 
 
-_CURRENT = "score_id", "student_id", "assignment_id", "score", "submitted_at", "submission_id"
+def current_scores(scores: DataFrame) -> DataFrame:
+    """Per (student, assignment) the score submitted last, or all stored ones if none was submitted.
+
+    A submission that is ``_new`` gives way to the same one if it is known already.
+    """
+    latest = Window.partitionBy(*PAIR).orderBy(F.desc_nulls_last("submitted_at"), F.desc_nulls_last("submission_id"), "_new")
+    # A submission without a time still replaces a stored score.
+    return scores.withColumn("_place", F.rank().over(latest)).where("_place = 1").drop("_place", "_new")
 
 
-def _live_table(spark: SparkSession, folder: str, out: str | None, label: str, column: str, start, change) -> DataFrame:
+def _live_table(spark: SparkSession, folder: str, out: str | None, label: str, column: str, detailed, change) -> DataFrame:
     """Keep a table current over the stream, in buckets by ``column``; every batch changes only the buckets that its winners touch.
 
-    The state holds all current ``scores``, the ``table``, and what else it is made of. ``start(draft, book)`` writes the table for the
-    stored book; ``change(draft, book, scores, removed, added)`` writes it for the touched buckets, given all their scores and
-    those that a batch takes out and puts in.
+    The state holds all current ``scores``, the ``table``, and what else it is made of. ``detailed(book, scores)`` adds to scores what the
+    table needs to know of them, once, before they are kept; ``change(draft, book, scores)`` writes the table for the touched buckets, given all
+    their scores. The first batch meets the stored scores as they are dealt out to the buckets, so they are written once.
     """
     root = output_folder(spark, out, label)
     book = read_book(spark, folder)
     state = BucketedState(spark, os.path.join(root, "state"), column)
-    if not state.versions():
-        draft = state.start(book.scores.count())
-        stored = unique_scores(book.scores).withColumns({"submitted_at": F.lit(None).cast("timestamp"), "submission_id": F.lit(None).cast("bigint")})
-        start(draft, book.with_tables(scores=draft.write("scores", stored.select(*_CURRENT))))
-        draft.finish()
 
     def refresh(batch_id: int) -> None:
         if batch_id in state.versions():
             return
-        batch = spark.read.schema(_WINNER_PARTS).parquet(_attempts(spark, root, "winners")[batch_id])
-        draft = state.next(batch_id, batch)
-        before = draft.before("scores")
-        held = before.where("submission_id is not null").select(*PAIR, F.struct("submitted_at", "submission_id").alias("_held"))
-        newer = F.col("_held").isNull() | (F.struct("w.submitted_at", "w.submission_id") > F.col("_held"))
-        won = batch.join(held, PAIR, "left").where(newer).select(*PAIR, "w.score", "w.submitted_at", "w.submission_id")
-        added = stage(won.withColumn("score_id", -F.col("submission_id")).select(*_CURRENT), "live-scores")
-        pairs = added.select(*PAIR)
-        removed = before.join(pairs, PAIR, "left_semi")
-        scores = draft.write("scores", before.join(pairs, PAIR, "left_anti").unionByName(added))
-        change(draft, book, scores, removed, added)
+        attempt = _attempts(spark, root, "winners").get(batch_id)
+        batch = spark.read.schema(_WINNER_PARTS).parquet(attempt) if attempt else spark.createDataFrame([], _WINNER_PARTS)
+        won = detailed(book, batch.select(*PAIR, "w.score", "w.submitted_at", "w.submission_id"))
+        if state.versions():
+            draft = state.next(batch_id, batch)
+            before = draft.before("scores")
+        else:
+            draft = state.start(batch_id, book.scores.count())
+            stored = unique_scores(book.scores.select("score_id", *PAIR, "score"), "assignment_id").drop("score_id")
+            none = {"submitted_at": F.lit(None).cast("timestamp"), "submission_id": F.lit(None).cast("bigint")}
+            before = detailed(book, stored).withColumns(none)
+        every = before.withColumn("_new", F.lit(False)).unionByName(won.withColumn("_new", F.lit(True)))
+        change(draft, book, draft.write("scores", current_scores(draft.dealt(every))))
         draft.finish()
 
     _merge_stream(spark, folder, root, on_batch=refresh)
     if missing := _passed(spark, root, "merge") - set(state.versions()):
         raise RuntimeError(f"{label} of batches {sorted(missing)} under {root} was never finished, but the stream has passed them")
+    if not state.versions():
+        refresh(START)
     return state.read("table")
 
 
 def live_final_grades(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Weighted final grades kept current while submissions stream in.
 
-    Each student's score ratios are kept as sums and counts per category. A batch takes the old scores of its winners out of
-    them, puts the new ones in, and grades the students of the touched buckets from the sums. After the stream, the table
-    equals a full regrade of the merged book.
+    Scores are kept with the course, category and maximum of their assignment, so a batch adds up and grades the students of the
+    touched buckets without looking up assignments again. After the stream, the table equals a full regrade of the merged book.
     """
 
-    def start(draft: Draft, book: Book) -> None:
-        draft.write("table", grades.grades_of_sums(book, draft.write("sums", grades.category_sums(book))))
+    def detailed(book: Book, scores: DataFrame) -> DataFrame:
+        return scores.join(book.assignments.select("assignment_id", "course_id", "category_id", "max_points"), "assignment_id")
 
-    def change(draft: Draft, book: Book, scores: DataFrame, removed: DataFrame, added: DataFrame) -> None:
-        out_of, into = (grades.category_sums(book.with_tables(scores=rows)) for rows in (removed, added))
-        sums = draft.write("sums", grades.change_sums(draft.before("sums"), out_of, into))
+    def change(draft: Draft, book: Book, scores: DataFrame) -> None:
+        sums = draft.write("sums", grades.category_sums(book.with_tables(scored=draft.dealt(scores))))
         draft.write("table", grades.grades_of_sums(book, sums))
 
-    return _live_table(spark, folder, out, "live_final_grades", "student_id", start, change)
+    return _live_table(spark, folder, out, "live_final_grades", "student_id", detailed, change)
 
 
 def rolling_assignment_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -280,13 +284,10 @@ def rolling_assignment_stats(spark: SparkSession, folder: str, out: str | None =
     A lowest or highest score that is replaced can't be taken out of a statistic, so the assignments of the touched buckets are computed anew.
     """
 
-    def start(draft: Draft, book: Book) -> None:
-        draft.write("table", reports.assignment_stats(book))
-
-    def change(draft: Draft, book: Book, scores: DataFrame, removed: DataFrame, added: DataFrame) -> None:
-        start(draft, book.with_tables(scores=scores))
+    def change(draft: Draft, book: Book, scores: DataFrame) -> None:
+        draft.write("table", reports.stats_of_scores(scores, book.assignments))
 
-    return _live_table(spark, folder, out, "rolling_assignment_stats", "assignment_id", start, change)
+    return _live_table(spark, folder, out, "rolling_assignment_stats", "assignment_id", lambda _, scores: scores, change)
 
 
 def score_drift(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

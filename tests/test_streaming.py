@@ -115,6 +115,25 @@ def test_batch_touches_only_the_buckets_of_its_students(spark, sf0001):
     same_rows(result, sf0001, reference_sql("live_final_grades"))
 
 
+def test_first_batch_and_stored_scores_are_written_once(spark, sf0001):
+    """The stored scores are not kept by themselves first, and no bucket is dealt out again to be written."""
+    out = new_folder(spark, "test-first-batch")
+    submissions.live_final_grades(spark, sf0001, out=out)
+    state = BucketedState(spark, os.path.join(out, "state"), "student_id")
+    assert state.versions() == [0]
+    for bucket in state.version(0)["tables"]["scores"]["buckets"].values():
+        assert len([name for name in os.listdir(bucket) if name.endswith(".parquet")]) == 1
+
+
+def test_stream_without_submissions_gives_the_stored_grades(spark, sf0001):
+    staged, (feed,) = _feed_folder(sf0001, 1)
+    out = new_folder(spark, "test-no-submissions")
+    found = submissions.live_final_grades(spark, staged, out=out)
+    same_rows(found, sf0001, reference_sql("final_grades"))
+    _arrive(staged, feed, 0)
+    same_rows(submissions.live_final_grades(spark, staged, out=out), sf0001, reference_sql("live_final_grades"))
+
+
 def test_stop_within_a_live_batch_loses_and_repeats_nothing(spark, sf0001, monkeypatch):
     """The first run stops when the batch's scores and sums are written and its grades are not."""
     out = new_folder(spark, "test-live-stopped")

@@ -165,24 +165,18 @@ def _roll_up(stats: DataFrame, students: DataFrame, averages: dict[str, Column],
 
 
 def category_sums(book: Book) -> DataFrame:
-    """What final grades are made of: per (course, student, category) the scores ``n``, those with a ratio ``n_scored``, and their ``pct_sum``.
-
-    Sums of two sets of scores add up to those of both, so they can be kept current without reading the scores again.
-    """
+    """What final grades are made of: per (course, student, category) the scores ``n``, those with a ratio ``n_scored``, and their ``pct_sum``."""
     return _category_stats(book).select("course_id", "student_id", "category_id", "n", "n_scored", "pct_sum")
 
 
-def change_sums(sums: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """``sums`` of :func:`category_sums` after taking out those of some scores and adding those of others."""
-    keys, values = ["course_id", "student_id", "category_id"], ["n", "n_scored", "pct_sum"]
-    taken = removed.select(*keys, *((-F.col(name)).alias(name) for name in values))
-    every = sums.unionByName(taken).unionByName(added).groupBy(*keys)
-    return every.agg(*(F.sum(name).cast(sums.schema[name].dataType).alias(name) for name in values)).where("n > 0")
+def grades_of_sums(book: Book, sums: DataFrame, *totals: str, **others: str) -> DataFrame:
+    """The final grades that :func:`final_grades` gives, from the sums of the scores; ``book.scores`` is not read.
 
-
-def grades_of_sums(book: Book, sums: DataFrame) -> DataFrame:
-    """The final grades that :func:`final_grades` gives, from the sums of the scores; ``book.scores`` is not read."""
-    return _roll_up(_with_weights(book, sums), book.students, {"final_grade": _average()})
+    ``others`` may name more grades, each with the column of ratio sums that it is made of, and ``totals`` numbers to add up beside them.
+    """
+    ratios = {"final_grade": "pct_sum", **others}
+    averages = {name: _mean(F.col(column), F.col("n_scored")) for name, column in ratios.items()}
+    return _roll_up(_with_weights(book, sums), book.students, averages, *totals)
 
 
 def final_grades(book: Book) -> DataFrame:

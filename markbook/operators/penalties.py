@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.operators.grades import category_sums, change_sums, grades_of_sums
+from markbook.functions.numeric import pct_ratio
+from markbook.operators.grades import grades_of_sums, scored_rows
 from markbook.sources.book import Book
-from markbook.sources.store import stage
 
 
 def late_scores(scores: DataFrame, assignments: DataFrame, percent: int = 10) -> DataFrame:
@@ -29,16 +29,21 @@ def late_penalties(book: Book, graded: DataFrame, percent: int = 10) -> DataFram
     """Final grades without and with the penalties of :func:`late_scores`.
 
     ``graded`` has those of the book's scores of which the time of submission is known, as ``submitted_at``; the others lose nothing.
-    The scores are added up once. Late ones are then taken out of the sums and put in again with what is left of them.
+    What a late score loses is one more row beside it, so both grades come from one sum over all scores.
     """
-    late = stage(late_scores(graded, book.assignments, percent), "late-scores")
-    sums = stage(category_sums(book), "category-sums")
-    removed, added = (category_sums(book.with_tables(scores=rows)) for rows in (late, late.withColumn("score", F.col("reduced_score"))))
-    pair = ["course_id", "student_id"]
-    before = grades_of_sums(book, sums).select(*pair, "final_grade")
-    after = grades_of_sums(book, change_sums(sums, removed, added)).select(*pair, F.col("final_grade").alias("reduced_grade"))
-    homes = book.assignments.select("assignment_id", "course_id")
-    counts = late.select("assignment_id", "student_id", "days_late").join(homes, "assignment_id").groupBy(*pair)
-    days = counts.agg(F.count(F.lit(1)).alias("late_scores"), F.sum("days_late").alias("days_late"))
-    numbers = (F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("late_scores", "days_late"))
-    return before.join(after, pair).join(days, pair, "left").select(*pair, *numbers, "final_grade", "reduced_grade")
+    homes = book.assignments.select("assignment_id", "course_id", "category_id", "max_points")
+    late = late_scores(graded, book.assignments, percent).select("assignment_id", "student_id", "score", "reduced_score", "days_late")
+    scores = scored_rows(book, by="assignment_id").drop("pct", "score_id")
+    # Dealt out by student once, for everything below.
+    rows = scores.unionByName(late.join(homes, "assignment_id"), allowMissingColumns=True).repartition("student_id")
+    pct, whole = pct_ratio("score", "max_points"), F.col("days_late").isNull()
+    loss = (pct_ratio("reduced_score", "max_points") - pct).cast("decimal(33,24)")
+    sums = rows.groupBy("course_id", "student_id", "category_id").agg(
+        F.count(F.when(whole, pct)).alias("n_scored"),
+        F.sum(F.when(whole, pct)).alias("pct_sum"),
+        F.sum(F.when(whole, pct).otherwise(loss)).alias("reduced_sum"),
+        F.count("days_late").alias("late_scores"),
+        F.coalesce(F.sum("days_late"), F.lit(0)).alias("days_late"),
+    )
+    columns = ["course_id", "student_id", "late_scores", "days_late", "final_grade", "reduced_grade"]
+    return grades_of_sums(book, sums, "late_scores", "days_late", reduced_grade="reduced_sum").select(*columns)

@@ -314,7 +314,7 @@ def score_history(spark: SparkSession, folder: str) -> DataFrame:
     Version 0 is the stored score, if there is one; valid submissions follow by the time they were submitted.
     """
     book = read_book(spark, folder)
-    feed = read_table(spark, folder, "score_submissions").dropDuplicates(["submission_id"])
+    feed = unique_submissions(read_table(spark, folder, "score_submissions"))
     valid = check_submissions(feed, book.assignments, book.enrollments).where(F.size("rules") == 0)
     order = Window.partitionBy(*PAIR).orderBy("submitted_at", "submission_id")
     submitted = valid.select(
@@ -332,7 +332,7 @@ def score_history(spark: SparkSession, folder: str) -> DataFrame:
 def late_penalties(spark: SparkSession, folder: str, percent: int = 10) -> DataFrame:
     """Final grades on the scores merged with the submission feed, without and with ``percent`` off for each day that graded work came late."""
     book = read_book(spark, folder)
-    feed = read_table(spark, folder, "score_submissions").dropDuplicates(["submission_id"])
+    feed = unique_submissions(read_table(spark, folder, "score_submissions"))
     valid = check_submissions(feed, book.assignments, book.enrollments).where(F.size("rules") == 0)
     winners = stage(winners_of(batch_winners(valid)), "winners")
     merged = book.with_tables(scores=merged_scores(placed_scores(book.scores, winners)))

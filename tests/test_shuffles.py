@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from markbook.operators import changes, grades, loading, rechecks, reports
+from markbook.operators import changes, grades, loading, penalties, rechecks, reports
 from markbook.sources.book import read_book, unique_scores
 from markbook.streaming.submissions import placed_scores
 
@@ -78,3 +78,10 @@ def test_score_sheet_drops_copies_where_scores_are_joined(spark, sf0001):
         assert len(re.findall(r"hashpartitioning\(assignment_id#\d+L, student_id#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)) == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_penalties_are_added_up_with_the_scores(spark, sf0001):
+    """Neither late scores nor sums are written in between."""
+    book = read_book(spark, sf0001)
+    graded = book.scores.withColumn("submitted_at", F.lit("2030-01-01").cast("timestamp"))
+    assert all(path.startswith(f"file://{sf0001}/") for path in penalties.late_penalties(book, graded).inputFiles())

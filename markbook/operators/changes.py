@@ -491,7 +491,7 @@ def _adjusted_scores(book: Book, adjustments: DataFrame) -> tuple[DataFrame, Dat
     names = book.students.select("student_id", "last_name")
     named = F.filter("_texts", lambda text: contains_ci("last_name", text))
     scores = scores.join(names, "student_id", "left").join(texts, "assignment_id").select(
-        "score_id", "assignment_id", "score", named.alias("_named")
+        "score_id", "assignment_id", "student_id", "score", named.alias("_named")
     )
     scores = stage(scores, "adjusted-scores")
     group = ["assignment_id", "_named"]
@@ -530,21 +530,24 @@ def apply_point_adjustments(book: Book, adjustments: DataFrame) -> Change:
     """Apply every bonus request in adjustment_id order, each capped at max_points.
 
     Rows: the scores whose final value differs from the stored one. Refused:
-    adjustments whose assignment is unknown. The adjusted scores are written once, since the rows and the table both read them.
+    adjustments whose assignment is unknown. New values meet the stored scores where copies of those are dropped, so all scores are
+    dealt out once, and the rows are made from the adjusted scores alone.
     """
     adjusted, sums = _adjusted_scores(book, adjustments)
     group = ["assignment_id", "_named"]
     last = sums.groupBy(*group, "max_points").agg(F.max_by(F.struct("_sum", "_peak"), "adjustment_id").alias("_last"))
-    final = adjusted.join(last.select(*group, "max_points", "_last.*"), group).select("score_id", _adjusted("_sum", "_peak").alias("_final"))
-    scores = unique_scores(book.scores, "score_id")
-    merged = scores.join(final, "score_id", "left").withColumn(
-        "_new", F.coalesce(F.col("_final").cast("decimal(7,2)"), F.col("score"))
-    )
-    merged = stage(merged, "adjusted-scores")
-    rows = merged.where(F.col("_final").isNotNull() & (F.col("_new") != F.col("score"))).select(
-        "score_id", "assignment_id", "student_id", F.col("score").alias("old_score"), F.col("_new").alias("new_score")
-    )
-    table = merged.select(*[F.col("_new").alias("score") if c == "score" else F.col(c) for c in SCHEMAS["scores"].names])
+    new = _adjusted("_sum", "_peak").cast("decimal(7,2)").alias("new_score")
+    final = adjusted.join(last.select(*group, "max_points", "_last.*"), group).select(
+        "score_id", "assignment_id", "student_id", F.col("score").alias("old_score"), new
+    )
+    values = final.select("score_id", "assignment_id", "new_score", F.lit(False).alias("_stored"))
+    every = book.scores.withColumn("_stored", F.lit(True)).unionByName(values, allowMissingColumns=True).repartition("assignment_id")
+    # Of the rows of a score its new value comes first, if it has one, then the stored row and its copies.
+    rows_of_score = Window.partitionBy("assignment_id", "score_id").orderBy("_stored")
+    before = every.withColumns({"_after_stored": F.lag("_stored", 1, False).over(rows_of_score), "_new": F.lag("new_score").over(rows_of_score)})
+    merged = before.where("_stored and not _after_stored").withColumn("score", F.coalesce("_new", "score"))
+    table = merged.select(*SCHEMAS["scores"].names)
+    rows = final.where("new_score <> old_score")
     unknown = adjustments.join(book.assignments.select("assignment_id"), "assignment_id", "left_anti")
     refused = violations(unknown, "point_adjustments", "unknown_assignment", "adjustment_id")
     return Change(rows, table, refused)

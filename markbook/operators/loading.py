@@ -45,7 +45,10 @@ PARENTS = {
 
 @dataclass(frozen=True)
 class Loaded:
-    """One table's outcome: the admitted rows and the refused distinct rows, each with one rule it breaks."""
+    """One table's outcome: the admitted rows and the refused distinct rows, each with one rule it breaks.
+
+    Refused rows also tell whether they are ``contested``: whether another row, or a copy, has their id or a unique key of theirs.
+    """
 
     table: DataFrame
     refused: DataFrame
@@ -226,9 +229,10 @@ def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loa
 
     flagged = _with_contested(with_keys(raw.select(*cols)), pk, keys).drop(*texts)
     rows, ref_checks = _with_references(table, flagged, parents)
-    staged = stage(rows.select(*cols, "_contested", _first_rule(_row_checks(table) + ref_checks).alias("rule")), f"load-{table}")
+    staged = stage(rows.select(*cols, _first_rule(_row_checks(table) + ref_checks).alias("rule"), "_contested"), f"load-{table}")
     contested = stage(staged.where("_contested").drop("_contested").dropDuplicates(), f"load-{table}")
-    decided = [staged.where("not _contested").drop("_contested"), contested.where("rule is not null")]
+    alone = staged.where("not _contested").withColumnRenamed("_contested", "contested")
+    decided = [contested.where("rule is not null")]
     # Rows are taken by id, then by their other columns.
     order = F.struct(F.col(pk), *[F.col(c) for c in cols if c != pk])
     open_rows = with_keys(contested.where("rule is null").withColumn("_order", order))
@@ -237,7 +241,7 @@ def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loa
     chains = looked_at.where("rule = '_open'")
     if not chains.isEmpty():
         decided.append(stage(_settle_chains(with_keys(chains), keys).select(*cols, "rule"), f"load-{table}"))
-    result = union_all(decided)
+    result = union_all([alone, *(rows.withColumn("contested", F.lit(True)) for rows in decided)])
 
     if table == "categories":
         over = (
@@ -255,7 +259,7 @@ def load_table(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Loa
         )
 
     loaded = result.where(F.col("rule").isNull()).select(*cols)
-    refused = result.where(F.col("rule").isNotNull()).select(*cols, "rule")
+    refused = result.where(F.col("rule").isNotNull()).select(*cols, "rule", "contested")
     return Loaded(loaded, refused)
 
 

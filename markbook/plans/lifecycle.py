@@ -170,7 +170,7 @@ def load_book_quarantine(spark: SparkSession, folder: str, out: str | None = Non
     for name in BOOK_TABLES:
         row_id = F.col(PRIMARY_KEY[name])
         refused = spark.read.parquet(table_path(target, f"refused_{name}"))
-        over = refused.where("rule = 'weights_exceed_100'").drop("rule")
+        over = refused.where("rule = 'weights_exceed_100'").drop("rule", "contested")
         held = read_table(spark, target, name).unionByName(over)
         by_reference = F.col("rule").rlike("^(fk_|no_categories|weights_not_100|score_above_max)")
         held_by = F.lit(None).cast("string")
@@ -178,8 +178,10 @@ def load_book_quarantine(spark: SparkSession, folder: str, out: str | None = Non
             if owner == name:
                 texts = {c for c, kind in held.dtypes if kind == "string"}
                 key = [(ci(c) if c in texts else F.col(c)).alias(f"_{c}") for c in columns]
-                first = held.groupBy(*key).agg(F.min(row_id).alias("_first"))
                 names = [f"_{c}" for c in columns]
+                # Only contested rows can have the key of another. They are few and written first, so that not all held rows are shuffled.
+                asked = stage(refused.where(by_reference & F.col("contested")).select(*key).distinct(), "asked-keys")
+                first = held.select(row_id, *key).join(asked, names, "left_semi").groupBy(*names).agg(F.min(row_id).alias("_first"))
                 refused = refused.select("*", *key).join(first, names, "left").drop(*names).withColumnRenamed("_first", f"_{rule}")
                 held_by = F.coalesce(held_by, F.when(F.col(f"_{rule}") < row_id, rule))
         first_rule = F.when(by_reference, F.coalesce(held_by, "rule")).otherwise(F.col("rule"))

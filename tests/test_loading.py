@@ -88,3 +88,10 @@ def test_long_chain_of_conflicts_takes_no_more_steps(spark, monkeypatch):
         assert summary == want
         assert {r.student_id for r in read_book(spark, out).students.collect()} == ids["students"]
     assert steps[0] == steps[1]
+
+
+def test_refused_rows_tell_whether_they_are_contested(spark):
+    """So that only these are looked up among the admitted rows, not all refused ones."""
+    rows = [(1, "A", "B", "x@x.org"), (2, "A", "B", "X@x.org"), (3, None, "B", "y@x.org")]
+    refused = loading.load_table("students", spark.createDataFrame(rows, SCHEMAS["students"]), {}).refused
+    assert {row.student_id: row.contested for row in refused.collect()} == {2: True, 3: False}

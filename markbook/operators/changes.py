@@ -531,7 +531,7 @@ def apply_point_adjustments(book: Book, adjustments: DataFrame) -> Change:
 
     Rows: the scores whose final value differs from the stored one. Refused:
     adjustments whose assignment is unknown. New values meet the stored scores where copies of those are dropped, so all scores are
-    dealt out once, and the rows are made from the adjusted scores alone.
+    dealt out and worked out once, and the rows are made from the adjusted scores alone.
     """
     adjusted, sums = _adjusted_scores(book, adjustments)
     group = ["assignment_id", "_named"]
@@ -546,7 +546,7 @@ def apply_point_adjustments(book: Book, adjustments: DataFrame) -> Change:
     rows_of_score = Window.partitionBy("assignment_id", "score_id").orderBy("_stored")
     before = every.withColumns({"_after_stored": F.lag("_stored", 1, False).over(rows_of_score), "_new": F.lag("new_score").over(rows_of_score)})
     merged = before.where("_stored and not _after_stored").withColumn("score", F.coalesce("_new", "score"))
-    table = merged.select(*SCHEMAS["scores"].names)
+    table = stage(merged.select(*SCHEMAS["scores"].names), "adjusted-scores")
     rows = final.where("new_score <> old_score")
     unknown = adjustments.join(book.assignments.select("assignment_id"), "assignment_id", "left_anti")
     refused = violations(unknown, "point_adjustments", "unknown_assignment", "adjustment_id")

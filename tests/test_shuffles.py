@@ -64,12 +64,12 @@ def test_scores_are_not_repeated_for_each_adjustment(spark, sf0001):
     assert stored == value
 
 
-def test_adjusted_scores_are_not_written_before_the_table(spark, sf0001):
-    """The changed table is made from the stored one, which is dealt out once; copies of a score stay one row."""
+def test_changed_scores_are_not_looked_for_in_the_whole_table(spark, sf0001):
+    """They are made from the adjusted scores alone; copies of a score stay one row in the table."""
     book = read_book(spark, sf0001)
     bonus = book.assignments.selectExpr("assignment_id AS adjustment_id", "assignment_id", "CAST(1 AS decimal(7,2)) AS points", "CAST(NULL AS string) AS last_name_contains")
     change = changes.apply_point_adjustments(book.with_tables(scores=book.scores.union(book.scores)), bonus)
-    assert f"file://{sf0001}/scores.parquet" in change.table.inputFiles()
+    assert not set(change.rows.inputFiles()) & set(change.table.inputFiles())
     assert change.table.count() == book.scores.select("score_id").distinct().count()
 
 
